@@ -104,7 +104,7 @@ def local_date_of(ts: Column | str, tz: str) -> Column:
 def shift_time(ts: Column | str, n: int | Column, unit: str = "DAY") -> Column:
     """``ts`` plus ``n`` units; seconds and minutes are elapsed time, days are calendar days."""
     qty = n if isinstance(n, Column) else F.lit(n)
-    return F.timestampadd(unit.upper(), qty, F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_add(unit.upper(), qty, F.col(ts) if isinstance(ts, str) else ts)
 
 
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:

@@ -35,6 +35,8 @@ from storeroom.functions.time import (
     utc_date,
 )
 from storeroom.operators.windows import with_first_value, with_last_value, with_row_number
+from storeroom.session import scratch_path
+from storeroom.sources.sinks import write_clustered
 from storeroom.sources.tables import read_table
 
 TOTAL = "decimal(38,6)"
@@ -360,6 +362,24 @@ def branch_usage_forecast(readings: DataFrame, as_of: datetime | None = None,
     )
 
 
+def cluster_readings_by_time(readings: DataFrame, target: str, day) -> DataFrame:
+    """Rewrite the readings laid out by reading time, then read back one UTC day.
+
+    The copy is range-partitioned and sorted on (reading date, reading time)
+    in folders per date, so reading one day prunes to one folder and its row
+    groups. Every row is written, repeats included.
+    """
+    spark = readings.sparkSession
+    d = to_date(day)
+    write_clustered(readings.withColumn("reading_date", utc_date("reading_time")), target,
+                    by=["reading_time"], partition_by=["reading_date"])
+    start, end = day_bounds(d)
+    copy = spark.read.parquet(target)
+    return copy.where((F.col("reading_date") == F.lit(d)) & in_period("reading_time", start, end)).select(
+        "branch_id", "reading_time", "reading", "unit"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a table root. Parameters default to a fixed run instant so reruns
 # over the same tables repeat; production callers pass their own.
@@ -414,6 +434,10 @@ def energy_readings_in_period_job(spark: SparkSession, root: str, start="2024-01
     return energy_readings_in_period(readings_table(spark, root), start, end)
 
 
+def cluster_readings_by_time_job(spark: SparkSession, root: str, day="2024-01-15") -> DataFrame:
+    return cluster_readings_by_time(readings_table(spark, root), scratch_path(spark, "readings-by-time"), day)
+
+
 def dedupe_energy_readings_job(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_energy_readings(readings_table(spark, root))
 
@@ -588,3 +612,9 @@ FROM (SELECT branch_id, CAST(sum(usage) AS DECIMAL(38,6)) AS usage
       GROUP BY branch_id)
 QUALIFY rank <= 10
 """
+
+CLUSTER_READINGS_BY_TIME_SQL = """
+SELECT branch_id, reading_time, reading, unit FROM energy_usage
+WHERE reading_time >= TIMESTAMPTZ '2024-01-15 00:00:00+00'
+  AND reading_time < TIMESTAMPTZ '2024-01-16 00:00:00+00'
+"""
