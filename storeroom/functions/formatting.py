@@ -27,3 +27,8 @@ def usage_message(day: Column | str, total: Column | str, unit: str = "kWh") ->
     head = F.concat(F.lit("Energy usage for "), F.date_format(_c(day), "yyyy-MM-dd"), F.lit(": "))
     amount = F.concat(decimal_text(total), F.lit(f" {unit}"))
     return F.concat(head, F.when(_c(total).isNull(), F.lit("no readings")).otherwise(amount))
+
+
+def exact_difference(a: Column | str, b: Column | str) -> Column:
+    """``a - b`` on decimals: exact, with the scale kept."""
+    return _c(a) - _c(b)

@@ -121,3 +121,20 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed days from ``start`` to ``end``, rounded down."""
     return F.floor(elapsed_micros(start, end) / F.lit(MICROS_PER_DAY)).cast("bigint")
+
+
+def time_step(origin: Column | datetime, index: Column | str, unit: str = "SECOND") -> Column:
+    """``origin`` plus ``index`` units (seconds and minutes are elapsed time)."""
+    o = ts_lit(origin) if isinstance(origin, datetime) else origin
+    i = F.col(index) if isinstance(index, str) else index
+    return F.timestamp_add(unit.upper(), i, o)
+
+
+def parse_instant(text: Column | str) -> Column:
+    """Text such as '2023-10-18 00:01:28+01' or '2023-05-01' as an instant."""
+    return (F.col(text) if isinstance(text, str) else text).cast("timestamp")
+
+
+def parse_flag(text: Column | str) -> Column:
+    """'t'/'f' (and 'true'/'false', 'yes'/'no', '1'/'0') as a boolean."""
+    return (F.col(text) if isinstance(text, str) else text).cast("boolean")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeroom.functions.hashing import sample_hash
 from storeroom.operators.identity import rank_rows
 
-# Samples up to this size are taken with a top-k (each partition keeps its
-# best n, then one task merges them) and broadcast to the update join; larger
-# samples are ranked with a distributed sort and joined with a shuffle.
+# Samples up to this size are taken with a top-k over the hash prefix and
+# broadcast to the update join; larger samples are ranked with a distributed
+# sort and joined with a shuffle.
 TOP_K_LIMIT = 1_000_000
 
 
@@ -19,13 +21,29 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
 
     Keys are ordered by MD5('<seed>:<key>'), so the choice depends only on the
     seed and the keys, never on partitioning. Keys must be unique.
+
+    The first 32 bits of the hash are uniform, so keeping the rows whose hash
+    prefix lies below a threshold keeps a prefix of the full order of about
+    ``n`` plus a margin rows; when that prefix holds at least ``n`` rows the
+    sample is its first ``n``, exactly as if the whole table were sorted. The
+    threshold doubles until it does. Only this small prefix is ordered.
     """
     hashed = df.select(F.col(key), sample_hash(key, seed).alias("_h"))
     if n <= 0:
         return hashed.select(key).where(F.lit(False))
+    total = df.count()
+    if n >= total:
+        return df.select(key)
+    share = min(1.0, (n + 6 * math.sqrt(n) + 16) / total)
+    while True:
+        cut = int(share * 2**32)
+        prefix = hashed.where(F.conv(F.substring("_h", 1, 8), 16, 10).cast("bigint") < F.lit(cut))
+        if share >= 1.0 or prefix.count() >= n:
+            break
+        share = min(1.0, share * 2)
     if n <= TOP_K_LIMIT:
-        return hashed.orderBy("_h", key).limit(n).select(key)
-    ranked = rank_rows(hashed, [F.col("_h"), F.col(key)], "_rank")
+        return prefix.orderBy("_h", key).limit(n).select(key)
+    ranked = rank_rows(prefix, [F.col("_h"), F.col(key)], "_rank")
     return ranked.where(F.col("_rank") <= n).select(key)
 
 
@@ -54,3 +72,14 @@ def update_rows(df: DataFrame, keys: DataFrame, on: str, assignments: dict[str,
         else:
             cols.append(F.col(c))
     return joined.select(*cols)
+
+
+def sample_exact(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
+    """The rows of an exact-size repeatable random sample (see :func:`sample_keys`)."""
+    return df.join(sample_keys(df, key, n, seed), key, "left_semi")
+
+
+def update_sample(df: DataFrame, key: str, n: int, seed: int | str, assignments: dict[str, Column]) -> DataFrame:
+    """Apply ``assignments`` to an exact-size repeatable random sample of rows;
+    every other row is unchanged and no row is added or lost."""
+    return update_rows(df, sample_keys(df, key, n, seed), key, assignments, keys_bound=n)
