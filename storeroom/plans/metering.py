@@ -96,6 +96,10 @@ def daily_energy_usage(readings: DataFrame, as_of: datetime | None = None,
     )
 
 
+# Up to this many requested days are pushed to the scan as separate time ranges.
+MAX_PUSHED_RANGES = 64
+
+
 def daily_energy_usage_local_time(readings: DataFrame, days: Sequence,
                                   tz: str = "Europe/London") -> DataFrame:
     """Daily totals for the listed local dates, with each day's bounds as instants.
@@ -107,10 +111,19 @@ def daily_energy_usage_local_time(readings: DataFrame, days: Sequence,
     wanted = sorted({to_date(d) for d in days})
     bounds = [(d, *day_bounds(d, tz)) for d in wanted]
     requested = spark.createDataFrame(bounds, "usage_date date, day_start timestamp, day_end timestamp")
-    window = F.lit(False)
-    for _, start, end in bounds:
-        window = window | in_period("reading_time", start, end)
-    candidates = readings.where(window)
+    if len(bounds) <= MAX_PUSHED_RANGES:
+        window = F.lit(False)
+        for _, start, end in bounds:
+            window = window | in_period("reading_time", start, end)
+        candidates = readings.where(window)
+    else:
+        # Many days: one overall range reaches the scan, then a semi-join on the
+        # local date with the (parameter-sized) list of requested days.
+        overall = readings.where(in_period("reading_time", bounds[0][1], bounds[-1][2]))
+        candidates = overall.join(
+            F.broadcast(requested.select(F.col("usage_date").alias("_d"))),
+            local_date_of("reading_time", tz) == F.col("_d"), "left_semi",
+        )
     per_branch = usage_by_branch_and(candidates, local_date_of("reading_time", tz))
     totals = per_branch.groupBy("usage_date").agg(
         F.count(F.lit(1)).alias("n_branches"), F.sum("usage").cast(TOTAL).alias("total")

@@ -157,3 +157,18 @@ def test_quantiles_within_rank_error(spark, sf001):
         hi = sum(1 for u in usages if u <= row["value"])
         target = row["q"] * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_local_time_many_days_matches_few(spark, sf001):
+    from datetime import timedelta
+
+    from storeroom.sources.tables import read_table
+
+    df = read_table(spark, sf001, "energy_usage")
+    days = [date(2023, 10, 1) + timedelta(days=i) for i in range(0, 182)]
+    many = {r["usage_date"]: (r["n_branches"], r["total"]) for r in m.daily_energy_usage_local_time(df, days).collect()}
+    few = {}
+    for chunk in range(0, len(days), 40):
+        for r in m.daily_energy_usage_local_time(df, days[chunk:chunk + 40]).collect():
+            few[r["usage_date"]] = (r["n_branches"], r["total"])
+    assert many == few and len(many) == 182
