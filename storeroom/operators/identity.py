@@ -54,6 +54,52 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
     )
 
 
+def number_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
+                         name: str = "row_number", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its ``by`` group in ``order``.
+
+    Unlike a window, no group has to fit in one task: rows are ranked over the
+    whole table on (by, order), and each group's first rank comes from an
+    aggregation, so a group holding a large share of the rows is still spread
+    over many tasks. Rows equal in every ordering column are interchangeable.
+    """
+    keys = [F.col(c) for c in by]
+    ranked = rank_rows(df, [*keys, *order], "_rank", partitions)
+    firsts = ranked.groupBy(*by).agg(F.min("_rank").alias("_first"))
+    return (
+        ranked.join(firsts, list(by))
+        .withColumn(name, (F.col("_rank") - F.col("_first") + 1).cast("bigint"))
+        .drop("_rank", "_first")
+    )
+
+
+def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], carry: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Pair every row with the row before it in ``order`` within its ``by`` group.
+
+    Adds ``prev_<c>`` for each column in ``carry`` (NULL for a group's first
+    row). Rows are ranked over the whole table and joined to the row ranked
+    one lower: an equi-join on a unique key, so no group is gathered into a
+    single task however large it is. ``order`` should make rows unique within
+    a group for the pairing to be unambiguous.
+    """
+    ranked = rank_rows(df, [*[F.col(c) for c in by], *order], "_rank", partitions)
+    before = ranked.select(
+        (F.col("_rank") + 1).alias("_rank"),
+        *[F.col(c).alias(f"_prev_by_{c}") for c in by],
+        *[F.col(c).alias(f"prev_{c}") for c in carry],
+    )
+    joined = ranked.join(before, "_rank", "left")
+    same = None
+    for c in by:
+        cond = F.col(c).eqNullSafe(F.col(f"_prev_by_{c}"))
+        same = cond if same is None else same & cond
+    out = joined
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.when(same, F.col(f"prev_{c}")))
+    return out.drop("_rank", *[f"_prev_by_{c}" for c in by])
+
+
 def max_id(df: DataFrame, column: str = "id") -> int:
     """Largest existing id, 0 for an empty table."""
     value = df.agg(F.max(column)).first()[0]

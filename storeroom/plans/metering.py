@@ -34,7 +34,7 @@ from storeroom.functions.time import (
     to_instant,
     utc_date,
 )
-from storeroom.operators.windows import with_first_value, with_last_value, with_row_number
+from storeroom.operators.identity import number_within_groups, previous_row
 from storeroom.session import scratch_path
 from storeroom.sources.sinks import write_clustered
 from storeroom.sources.tables import read_table
@@ -149,19 +149,22 @@ def branch_day_first_last(readings: DataFrame, as_of: datetime | None = None,
                           tz: str = "UTC") -> DataFrame:
     """Every reading of the report day with its branch's first and last reading and position.
 
-    Written with window functions over one day's rows; the rows with
-    ``row_number = 1`` carry the same per-branch usage as the aggregate form.
+    The first and last readings come from a per-branch aggregation joined back
+    to the rows, and positions from a numbering over the whole day, so a
+    branch holding most of the day's readings is never gathered into one
+    task. The rows with ``row_number = 1`` carry the same per-branch usage as
+    the daily total.
     """
     day = report_day(as_of, tz)
     start, end = day_bounds(day, tz)
     rows = readings.where(in_period("reading_time", start, end)).select(
         "branch_id", "reading_time", "reading", "unit"
     )
-    by, order = ["branch_id"], ["reading_time", "reading"]
-    out = with_first_value(rows, "reading", by, order)
-    out = with_last_value(out, "reading", by, order)
-    out = with_row_number(out, by, order)
-    return out.select(
+    ends = rows.groupBy("branch_id").agg(*_first_last()[:2]).select(
+        "branch_id", F.col("_first.v").alias("first_value"), F.col("_last.v").alias("last_value")
+    )
+    numbered = number_within_groups(rows, ["branch_id"], ["reading_time", "reading", "unit"])
+    return numbered.join(ends, "branch_id").select(
         "branch_id", "reading_time", "reading", "unit", "first_value", "last_value",
         F.col("row_number").cast("int").alias("row_number"),
     )
@@ -171,55 +174,23 @@ def meter_resets(readings: DataFrame) -> DataFrame:
     """Consecutive readings of a branch where the reading drops: a reset, replacement or error.
 
     Rows are ordered by time, then reading. Two readings at one time are never
-    a reset, so each time is reduced to its smallest and largest reading: the
-    pair (previous, current) compares the previous time's largest with the
-    current time's smallest. Neighbours are found within each branch-day, and
-    across days from a per-day summary, so no window ever holds a whole
-    branch's history.
+    a reset, so each time is first reduced to its smallest and largest
+    reading; the pair (previous, current) then compares the previous time's
+    largest with the current time's smallest. Neighbours are found by ranking
+    the reduced points over the whole table and joining each to the one
+    ranked just before it, so no branch's history is ever held by one task.
     """
-    day = utc_date("reading_time")
-    points = (
-        readings.select("branch_id", "reading_time", "reading")
-        .repartition("branch_id", day)
-        .groupBy("branch_id", day.alias("day"), "reading_time")
-        .agg(F.min("reading").alias("lo"), F.max("reading").alias("hi"))
-    )
-    w = Window.partitionBy("branch_id", "day").orderBy("reading_time")
-    within = (
-        points.select(
-            "branch_id",
-            F.lag("reading_time").over(w).alias("prev_time"),
-            F.lag("hi").over(w).alias("prev_reading"),
-            F.col("reading_time").alias("reset_time"),
-            F.col("lo").alias("reading"),
-        )
-        .where(F.col("prev_time").isNotNull())
-    )
-    days = points.groupBy("branch_id", "day").agg(
-        F.min(F.struct("reading_time", "lo")).alias("f"),
-        F.max(F.struct("reading_time", "hi")).alias("l"),
-    )
-    wd = Window.partitionBy("branch_id").orderBy("day")
-    across = (
-        days.select(
-            "branch_id",
-            F.lag("l").over(wd).alias("p"),
-            F.col("f.reading_time").alias("reset_time"),
-            F.col("f.lo").alias("reading"),
-        )
-        .where(F.col("p").isNotNull())
-        .select(
-            "branch_id",
-            F.col("p.reading_time").alias("prev_time"),
-            F.col("p.hi").alias("prev_reading"),
-            "reset_time",
-            "reading",
-        )
+    points = readings.groupBy("branch_id", "reading_time").agg(
+        F.min("reading").alias("lo"), F.max("reading").alias("hi")
     )
-    pairs = within.unionByName(across)
-    return pairs.where(F.col("reading") < F.col("prev_reading")).select(
-        "branch_id", "prev_time", "prev_reading", "reset_time", "reading",
-        (F.col("prev_reading") - F.col("reading")).cast(USAGE).alias("drop"),
+    paired = previous_row(points, ["branch_id"], [F.col("reading_time")], ["reading_time", "hi"])
+    return paired.where(F.col("lo") < F.col("prev_hi")).select(
+        "branch_id",
+        F.col("prev_reading_time").alias("prev_time"),
+        F.col("prev_hi").alias("prev_reading"),
+        F.col("reading_time").alias("reset_time"),
+        F.col("lo").alias("reading"),
+        (F.col("prev_hi") - F.col("lo")).cast(USAGE).alias("drop"),
     )
 
 

@@ -190,3 +190,28 @@ def test_load_tickets_numbers_after_max_and_refuses_nulls(spark, tmp_out):
     assert spark.read.parquet(target).count() == 4
     defaulted = load_tickets([open_batch.drop("opened_at")], target, AS_OF).first()
     assert defaulted["opened_at"] == datetime(2024, 3, 11, 8, 0) and defaulted["id"] == 44
+
+
+def test_numbering_within_groups_matches_window_form(spark):
+    from storeroom.operators.identity import number_within_groups, previous_row
+    from storeroom.operators.windows import with_first_value, with_last_value, with_row_number
+
+    # One hot group holding most rows, spread over several partitions.
+    rows = [(1 if i % 10 else 2, i * 7919 % 2003, i % 7) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "g int, t int, v int").repartition(6)
+    distributed = {(r["g"], r["t"], r["v"]): r["row_number"]
+                   for r in number_within_groups(df, ["g"], ["t", "v"], partitions=5).collect()}
+    windowed = with_row_number(df, ["g"], ["t", "v"])
+    windowed = with_first_value(windowed, "v", ["g"], ["t", "v"])
+    windowed = with_last_value(windowed, "v", ["g"], ["t", "v"])
+    got = windowed.collect()
+    assert distributed == {(r["g"], r["t"], r["v"]): r["row_number"] for r in got}
+    firsts = {r["g"]: (r["first_value"], r["last_value"]) for r in got}
+    for g in (1, 2):
+        ordered = sorted((t, v) for gg, t, v in rows if gg == g)
+        assert firsts[g] == (ordered[0][1], ordered[-1][1])
+    prev = {(r["g"], r["t"]): r["prev_t"] for r in previous_row(df, ["g"], [F.col("t"), F.col("v")], ["t"], 4).collect()}
+    for g in (1, 2):
+        ts = sorted(t for gg, t, _ in rows if gg == g)
+        assert prev[(g, ts[0])] is None
+        assert all(prev[(g, b)] == a for a, b in zip(ts, ts[1:]))
