@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from storeroom.session import prepare_session
@@ -47,6 +48,9 @@ def write_updates(updates: DataFrame, target: str, checkpoint: str) -> Streaming
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
+    # An empty version 0 gives readers the table's schema before any data arrives.
+    spark = updates.sparkSession
+    spark.createDataFrame([], updates.schema).write.mode("ignore").parquet(f"{target}/batch_id=0")
     return (
         updates.writeStream.outputMode("update")
         .foreachBatch(write_batch)
@@ -64,3 +68,13 @@ def latest_rows(spark: SparkSession, target: str, keys: Sequence[str], columns:
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     )
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows when nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

@@ -9,7 +9,7 @@ from storeroom.functions.time import utc_date
 from storeroom.plans.loading import READINGS_WITH_DATE, readings_flagged
 from storeroom.plans.metering import USAGE
 from storeroom.session import scratch_path, table_path
-from storeroom.streaming.common import latest_rows, run_available, table_stream, write_updates
+from storeroom.streaming.common import latest_rows, read_or_empty, run_available, table_stream, write_updates
 
 
 def stream_energy_readings(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
@@ -35,7 +35,7 @@ def stream_energy_readings(spark: SparkSession, source: str, target: str, quaran
     )
     run_available(q_good)
     run_available(q_bad)
-    return spark.read.schema(READINGS_WITH_DATE).parquet(target)
+    return read_or_empty(spark, target, READINGS_WITH_DATE)
 
 
 BRANCH_DAY_COLUMNS = ("branch_id", "usage_date", "first_reading", "last_reading", "usage", "n_readings")

@@ -172,3 +172,23 @@ def test_local_time_many_days_matches_few(spark, sf001):
         for r in m.daily_energy_usage_local_time(df, days[chunk:chunk + 40]).collect():
             few[r["usage_date"]] = (r["n_branches"], r["total"])
     assert many == few and len(many) == 182
+
+
+def test_forecast_is_mean_of_recent_non_negative_days(spark, sf001):
+    from datetime import timedelta
+
+    from storeroom.sources.tables import read_table
+
+    df = read_table(spark, sf001, "energy_usage")
+    daily = m.energy_usage_by_branch_day(df).collect()
+    target = AS_OF.date()
+    got = {r["branch_id"]: r for r in m.branch_usage_forecast(df, AS_OF).collect()}
+    basis = {}
+    for r in daily:
+        if target - timedelta(days=28) <= r["usage_date"] < target and r["usage"] >= 0:
+            basis.setdefault(r["branch_id"], []).append(r["usage"])
+    assert set(got) == set(basis)
+    for b, values in basis.items():
+        assert got[b]["n_days"] == len(values)
+        assert abs(got[b]["forecast_usage"] - sum(values) / len(values)) < Decimal("0.000001")
+        assert got[b]["forecast_date"] == target

@@ -86,3 +86,11 @@ def test_ticket_backlog_stream(spark, odd, arrivals, tmp_out):
     out = {r["status"]: r["n_tickets"] for r in tickets.stream_ticket_backlog(spark, live, f"{tmp_out}/b", f"{tmp_out}/cb").collect()}
     src = {r["status"]: r["count"] for r in read_table(spark, odd, "tickets").groupBy("status").count().collect()}
     assert out == src
+
+
+def test_streams_over_an_empty_folder_return_no_rows(spark, tmp_out):
+    live = os.path.join(tmp_out, "empty")
+    os.makedirs(live)
+    assert payments.stream_payment_totals(spark, live, f"{tmp_out}/t", f"{tmp_out}/c").count() == 0
+    got = readings.stream_energy_readings(spark, live, f"{tmp_out}/r", f"{tmp_out}/q", f"{tmp_out}/cr")
+    assert got.count() == 0 and "reading_date" in got.columns
