@@ -153,3 +153,21 @@ SELECT branch_id, reading_time, reading, unit, CAST(timezone('UTC', reading_time
 FROM energy_usage
 WHERE branch_id IS NOT NULL AND reading_time IS NOT NULL AND reading IS NOT NULL AND unit IS NOT NULL
 """
+
+
+def _bad_row_sql(name: str) -> str:
+    s = spec(name)
+    tests = [f"{s.key} IS NULL", "_key_rows > 1"]
+    tests += [f"{c} IS NULL" for c in s.not_null_all if c != s.key]
+    for c, labels in s.labels.items():
+        tests.append(f"({c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in labels)}))")
+    for c, parent in s.references:
+        tests.append(f"({c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = t.{c}))")
+    return (
+        f"SELECT '{name}' AS table_name, count(*) AS n_input, count(*) FILTER (WHERE NOT bad) AS n_written, "
+        f"count(*) FILTER (WHERE bad) AS n_quarantined FROM (SELECT ({' OR '.join(tests)}) AS bad FROM "
+        f"(SELECT *, count(*) OVER (PARTITION BY {s.key}) AS _key_rows FROM {name}) t)"
+    )
+
+
+LOAD_ORDER_TABLES_SQL = " UNION ALL ".join(_bad_row_sql(name) for name in ORDER_TABLES)
