@@ -211,6 +211,25 @@ def uninvoiced_order_groups(order_groups: DataFrame, invoices: DataFrame) -> Dat
     return billable.join(billed, "id", "left_anti").select("id", "status", "placed_at", "customer")
 
 
+def duplicate_payments(payments: DataFrame) -> DataFrame:
+    """Payments submitted more than once: the same invoice, amount and time under different ids.
+
+    One row per repeated (invoice, tstamp, amount) with the ids involved and
+    the amount received beyond the first copy. Payments without an invoice are
+    left out.
+    """
+    return (
+        payments.where(F.col("invoice").isNotNull())
+        .groupBy("invoice", "tstamp", "amount")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_copies"), F.collect_list("id").alias("ids"))
+        .where(F.col("n_copies") > 1)
+        .select(
+            "invoice", "tstamp", "amount", "n_copies", F.array_sort("ids").alias("payment_ids"),
+            (F.col("amount") * (F.col("n_copies") - 1)).cast(TOTAL).alias("excess_amount"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a table root.
 
@@ -253,6 +272,10 @@ def payments_in_period_job(spark: SparkSession, root: str, start="2024-01-01T00:
     return payments_in_period(spark, path, start, end)
 
 
+def duplicate_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_payments(read_table(spark, root, "payments"))
+
+
 def uninvoiced_order_groups_job(spark: SparkSession, root: str) -> DataFrame:
     return uninvoiced_order_groups(read_table(spark, root, "order_groups"), read_table(spark, root, "invoices"))
 
@@ -352,3 +375,10 @@ SELECT i.id, i.amount, i.customer, CASE WHEN c.id IS NULL THEN i.paid ELSE false
        i.order_group, i.updated_at, i.created_at
 FROM invoices i LEFT JOIN chosen c ON c.id = i.id
 """
+
+DUPLICATE_PAYMENTS_SQL = """
+SELECT invoice, tstamp, amount, count(*) AS n_copies, list_sort(list(id)) AS payment_ids,
+       CAST(amount * (count(*) - 1) AS DECIMAL(38,6)) AS excess_amount
+FROM payments WHERE invoice IS NOT NULL
+GROUP BY invoice, tstamp, amount HAVING count(*) > 1
+"""

@@ -364,6 +364,41 @@ def cluster_readings_by_time(readings: DataFrame, target: str, day) -> DataFrame
     )
 
 
+# Meter units as written after trimming and lower-casing, and their factor to kWh.
+UNIT_TO_KWH = {"kwh": "1", "wh": "0.001"}
+
+
+def energy_usage_kwh_by_branch_day(readings: DataFrame) -> DataFrame:
+    """Daily use per branch in kWh, whatever unit each meter reports in.
+
+    Units are compared after trimming and lower-casing ('kWh', 'kwh ', 'KWH'
+    are one unit; 'Wh' readings are divided by 1,000). Readings in any other
+    unit are left out of the use and counted in ``n_unknown_unit``. First and
+    last readings follow the daily metric: earliest and latest time, the
+    smaller reading first and the larger last on a tie.
+    """
+    unit = F.lower(F.trim("unit"))
+    factor = F.lit(None).cast("decimal(10,3)")
+    for name, value in UNIT_TO_KWH.items():
+        factor = F.when(unit == name, F.lit(value).cast("decimal(10,3)")).otherwise(factor)
+    known = readings.select(
+        "branch_id", "reading_time", (F.col("reading") * factor).cast("decimal(24,9)").alias("kwh"),
+        factor.isNull().alias("_unknown"),
+    )
+    key = F.struct(F.col("reading_time").alias("t"), F.col("kwh").alias("v"))
+    valid = F.when(~F.col("_unknown"), key)
+    return (
+        known.groupBy("branch_id", utc_date("reading_time").alias("usage_date"))
+        .agg(F.min(valid).alias("f"), F.max(valid).alias("l"), F.count_if("_unknown").cast("bigint").alias("n_unknown_unit"),
+             F.count_if(~F.col("_unknown")).cast("bigint").alias("n_readings"))
+        .select(
+            "branch_id", "usage_date",
+            (F.col("l.v") - F.col("f.v")).cast("decimal(25,9)").alias("usage_kwh"),
+            "n_readings", "n_unknown_unit",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a table root. Parameters default to a fixed run instant so reruns
 # over the same tables repeat; production callers pass their own.
@@ -426,6 +461,10 @@ def dedupe_energy_readings_job(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_energy_readings(readings_table(spark, root))
 
 
+def energy_usage_kwh_by_branch_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return energy_usage_kwh_by_branch_day(readings_table(spark, root))
+
+
 def energy_usage_message_job(spark: SparkSession, root: str) -> DataFrame:
     return energy_usage_message(readings_table(spark, root))
 
@@ -602,3 +641,22 @@ SELECT branch_id, reading_time, reading, unit FROM energy_usage
 WHERE reading_time >= TIMESTAMPTZ '2024-01-15 00:00:00+00'
   AND reading_time < TIMESTAMPTZ '2024-01-16 00:00:00+00'
 """
+
+ENERGY_USAGE_KWH_BY_BRANCH_DAY_SQL = """
+WITH r AS (
+    SELECT branch_id, reading_time, CAST(timezone('UTC', reading_time) AS DATE) AS usage_date,
+           CASE lower(trim(unit)) WHEN 'kwh' THEN reading WHEN 'wh' THEN reading * 0.001 END AS kwh
+    FROM energy_usage
+), w AS (
+    SELECT branch_id, usage_date,
+           first_value(kwh) OVER x AS f, last_value(kwh) OVER x AS l, row_number() OVER x AS rn
+    FROM r WHERE kwh IS NOT NULL
+    WINDOW x AS (PARTITION BY branch_id, usage_date ORDER BY reading_time, kwh
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+), c AS (
+    SELECT branch_id, usage_date, count(kwh) AS n_readings, count(*) - count(kwh) AS n_unknown_unit
+    FROM r GROUP BY branch_id, usage_date
+)
+SELECT c.branch_id, c.usage_date, CAST(w.l - w.f AS DECIMAL(25,9)) AS usage_kwh, c.n_readings, c.n_unknown_unit
+FROM c LEFT JOIN (SELECT * FROM w WHERE rn = 1) w USING (branch_id, usage_date)
+"""
