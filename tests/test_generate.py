@@ -48,3 +48,16 @@ def test_ticket_invariants(spark):
     opened = tickets.where(F.col("status") == 10).agg(F.max("opened_at"), F.min("id"), F.max("id")).first()
     assert tuple(opened) == (datetime(2024, 5, 1, 8, 20), 1_000_001, 1_000_500)
     assert tickets.where((F.col("status") == 20) & (F.col("closed_at") != F.timestamp_add("DAY", F.lit(1), "opened_at"))).count() == 0
+
+
+def test_generated_tables_pass_integrity_checks(spark):
+    from storeroom.operators.integrity import row_violations
+    from storeroom.sources.specs import spec
+    from storeroom.sources.tables import conform
+
+    t = generate_order_tables(spark, 2_000, 3_000, AS_OF, n_customers=500)
+    tables = {name: conform(df, name) for name, df in t.items()}
+    for name, df in tables.items():
+        parents = {p: tables[p] for _, p in spec(name).references}
+        bad = row_violations(df, spec(name), parents)
+        assert bad.count() == 0, (name, bad.select("reason").distinct().collect())
