@@ -35,7 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without that setting gets a fresh private folder; on a
     cluster an unset directory is an error, because executors must share it.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect clients have no SparkContext; the server's setting applies.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set on the server session") from None
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
