@@ -17,8 +17,12 @@ def lookup_value(df: DataFrame, dim: DataFrame, left: str, key: str, value: str,
         F.count(F.lit(1)).alias("_n"), F.first(value).alias("_v")
     )
     joined = df.join(per_key, F.col(left) == F.col("_lk"), "left")
-    checked = F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit(f"more than one {key} row for "), F.col("_lk").cast("string"))),
-    ).otherwise(F.col("_v"))
-    return joined.withColumn(name, checked.cast(dim.schema[value].dataType)).drop("_lk", "_n", "_v")
+    # A filter, so the check runs even when the looked-up column is not used.
+    single = F.when(F.col("_n").isNull() | (F.col("_n") <= 1), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(f"more than one {key} row for "), F.col("_lk").cast("string")))
+    )
+    return (
+        joined.where(single)
+        .withColumn(name, F.col("_v").cast(dim.schema[value].dataType))
+        .drop("_lk", "_n", "_v")
+    )

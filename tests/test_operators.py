@@ -114,6 +114,8 @@ def test_lookup_single_value_or_fail(spark):
     assert sorted((r["id"], r["c"]) for r in ok.collect()) == [(1, 100), (3, None)]
     with pytest.raises(Exception, match="more than one"):
         lookup_value(df, dim, "g", "id", "customer", "c").collect()
+    with pytest.raises(Exception, match="more than one"):
+        lookup_value(df, dim, "g", "id", "customer", "c").select("id").count()
     missing = spark.createDataFrame([(4, 99)], "id bigint, g bigint")
     assert lookup_value(missing, dim, "g", "id", "customer", "c").first()["c"] is None
 
