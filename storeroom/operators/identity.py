@@ -22,9 +22,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Range partitions for numbering: at least the shuffle setting, and at
+    least as many as the input has, so each partition stays near the size of
+    an input split however large the input is."""
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, df.rdd.getNumPartitions())
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",

@@ -116,6 +116,8 @@ def test_conform_tables_reports_differences(spark, data_dir, tmp_out):
     assert got["id"]["found_type"] == "int" and not got["id"]["matches"]
     assert got["email"]["found_type"] is None and not got["email"]["matches"]
     assert got["extra"]["position"] is None and got["extra"]["declared_type"] is None
+    missing = integrity.conform_tables(spark, changed, ["audit_log"]).collect()
+    assert len(missing) == 4 and all(r["found_type"] is None and not r["matches"] for r in missing)
 
 
 def test_marketing_audience_trims_names(spark):
