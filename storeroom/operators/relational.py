@@ -49,8 +49,18 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 
 
 def insert_select(spark: SparkSession, sql: str, target: str, args: Mapping | None = None,
-                  stages: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Append the result of a (parameterised) query to the Parquet table at ``target``."""
+                  stages: Mapping[str, DataFrame] | None = None, spec=None) -> DataFrame:
+    """Append the result of a (parameterised) query to the Parquet table at ``target``.
+
+    With a table ``spec`` the rows get the table's defaults for omitted
+    columns and the whole result is checked first (keys against the stored
+    table, NOT NULL, labels); a violation writes nothing.
+    """
     rows = staged_query(spark, stages or {}, sql, args)
-    rows.write.mode("append").parquet(target)
-    return rows
+    if spec is None:
+        rows.write.mode("append").parquet(target)
+        return rows
+    from storeroom.operators.integrity import apply_defaults
+    from storeroom.sources.sinks import append_rows
+
+    return append_rows(apply_defaults(rows, spec), spec, target)

@@ -105,3 +105,21 @@ def test_raw_bytes_and_invalid_text(spark):
     assert bytes(raw_bytes(texts, "t").first()["content"]) == "café".encode()
     bad = find_invalid_text(df, "id", "b").collect()
     assert [(r["id"], r["preview"]) for r in bad] == [(1, "caf�")]
+
+
+def test_insert_select_with_table_rules(spark, tmp_out):
+    import pytest
+
+    from storeroom.sources.sinks import BatchRefused
+    from storeroom.sources.specs import spec
+
+    target = f"{tmp_out}/audit"
+    s = spec("audit_log")
+    spark.createDataFrame([(1, "a", "x", None)], s.schema).write.parquet(target)
+    sql = "SELECT CAST(:id AS BIGINT) AS id, 'b' AS what"
+    insert_select(spark, sql, target, {"id": 2}, spec=s)
+    rows = sorted((r["id"], r["what"], r["who"]) for r in spark.read.parquet(target).collect())
+    assert rows == [(1, "a", "x"), (2, "b", None)]
+    with pytest.raises(BatchRefused):
+        insert_select(spark, sql, target, {"id": 1}, spec=s)
+    assert spark.read.parquet(target).count() == 2
