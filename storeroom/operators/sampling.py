@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,28 +21,26 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
     Keys are ordered by MD5('<seed>:<key>'), so the choice depends only on the
     seed and the keys, never on partitioning. Keys must be unique.
 
-    The first 32 bits of the hash are uniform, so keeping the rows whose hash
-    prefix lies below a threshold keeps a prefix of the full order of about
-    ``n`` plus a margin rows; when that prefix holds at least ``n`` rows the
-    sample is its first ``n``, exactly as if the whole table were sorted. The
-    threshold doubles until it does. Only this small prefix is ordered.
+    The first 32 bits of the hash are uniform, so the rows whose hash prefix
+    lies below a threshold are a prefix of the full order. One aggregation
+    pass counts the rows below every power-of-two threshold; the smallest
+    threshold holding at least ``n`` rows keeps about ``n`` to ``2n`` rows,
+    and the sample is their first ``n``, exactly as if the whole table were
+    sorted. Only that small prefix is ordered.
     """
-    hashed = df.select(F.col(key), sample_hash(key, seed).alias("_h"))
+    prefix = F.conv(F.substring(sample_hash(key, seed), 1, 8), 16, 10).cast("bigint")
+    hashed = df.select(F.col(key), sample_hash(key, seed).alias("_h"), prefix.alias("_p"))
     if n <= 0:
         return hashed.select(key).where(F.lit(False))
-    total = df.count()
-    if n >= total:
+    cuts = [2 ** (32 - k) for k in range(33)]
+    counts = hashed.agg(*[F.count_if(F.col("_p") < F.lit(c)).alias(f"c{k}") for k, c in enumerate(cuts)]).first()
+    if counts["c0"] <= n:
         return df.select(key)
-    share = min(1.0, (n + 6 * math.sqrt(n) + 16) / total)
-    while True:
-        cut = int(share * 2**32)
-        prefix = hashed.where(F.conv(F.substring("_h", 1, 8), 16, 10).cast("bigint") < F.lit(cut))
-        if share >= 1.0 or prefix.count() >= n:
-            break
-        share = min(1.0, share * 2)
+    k = max(i for i in range(33) if counts[f"c{i}"] >= n)
+    candidates = hashed.where(F.col("_p") < F.lit(cuts[k]))
     if n <= TOP_K_LIMIT:
-        return prefix.orderBy("_h", key).limit(n).select(key)
-    ranked = rank_rows(prefix, [F.col("_h"), F.col(key)], "_rank")
+        return candidates.orderBy("_h", key).limit(n).select(key)
+    ranked = rank_rows(candidates.select(key, "_h"), [F.col("_h"), F.col(key)], "_rank")
     return ranked.where(F.col("_rank") <= n).select(key)
 
 
