@@ -192,3 +192,49 @@ def test_forecast_is_mean_of_recent_non_negative_days(spark, sf001):
         assert got[b]["n_days"] == len(values)
         assert abs(got[b]["forecast_usage"] - sum(values) / len(values)) < Decimal("0.000001")
         assert got[b]["forecast_date"] == target
+
+
+def test_hot_branch_matches_brute_force(spark):
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(11)
+    base = ts(2024, 3, 10, 0, 0)
+    rows = []
+    for i in range(3000):
+        branch = 1 if i % 3 == 0 else rng.randint(2, 40)  # branch 1 holds a third of the rows
+        t = base + timedelta(seconds=rng.randint(-3600, 86400 + 3600))
+        reading = Decimal(rng.randint(0, 5000)) / 4
+        rows.append((branch, t, reading, rng.choice(["kWh", "kwh", "Wh"])))
+    rows += [rows[0], rows[3], (1, rows[6][1], rows[6][2] + 1, "kWh")]  # exact repeats and a same-time conflict
+    df = spark.createDataFrame(rows, SCHEMA).repartition(13)
+
+    start, end = day_bounds(date(2024, 3, 10))
+    in_day = sorted((b, t, r) for b, t, r, _ in rows if start <= t < end)
+    expected = {}
+    for b, t, r in in_day:
+        expected.setdefault(b, []).append((t, r))
+    usage = {b: v[-1][1] - v[0][1] for b, v in expected.items()}
+    assert {r["branch_id"]: r["usage"] for r in m.daily_energy_usage_by_branch(df, AS_OF).collect()} == usage
+
+    positions = {}
+    for r in m.branch_day_first_last(df, AS_OF).collect():
+        positions.setdefault(r["branch_id"], []).append((r["row_number"], r["reading_time"].replace(tzinfo=UTC), r["reading"]))
+        assert r["last_value"] - r["first_value"] == usage[r["branch_id"]]
+    for b, v in expected.items():
+        got = sorted(positions[b])
+        assert [p for p, _, _ in got] == list(range(1, len(v) + 1))
+        assert [(t, rd) for _, t, rd in got] == v
+
+    per_branch = {}
+    for b, t, r, _ in rows:
+        per_branch.setdefault(b, set()).add((t, r))
+    resets = set()
+    for b, pts in per_branch.items():
+        ordered = sorted(pts)
+        for (pt, pr), (ct, cr) in zip(ordered, ordered[1:]):
+            if ct != pt and cr < pr:
+                resets.add((b, pt, pr, ct, cr))
+    got = {(r["branch_id"], r["prev_time"].replace(tzinfo=UTC), r["prev_reading"], r["reset_time"].replace(tzinfo=UTC),
+            r["reading"]) for r in m.meter_resets(df).collect()}
+    assert got == resets
