@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from storeroom.functions.time import (
     DEFAULT_AS_OF,
+    hours_between,
     in_period,
+    month_start,
     run_time,
     shift_time,
     to_instant,
@@ -230,6 +232,42 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def payment_delay_by_month(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """How long invoices wait for their first payment, per UTC month of creation.
+
+    The first payment of an invoice is its earliest payment row (refunds
+    included); invoices whose first payment precedes their creation, or that
+    have no creation time, are counted in ``n_inconsistent`` and not measured.
+    Invoices without payments count in ``n_unpaid``. Median and 90th
+    percentile are exact values from the data (lower middle; smallest value
+    with at least 90% at or below it).
+    """
+    first_paid = payments.where(F.col("invoice").isNotNull()).groupBy(F.col("invoice").alias("id")).agg(
+        F.min("tstamp").alias("first_paid_at")
+    )
+    joined = invoices.select("id", "created_at").join(first_paid, "id", "left")
+    measurable = F.col("created_at").isNotNull() & (F.col("first_paid_at") >= F.col("created_at"))
+    hours = F.when(measurable, hours_between("created_at", "first_paid_at"))
+    return (
+        joined.where(F.col("created_at").isNotNull() | F.col("first_paid_at").isNotNull())
+        .select(
+            month_start(F.coalesce("created_at", "first_paid_at")).alias("month"),
+            hours.alias("_h"),
+            F.col("first_paid_at").isNull().alias("_unpaid"),
+            (F.col("first_paid_at").isNotNull() & ~measurable).alias("_odd"),
+        )
+        .groupBy("month")
+        .agg(
+            F.count("_h").cast("bigint").alias("n_paid"),
+            F.avg("_h").alias("mean_hours"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _h)").cast("double").alias("median_hours"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _h)").cast("double").alias("p90_hours"),
+            F.count_if("_unpaid").cast("bigint").alias("n_unpaid"),
+            F.count_if("_odd").cast("bigint").alias("n_inconsistent"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a table root.
 
@@ -272,6 +310,10 @@ def payments_in_period_job(spark: SparkSession, root: str, start="2024-01-01T00:
     return payments_in_period(spark, path, start, end)
 
 
+def payment_delay_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_delay_by_month(read_table(spark, root, "invoices"), read_table(spark, root, "payments"))
+
+
 def duplicate_payments_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_payments(read_table(spark, root, "payments"))
 
@@ -382,3 +424,23 @@ SELECT invoice, tstamp, amount, count(*) AS n_copies, list_sort(list(id)) AS pay
 FROM payments WHERE invoice IS NOT NULL
 GROUP BY invoice, tstamp, amount HAVING count(*) > 1
 """
+
+PAYMENT_DELAY_BY_MONTH_SQL = """
+WITH f AS (SELECT invoice, min(tstamp) AS first_paid_at FROM payments WHERE invoice IS NOT NULL GROUP BY invoice),
+j AS (
+    SELECT i.created_at, f.first_paid_at,
+           i.created_at IS NOT NULL AND f.first_paid_at >= i.created_at AS ok
+    FROM invoices i LEFT JOIN f ON f.invoice = i.id
+    WHERE i.created_at IS NOT NULL OR f.first_paid_at IS NOT NULL
+), h AS (
+    SELECT CAST(date_trunc('month', timezone('UTC', coalesce(created_at, first_paid_at))) AS DATE) AS month,
+           CASE WHEN ok THEN (epoch_us(first_paid_at) - epoch_us(created_at)) / 3600000000.0 END AS h,
+           first_paid_at IS NULL AS unpaid,
+           first_paid_at IS NOT NULL AND NOT coalesce(ok, false) AS odd
+    FROM j
+)
+SELECT month, count(h) AS n_paid, avg(h) AS mean_hours, quantile_disc(h, 0.5) AS median_hours,
+       quantile_disc(h, 0.9) AS p90_hours, count(*) FILTER (WHERE unpaid) AS n_unpaid,
+       count(*) FILTER (WHERE odd) AS n_inconsistent
+FROM h GROUP BY month
+"""
