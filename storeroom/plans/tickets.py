@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeroom.functions.time import DEFAULT_AS_OF, hours_between, month_start, run_time, to_instant, utc_date
+from storeroom.functions.time import hours_between, month_start, run_time, utc_date
 from storeroom.operators.batches import filter_rows, map_batches
 from storeroom.operators.identity import assign_identity, max_id
 from storeroom.operators.integrity import apply_defaults, check_not_null, check_primary_key
