@@ -26,6 +26,7 @@ from storeroom.functions.time import (
 )
 from storeroom.operators.integrity import check_foreign_key, check_primary_key
 from storeroom.operators.lookup import lookup_value
+from storeroom.operators.quantiles import exact_quantiles
 from storeroom.operators.sampling import sample_keys, update_rows
 from storeroom.session import scratch_path
 from storeroom.sources.tables import read_table
@@ -248,23 +249,21 @@ def payment_delay_by_month(invoices: DataFrame, payments: DataFrame) -> DataFram
     joined = invoices.select("id", "created_at").join(first_paid, "id", "left")
     measurable = F.col("created_at").isNotNull() & (F.col("first_paid_at") >= F.col("created_at"))
     hours = F.when(measurable, hours_between("created_at", "first_paid_at"))
-    return (
-        joined.where(F.col("created_at").isNotNull() | F.col("first_paid_at").isNotNull())
-        .select(
-            month_start(F.coalesce("created_at", "first_paid_at")).alias("month"),
-            hours.alias("_h"),
-            F.col("first_paid_at").isNull().alias("_unpaid"),
-            (F.col("first_paid_at").isNotNull() & ~measurable).alias("_odd"),
-        )
-        .groupBy("month")
-        .agg(
-            F.count("_h").cast("bigint").alias("n_paid"),
-            F.avg("_h").alias("mean_hours"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _h)").cast("double").alias("median_hours"),
-            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _h)").cast("double").alias("p90_hours"),
-            F.count_if("_unpaid").cast("bigint").alias("n_unpaid"),
-            F.count_if("_odd").cast("bigint").alias("n_inconsistent"),
-        )
+    delays = joined.where(F.col("created_at").isNotNull() | F.col("first_paid_at").isNotNull()).select(
+        month_start(F.coalesce("created_at", "first_paid_at")).alias("month"),
+        hours.alias("_h"),
+        F.col("first_paid_at").isNull().alias("_unpaid"),
+        (F.col("first_paid_at").isNotNull() & ~measurable).alias("_odd"),
+    )
+    summary = delays.groupBy("month").agg(
+        F.count("_h").cast("bigint").alias("n_paid"),
+        F.avg("_h").alias("mean_hours"),
+        F.count_if("_unpaid").cast("bigint").alias("n_unpaid"),
+        F.count_if("_odd").cast("bigint").alias("n_inconsistent"),
+    )
+    middle = exact_quantiles(delays, ["month"], "_h", {"median_hours": 0.5, "p90_hours": 0.9})
+    return summary.join(middle, "month", "left").select(
+        "month", "n_paid", "mean_hours", "median_hours", "p90_hours", "n_unpaid", "n_inconsistent"
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeroom.functions.time import hours_between, month_start, utc_date
 from storeroom.operators.identity import link_generated_keys
+from storeroom.operators.quantiles import exact_quantiles
 from storeroom.operators.sampling import sample_keys, update_rows
 from storeroom.plans.billing import _write_snapshot
 from storeroom.sources.tables import read_table
@@ -74,16 +75,12 @@ def fulfilment_lag(order_groups: DataFrame) -> DataFrame:
         & F.col("updated_at").isNotNull()
         & (F.col("updated_at") >= F.col("placed_at"))
     )
-    return (
-        fulfilled.select(month_start("placed_at").alias("month"), hours_between("placed_at", "updated_at").alias("_h"))
-        .groupBy("month")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_groups"),
-            F.avg("_h").alias("mean_hours"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _h)").cast("double").alias("median_hours"),
-            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _h)").cast("double").alias("p90_hours"),
-        )
+    lags = fulfilled.select(month_start("placed_at").alias("month"), hours_between("placed_at", "updated_at").alias("_h"))
+    summary = lags.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_groups"), F.avg("_h").alias("mean_hours")
     )
+    middle = exact_quantiles(lags, ["month"], "_h", {"median_hours": 0.5, "p90_hours": 0.9})
+    return summary.join(middle, "month").select("month", "n_groups", "mean_hours", "median_hours", "p90_hours")
 
 
 def order_status_mismatches(shop_orders: DataFrame, order_groups: DataFrame) -> DataFrame:

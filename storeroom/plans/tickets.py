@@ -15,6 +15,7 @@ from storeroom.functions.time import hours_between, month_start, run_time, utc_d
 from storeroom.operators.batches import filter_rows, map_batches
 from storeroom.operators.identity import assign_identity, max_id
 from storeroom.operators.integrity import apply_defaults, check_not_null, check_primary_key
+from storeroom.operators.quantiles import exact_quantiles
 from storeroom.sources.specs import spec
 from storeroom.sources.tables import read_table
 
@@ -101,16 +102,16 @@ def ticket_resolution_summary(tickets: DataFrame) -> DataFrame:
     closed = tickets.where(F.col("status") == CLOSED)
     valid = F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at"))
     hours = F.when(valid, hours_between("opened_at", "closed_at"))
-    return (
-        closed.select(month_start("opened_at").alias("month"), hours.alias("_hours"))
-        .groupBy("month")
-        .agg(
-            F.count("_hours").cast("bigint").alias("n_closed"),
-            F.avg("_hours").alias("mean_hours"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _hours)").cast("double").alias("median_hours"),
-            F.max("_hours").alias("max_hours"),
-            F.count_if(F.col("_hours").isNull()).cast("bigint").alias("n_excluded"),
-        )
+    durations = closed.select(month_start("opened_at").alias("month"), hours.alias("_hours"))
+    summary = durations.groupBy("month").agg(
+        F.count("_hours").cast("bigint").alias("n_closed"),
+        F.avg("_hours").alias("mean_hours"),
+        F.max("_hours").alias("max_hours"),
+        F.count_if(F.col("_hours").isNull()).cast("bigint").alias("n_excluded"),
+    )
+    middle = exact_quantiles(durations, ["month"], "_hours", {"median_hours": 0.5})
+    return summary.join(middle, "month", "left").select(
+        "month", "n_closed", "mean_hours", "median_hours", "max_hours", "n_excluded"
     )
 
 

@@ -217,3 +217,30 @@ def test_numbering_within_groups_matches_window_form(spark):
         ts = sorted(t for gg, t, _ in rows if gg == g)
         assert prev[(g, ts[0])] is None
         assert all(prev[(g, b)] == a for a, b in zip(ts, ts[1:]))
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import math
+    import random
+    from fractions import Fraction
+
+    from storeroom.operators.quantiles import exact_quantiles
+
+    rng = random.Random(3)
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(1500)]          # one large group with ties
+    rows += [("ten", float(v)) for v in range(10, 0, -1)]                     # 0.9 of 10 must be the 9th value
+    rows += [("eleven", float(v)) for v in range(11)]
+    rows += [("four", v) for v in (4.0, 1.0, 3.0, 2.0)]                        # even count: lower middle
+    rows += [("nulls", None), ("four", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: (r["median"], r["p90"]) for r in exact_quantiles(df, ["g"], "v", {"median": 0.5, "p90": 0.9}).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for g, values in groups.items():
+        values.sort()
+        n = len(values)
+        want = tuple(values[max(1, math.ceil(Fraction(q) * n)) - 1] for q in ("0.5", "0.9"))
+        assert got[g] == want, g
+    assert "nulls" not in got and got["ten"] == (5.0, 9.0) and got["four"] == (2.0, 4.0)
