@@ -272,52 +272,98 @@ def payment_delay_by_month(invoices: DataFrame, payments: DataFrame) -> DataFram
 
 
 def customer_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoiced customer: invoice count, total and paid-flagged amounts, first and last invoice.
+
+    Reads the tables under ``root``.
+    """
     return customer_revenue(read_table(spark, root, "invoices"))
 
 
 def top_customers_by_revenue_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the largest invoiced total, ties to the smaller id, with names.
+
+    Reads the tables under ``root``.
+    """
     return top_customers_by_revenue(read_table(spark, root, "invoices"), read_table(spark, root, "customers"), k)
 
 
 def daily_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: invoices created and their amount, payments received and their amount.
+
+    Reads the tables under ``root``.
+    """
     return daily_revenue(read_table(spark, root, "invoices"), read_table(spark, root, "payments"))
 
 
 def invoice_reminders_job(spark: SparkSession, root: str, delay_days: int = 1) -> DataFrame:
+    """One reminder e-mail row per unpaid invoice, dated ``delay_days`` after creation.
+
+    Reads the tables under ``root``.
+    """
     return invoice_reminders(read_table(spark, root, "invoices"), delay_days)
 
 
 def sample_unpaid_invoices_job(spark: SparkSession, root: str, n: int = 1350, seed: int = 7) -> DataFrame:
+    """Mark an exact-size repeatable random sample of invoices unpaid and write the new snapshot.
+
+    Reads the tables under ``root``.
+    """
     return sample_unpaid_invoices(read_table(spark, root, "invoices"), n, seed)
 
 
 def invoice_customer_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each invoice's customer beside its order group's customer; fails if a group id repeats.
+
+    Reads the tables under ``root``.
+    """
     return invoice_customer_lookup(read_table(spark, root, "invoices"), read_table(spark, root, "order_groups"))
 
 
 def payment_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice's amount and paid flag against the payments recorded for it. Reads the tables
+    under ``root``.
+    """
     return payment_reconciliation(read_table(spark, root, "invoices"), read_table(spark, root, "payments"))
 
 
 def unpaid_invoice_aging_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Unpaid invoices by age at ``as_of``: 0-30, 31-60, 61-90, 91+ days, or unknown.
+
+    Reads the tables under ``root``.
+    """
     return unpaid_invoice_aging(read_table(spark, root, "invoices"), to_instant(as_of))
 
 
 def payments_in_period_job(spark: SparkSession, root: str, start="2024-01-01T00:00:00+00:00",
                            end="2024-02-01T00:00:00+00:00") -> DataFrame:
+    """Payments with ``start <= tstamp < end`` from a copy laid out by payment time.
+
+    Reads the tables under ``root``.
+    """
     path = write_payments_by_time(read_table(spark, root, "payments"), scratch_path(spark, "payments-by-time"))
     return payments_in_period(spark, path, start, end)
 
 
 def payment_delay_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long invoices wait for their first payment, per UTC month of creation. Reads the tables
+    under ``root``.
+    """
     return payment_delay_by_month(read_table(spark, root, "invoices"), read_table(spark, root, "payments"))
 
 
 def duplicate_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payments submitted more than once: the same invoice, amount and time under different ids.
+
+    Reads the tables under ``root``.
+    """
     return duplicate_payments(read_table(spark, root, "payments"))
 
 
 def uninvoiced_order_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order groups not cancelled (NULL and unknown labels included) that no invoice refers to.
+
+    Reads the tables under ``root``.
+    """
     return uninvoiced_order_groups(read_table(spark, root, "order_groups"), read_table(spark, root, "invoices"))
 
 

@@ -112,10 +112,19 @@ def audit_activity_by_day(audit_log: DataFrame) -> DataFrame:
 
 
 def duplicate_contact_emails_job(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised e-mail addresses held by two or more contact rows, with the ids sharing each.
+
+    Reads the tables under ``root``.
+    """
     return duplicate_contact_emails(read_table(spark, root, "contact_details"))
 
 
 def customer_email_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who are probably one person, linked transitively through a shared normalised e-mail or
+    an identical (first name, last name, street, city).
+
+    Reads the tables under ``root``.
+    """
     return customer_email_clusters(read_table(spark, root, "contact_details"), read_table(spark, root, "customers"))
 
 
@@ -134,14 +143,25 @@ def customers_by_email_job(spark: SparkSession, root: str, email: str | None = N
 
 
 def marketing_audience_job(spark: SparkSession, root: str) -> DataFrame:
+    """Consenting customers with a usable e-mail: normalised address and trimmed first name.
+
+    Reads the tables under ``root``.
+    """
     return marketing_audience(read_table(spark, root, "customers"), read_table(spark, root, "contact_details"))
 
 
 def email_activity_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """E-mails per UTC month and type as stored, with distinct customers reached. Reads the tables
+    under ``root``.
+    """
     return email_activity_by_month(read_table(spark, root, "sent_emails"))
 
 
 def audit_activity_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Audit entries per UTC day and actor as stored; entries without a time are left out.
+
+    Reads the tables under ``root``.
+    """
     return audit_activity_by_day(read_table(spark, root, "audit_log"))
 
 

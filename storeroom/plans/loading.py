@@ -136,12 +136,21 @@ def load_suppliers(spark: SparkSession, rows: Sequence[tuple], target: str) -> D
 
 
 def load_energy_readings_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load meter readings: good rows to ``target`` partitioned by UTC reading date, rows with a NULL
+    required value to ``quarantine`` with the reason.
+
+    Reads the tables under ``root``.
+    """
     raw = read_declared(spark, table_path(root, "energy_usage"), "energy_usage")
     return load_energy_readings(raw, scratch_path(spark, "readings"), scratch_path(spark, "readings-quarantine"),
                                 to_instant(as_of))
 
 
 def load_order_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load order groups, orders, invoices and payments with every integrity check.
+
+    Reads the tables under ``root``.
+    """
     return load_order_tables(spark, root, scratch_path(spark, "order-tables"))
 
 

@@ -411,74 +411,127 @@ def readings_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_energy_usage_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz: str = "UTC") -> DataFrame:
+    """Total use over all branches on the local day before ``as_of``. Reads the tables under ``root``."""
     return daily_energy_usage(readings_table(spark, root), to_instant(as_of), tz)
 
 
 def daily_energy_usage_by_branch_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                                      tz: str = "UTC") -> DataFrame:
+    """Per-branch use on the local day before ``as_of``: the terms of the daily total.
+
+    Reads the tables under ``root``.
+    """
     return daily_energy_usage_by_branch(readings_table(spark, root), to_instant(as_of), tz)
 
 
 def daily_energy_usage_local_time_job(spark: SparkSession, root: str, days=EXAMPLE_LOCAL_DAYS,
                                       tz: str = "Europe/London") -> DataFrame:
+    """Daily totals for the listed local dates, with each day's bounds as instants.
+
+    Reads the tables under ``root``.
+    """
     return daily_energy_usage_local_time(readings_table(spark, root), days, tz)
 
 
 def energy_usage_by_branch_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Use of every branch on every UTC day that has readings, over the whole table.
+
+    Reads the tables under ``root``.
+    """
     return energy_usage_by_branch_day(readings_table(spark, root))
 
 
 def branch_day_first_last_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, tz: str = "UTC") -> DataFrame:
+    """Every reading of the report day with its branch's first and last reading and position.
+
+    Reads the tables under ``root``.
+    """
     return branch_day_first_last(readings_table(spark, root), to_instant(as_of), tz)
 
 
 def meter_resets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive readings of a branch where the reading drops: a reset, replacement or error.
+
+    Reads the tables under ``root``.
+    """
     return meter_resets(readings_table(spark, root))
 
 
 def missing_reading_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Branch-days without readings between a branch's first and last reading day. Reads the tables
+    under ``root``.
+    """
     return missing_reading_days(readings_table(spark, root))
 
 
 def monthly_energy_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch and month, the sum of the branch's daily usages and the days with readings.
+
+    Reads the tables under ``root``.
+    """
     return monthly_energy_usage(readings_table(spark, root))
 
 
 def energy_unit_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose unit is not byte-for-byte ``expected``, per branch and unit. Reads the tables
+    under ``root``.
+    """
     return energy_unit_violations(readings_table(spark, root))
 
 
 def energy_readings_in_period_job(spark: SparkSession, root: str, start="2024-01-15T00:00:00+00:00",
                                   end="2024-01-22T00:00:00+00:00") -> DataFrame:
+    """Readings with ``start <= reading_time < end``, repeats kept. Reads the tables under ``root``."""
     return energy_readings_in_period(readings_table(spark, root), start, end)
 
 
 def cluster_readings_by_time_job(spark: SparkSession, root: str, day="2024-01-15") -> DataFrame:
+    """Rewrite the readings laid out by reading time, then read back one UTC day. Reads the tables
+    under ``root``.
+    """
     return cluster_readings_by_time(readings_table(spark, root), scratch_path(spark, "readings-by-time"), day)
 
 
 def dedupe_energy_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated readings kept once with their copy count, and a flag on times where the same
+    branch reports different readings.
+
+    Reads the tables under ``root``.
+    """
     return dedupe_energy_readings(readings_table(spark, root))
 
 
 def energy_usage_kwh_by_branch_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily use per branch in kWh, whatever unit each meter reports in. Reads the tables under ``root``."""
     return energy_usage_kwh_by_branch_day(readings_table(spark, root))
 
 
 def energy_usage_message_job(spark: SparkSession, root: str) -> DataFrame:
+    """Audit text for every UTC day's total use over the whole readings table. Reads the tables under
+    ``root``.
+    """
     return energy_usage_message(readings_table(spark, root))
 
 
 def top_energy_branches_job(spark: SparkSession, root: str, first_day="2024-01-01",
                             last_day="2024-01-31", k: int = 10) -> DataFrame:
+    """The ``k`` branches with the largest summed daily use over an inclusive UTC date range.
+
+    Reads the tables under ``root``.
+    """
     return top_energy_branches(readings_table(spark, root), first_day, last_day, k)
 
 
 def branch_usage_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of daily branch use across all branch-days. Reads the tables under ``root``."""
     return branch_usage_quantiles(readings_table(spark, root))
 
 
 def branch_usage_forecast_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Next-day use per branch: the mean daily use over the last ``history_days`` days.
+
+    Reads the tables under ``root``.
+    """
     return branch_usage_forecast(readings_table(spark, root), to_instant(as_of))
 
 

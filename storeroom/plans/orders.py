@@ -135,30 +135,58 @@ def link_new_order_groups(new_groups: DataFrame, new_orders: DataFrame, existing
 
 
 def top_items_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` most ordered items by order rows, with distinct order groups; ties to the smaller item.
+
+    Reads the tables under ``root``.
+    """
     return top_items(read_table(spark, root, "shop_orders"), k)
 
 
 def daily_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order groups placed per UTC day by exact status label, with distinct customers.
+
+    Reads the tables under ``root``.
+    """
     return daily_order_summary(read_table(spark, root, "order_groups"))
 
 
 def approx_daily_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order groups per UTC day and an estimate of distinct customers (HyperLogLog++).
+
+    Reads the tables under ``root``.
+    """
     return approx_daily_customers(read_table(spark, root, "order_groups"))
 
 
 def fulfilment_lag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from placing to last update of fulfilled groups, per UTC month placed.
+
+    Reads the tables under ``root``.
+    """
     return fulfilment_lag(read_table(spark, root, "order_groups"))
 
 
 def order_status_mismatches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status differs from their group's; NULL on exactly one side differs.
+
+    Reads the tables under ``root``.
+    """
     return order_status_mismatches(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_groups"))
 
 
 def order_kind_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month placed: orders for an item, a service, both, or neither. Reads the tables under
+    ``root``.
+    """
     return order_kind_mix(read_table(spark, root, "shop_orders"))
 
 
 def sample_service_orders_job(spark: SparkSession, root: str, n: int = 1350, seed: int = 21) -> DataFrame:
+    """Turn an exact-size repeatable random sample of orders into service orders (item NULL, service
+    21) and write the new snapshot to a new location.
+
+    Reads the tables under ``root``.
+    """
     return sample_service_orders(read_table(spark, root, "shop_orders"), n, seed)
 
 

@@ -154,27 +154,50 @@ def tickets_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_ticket_ids_job(spark: SparkSession, root: str, status: int = OPEN) -> DataFrame:
+    """Ids of the tickets in ``status``: only the two columns needed are read. Reads the tables under
+    ``root``.
+    """
     return open_ticket_ids(tickets_table(spark, root), status)
 
 
 def open_tickets_all_columns_job(spark: SparkSession, root: str, status: int = OPEN) -> DataFrame:
+    """Every column of the tickets in ``status``; NULL status never matches. Reads the tables under
+    ``root``.
+    """
     return open_tickets_all_columns(tickets_table(spark, root), status)
 
 
 def open_ticket_ids_batch_filter_job(spark: SparkSession, root: str, status: int = OPEN,
                                      batch_size: int = 10_000) -> DataFrame:
+    """Ids of the tickets passing a caller-supplied per-row test, applied to every batch of the whole
+    table on the executors.
+
+    Reads the tables under ``root``.
+    """
     return open_ticket_ids_batch_filter(tickets_table(spark, root), status, batch_size)
 
 
 def ticket_time_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets whose status and times disagree, with the problems in a fixed order.
+
+    Reads the tables under ``root``.
+    """
     return ticket_time_anomalies(tickets_table(spark, root))
 
 
 def ticket_backlog_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day from the first to the last opening: opened, closed, and open at day end.
+
+    Reads the tables under ``root``.
+    """
     return ticket_backlog_by_day(tickets_table(spark, root))
 
 
 def ticket_resolution_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Resolution hours of closed tickets per month opened, and the closed tickets left out.
+
+    Reads the tables under ``root``.
+    """
     return ticket_resolution_summary(tickets_table(spark, root))
 
 

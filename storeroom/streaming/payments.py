@@ -44,11 +44,16 @@ def payment_arrivals_stream_by_hour(spark: SparkSession, source: str, target: st
 
 
 def stream_payment_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running count, exact total and latest time of payments per invoice. Reads the tables under ``root``."""
     base = scratch_path(spark, "payment-totals")
     return stream_payment_totals(spark, table_path(root, "payments"), f"{base}/totals", f"{base}/checkpoint")
 
 
 def payment_arrivals_stream_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and amount received per UTC hour, late arrivals added to their own hour.
+
+    Reads the tables under ``root``.
+    """
     base = scratch_path(spark, "payments-by-hour")
     return payment_arrivals_stream_by_hour(spark, table_path(root, "payments"), f"{base}/hours", f"{base}/checkpoint")
 

@@ -64,11 +64,17 @@ def streaming_daily_energy_usage(spark: SparkSession, source: str, target: str,
 
 
 def stream_energy_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest arriving readings: good rows to ``target`` partitioned by UTC reading date, rows with a
+    NULL required value to ``quarantine``.
+
+    Reads the tables under ``root``.
+    """
     base = scratch_path(spark, "readings-stream")
     return stream_energy_readings(spark, table_path(root, "energy_usage"), f"{base}/readings",
                                   f"{base}/quarantine", f"{base}/checkpoint")
 
 
 def streaming_daily_energy_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-branch daily usage kept up to date from a stream of readings. Reads the tables under ``root``."""
     base = scratch_path(spark, "daily-usage-stream")
     return streaming_daily_energy_usage(spark, table_path(root, "energy_usage"), f"{base}/usage", f"{base}/checkpoint")

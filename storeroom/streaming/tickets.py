@@ -25,6 +25,10 @@ def stream_ticket_backlog(spark: SparkSession, source: str, target: str, checkpo
 
 
 def stream_ticket_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets per status (NULL status is its own row) and the latest opening time.
+
+    Reads the tables under ``root``.
+    """
     base = scratch_path(spark, "ticket-backlog")
     return stream_ticket_backlog(spark, table_path(root, "tickets"), f"{base}/counts", f"{base}/checkpoint")
 
