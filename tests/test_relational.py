@@ -123,3 +123,11 @@ def test_insert_select_with_table_rules(spark, tmp_out):
     with pytest.raises(BatchRefused):
         insert_select(spark, sql, target, {"id": 1}, spec=s)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_match_keys_keeps_each_row_once(spark):
+    from storeroom.operators.sampling import match_keys
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id bigint, v string")
+    keys = spark.createDataFrame([(2,), (2,), (3,), (None,)], "id bigint")
+    assert sorted(tuple(r) for r in match_keys(df, keys, "id").collect()) == [(2, "b"), (3, "c")]
