@@ -2,10 +2,15 @@
 
 The q-quantile of n values is the value at position ceil(q * n) in ascending
 order (the first value whose cumulative share reaches q; for the median of
-an even count, the lower middle value). Rows are ranked over the whole table
-on (group, value); each group's first rank and size come from an
-aggregation, and the wanted positions are fetched with an equi-join on the
-rank, which is unique, so no group's values are ever collected in one place.
+an even count, the lower middle value).
+
+A first pass measures the largest group. When every group is at most
+``IN_TASK_LIMIT`` values, Spark's ``percentile_disc`` aggregate computes the
+quantiles in one pass (it keeps a group's distinct values in memory). Beyond
+that, rows are ranked over the whole table on (group, value); each group's
+first rank and size come from an aggregation, and the wanted positions are
+fetched with an equi-join on the rank, which is unique, so no group's values
+are ever collected in one place.
 """
 
 from __future__ import annotations
@@ -18,6 +23,9 @@ from pyspark.sql import functions as F
 
 from storeroom.operators.identity import rank_rows
 
+# Largest group whose values may be held by one task.
+IN_TASK_LIMIT = 1_000_000
+
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """One row per group with a column per named quantile of ``value`` (NULLs ignored).
@@ -26,6 +34,16 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: Map
     exact integer arithmetic, so 0.9 of 10 values is the 9th value.
     """
     rows = df.where(F.col(value).isNotNull()).select(*by, value)
+    largest = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is not None and largest <= IN_TASK_LIMIT:
+        return rows.groupBy(*by).agg(*[
+            F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{value}`)").alias(name)
+            for name, q in quantiles.items()
+        ])
+    return _ranked_quantiles(rows, by, value, quantiles)
+
+
+def _ranked_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     ranked = rank_rows(rows, [*[F.col(c) for c in by], F.col(value)], "_rank")
     sizes = ranked.groupBy(*by).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
     wanted = []

@@ -219,13 +219,16 @@ def test_numbering_within_groups_matches_window_form(spark):
         assert all(prev[(g, b)] == a for a, b in zip(ts, ts[1:]))
 
 
-def test_exact_quantiles_match_brute_force(spark):
+@pytest.mark.parametrize("in_task_limit", [0, 10_000_000])
+def test_exact_quantiles_match_brute_force(spark, monkeypatch, in_task_limit):
     import math
     import random
     from fractions import Fraction
 
+    import storeroom.operators.quantiles as quantiles
     from storeroom.operators.quantiles import exact_quantiles
 
+    monkeypatch.setattr(quantiles, "IN_TASK_LIMIT", in_task_limit)  # 0 forces the distributed path
     rng = random.Random(3)
     rows = [("hot", float(rng.randint(0, 50))) for _ in range(1500)]          # one large group with ties
     rows += [("ten", float(v)) for v in range(10, 0, -1)]                     # 0.9 of 10 must be the 9th value
