@@ -58,15 +58,30 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
     )
 
 
+# Largest group a window may hold in one task; bigger groups are numbered by global rank.
+IN_TASK_LIMIT = 1_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Rows in the largest ``by`` group (0 for no rows), from one partially aggregated pass."""
+    value = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(value or 0)
+
+
 def number_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
                          name: str = "row_number", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its ``by`` group in ``order``.
 
-    Unlike a window, no group has to fit in one task: rows are ranked over the
-    whole table on (by, order), and each group's first rank comes from an
-    aggregation, so a group holding a large share of the rows is still spread
-    over many tasks. Rows equal in every ordering column are interchangeable.
+    When every group is proven to hold at most ``IN_TASK_LIMIT`` rows, a
+    window numbers the rows. Otherwise no group has to fit in one task: rows
+    are ranked over the whole table on (by, order), and each group's first
+    rank comes from an aggregation, so a group holding a large share of the
+    rows is still spread over many tasks. Rows equal in every ordering column
+    are interchangeable.
     """
+    if largest_group(df, by) <= IN_TASK_LIMIT:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     keys = [F.col(c) for c in by]
     ranked = rank_rows(df, [*keys, *order], "_rank", partitions)
     firsts = ranked.groupBy(*by).agg(F.min("_rank").alias("_first"))
@@ -82,11 +97,15 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     """Pair every row with the row before it in ``order`` within its ``by`` group.
 
     Adds ``prev_<c>`` for each column in ``carry`` (NULL for a group's first
-    row). Rows are ranked over the whole table and joined to the row ranked
-    one lower: an equi-join on a unique key, so no group is gathered into a
-    single task however large it is. ``order`` should make rows unique within
-    a group for the pairing to be unambiguous.
+    row). Groups proven to hold at most ``IN_TASK_LIMIT`` rows use a window
+    ``lag``. Otherwise rows are ranked over the whole table and joined to the
+    row ranked one lower: an equi-join on a unique key, so no group is
+    gathered into a single task however large it is. ``order`` should make
+    rows unique within a group for the pairing to be unambiguous.
     """
+    if largest_group(df, by) <= IN_TASK_LIMIT:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumns({f"prev_{c}": F.lag(c).over(w) for c in carry})
     ranked = rank_rows(df, [*[F.col(c) for c in by], *order], "_rank", partitions)
     before = ranked.select(
         (F.col("_rank") + 1).alias("_rank"),

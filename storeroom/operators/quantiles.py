@@ -21,7 +21,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeroom.operators.identity import rank_rows
+from storeroom.operators.identity import largest_group, rank_rows
 
 # Largest group whose values may be held by one task.
 IN_TASK_LIMIT = 1_000_000
@@ -34,8 +34,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: Map
     exact integer arithmetic, so 0.9 of 10 values is the 9th value.
     """
     rows = df.where(F.col(value).isNotNull()).select(*by, value)
-    largest = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is not None and largest <= IN_TASK_LIMIT:
+    if largest_group(rows, by) <= IN_TASK_LIMIT:
         return rows.groupBy(*by).agg(*[
             F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{value}`)").alias(name)
             for name, q in quantiles.items()

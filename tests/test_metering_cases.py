@@ -3,6 +3,8 @@
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from storeroom.functions.time import day_bounds
@@ -194,8 +196,13 @@ def test_forecast_is_mean_of_recent_non_negative_days(spark, sf001):
         assert got[b]["forecast_date"] == target
 
 
-def test_hot_branch_matches_brute_force(spark):
+@pytest.mark.parametrize("in_task_limit", [0, 10_000_000])
+def test_hot_branch_matches_brute_force(spark, monkeypatch, in_task_limit):
     import random
+
+    import storeroom.operators.identity as identity
+
+    monkeypatch.setattr(identity, "IN_TASK_LIMIT", in_task_limit)  # 0 forces the global-rank path
     from datetime import timedelta
 
     rng = random.Random(11)

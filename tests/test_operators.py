@@ -194,8 +194,12 @@ def test_load_tickets_numbers_after_max_and_refuses_nulls(spark, tmp_out):
     assert defaulted["opened_at"] == datetime(2024, 3, 11, 8, 0) and defaulted["id"] == 44
 
 
-def test_numbering_within_groups_matches_window_form(spark):
+@pytest.mark.parametrize("in_task_limit", [0, 10_000_000])
+def test_numbering_within_groups_matches_window_form(spark, monkeypatch, in_task_limit):
+    import storeroom.operators.identity as identity
     from storeroom.operators.identity import number_within_groups, previous_row
+
+    monkeypatch.setattr(identity, "IN_TASK_LIMIT", in_task_limit)  # 0 forces the global-rank path
     from storeroom.operators.windows import with_first_value, with_last_value, with_row_number
 
     # One hot group holding most rows, spread over several partitions.

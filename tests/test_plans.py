@@ -37,9 +37,13 @@ def test_aggregation_is_partial_before_the_shuffle(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [metering.meter_resets_job, metering.branch_day_first_last_job])
-def test_no_window_over_a_branch(spark, sf001, job):
-    p = plan(job(spark, sf001))
-    assert "windowspecdefinition(branch_id" not in p
+def test_no_window_over_a_large_branch(spark, sf001, job, monkeypatch):
+    import storeroom.operators.identity as identity
+
+    monkeypatch.setattr(identity, "IN_TASK_LIMIT", 0)  # treat every branch as too large for one task
+    assert "windowspecdefinition(branch_id" not in plan(job(spark, sf001))
+    monkeypatch.setattr(identity, "IN_TASK_LIMIT", 10_000_000)
+    assert "windowspecdefinition(branch_id" in plan(job(spark, sf001))
 
 
 def test_only_the_batch_filter_runs_python(spark, sf001):
