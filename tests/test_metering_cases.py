@@ -4,7 +4,6 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from storeroom.functions.time import day_bounds
