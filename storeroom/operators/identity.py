@@ -93,7 +93,7 @@ def number_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Colum
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], carry: Sequence[str],
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, largest: int | None = None) -> DataFrame:
     """Pair every row with the row before it in ``order`` within its ``by`` group.
 
     Adds ``prev_<c>`` for each column in ``carry`` (NULL for a group's first
@@ -101,9 +101,11 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     ``lag``. Otherwise rows are ranked over the whole table and joined to the
     row ranked one lower: an equi-join on a unique key, so no group is
     gathered into a single task however large it is. ``order`` should make
-    rows unique within a group for the pairing to be unambiguous.
+    rows unique within a group for the pairing to be unambiguous. A caller
+    that already knows an upper bound on the group sizes passes it as
+    ``largest`` to skip the measuring pass.
     """
-    if largest_group(df, by) <= IN_TASK_LIMIT:
+    if (largest if largest is not None else largest_group(df, by)) <= IN_TASK_LIMIT:
         w = Window.partitionBy(*by).orderBy(*order)
         return df.withColumns({f"prev_{c}": F.lag(c).over(w) for c in carry})
     ranked = rank_rows(df, [*[F.col(c) for c in by], *order], "_rank", partitions)

@@ -34,7 +34,7 @@ from storeroom.functions.time import (
     to_instant,
     utc_date,
 )
-from storeroom.operators.identity import number_within_groups, previous_row
+from storeroom.operators.identity import largest_group, number_within_groups, previous_row
 from storeroom.session import scratch_path
 from storeroom.sources.sinks import write_clustered
 from storeroom.sources.tables import read_table
@@ -183,7 +183,9 @@ def meter_resets(readings: DataFrame) -> DataFrame:
     points = readings.groupBy("branch_id", "reading_time").agg(
         F.min("reading").alias("lo"), F.max("reading").alias("hi")
     )
-    paired = previous_row(points, ["branch_id"], [F.col("reading_time")], ["reading_time", "hi"])
+    # A branch has no more distinct reading times than readings: a cheap bound on group size.
+    bound = largest_group(readings.select("branch_id"), ["branch_id"])
+    paired = previous_row(points, ["branch_id"], [F.col("reading_time")], ["reading_time", "hi"], largest=bound)
     return paired.where(F.col("lo") < F.col("prev_hi")).select(
         "branch_id",
         F.col("prev_reading_time").alias("prev_time"),
