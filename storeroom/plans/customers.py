@@ -193,3 +193,12 @@ AUDIT_ACTIVITY_BY_DAY_SQL = """
 SELECT CAST(timezone('UTC', tstamp) AS DATE) AS day, who, count(*) AS n_entries
 FROM audit_log WHERE tstamp IS NOT NULL GROUP BY 1, 2
 """
+
+CUSTOMERS_BY_EMAIL_SQL = f"""
+WITH wanted AS (
+    SELECT {_NORM_EMAIL} AS e FROM contact_details WHERE {_NORM_EMAIL} <> '' ORDER BY id LIMIT 1
+)
+SELECT d.id, d.email, c.first_name, c.last_name
+FROM contact_details d LEFT JOIN customers c ON c.id = d.id
+WHERE {_NORM_EMAIL.replace("email", "d.email")} = (SELECT e FROM wanted)
+"""

@@ -715,3 +715,11 @@ WITH r AS (
 SELECT c.branch_id, c.usage_date, CAST(w.l - w.f AS DECIMAL(25,9)) AS usage_kwh, c.n_readings, c.n_unknown_unit
 FROM c LEFT JOIN (SELECT * FROM w WHERE rn = 1) w USING (branch_id, usage_date)
 """
+
+BRANCH_USAGE_FORECAST_SQL = f"""
+SELECT branch_id, DATE '2024-03-11' AS forecast_date, CAST(avg(usage) AS DECIMAL(38,6)) AS forecast_usage,
+       count(*) AS n_days, max(usage_date) AS last_usage_date
+FROM ({ENERGY_USAGE_BY_BRANCH_DAY_SQL})
+WHERE usage_date >= DATE '2024-02-12' AND usage_date < DATE '2024-03-11' AND usage >= 0
+GROUP BY branch_id
+"""
