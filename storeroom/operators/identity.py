@@ -28,7 +28,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, df.rdd.getNumPartitions())
+    try:
+        return max(configured, df.rdd.getNumPartitions())
+    except Exception:
+        # Spark Connect clients cannot inspect the input's partitions.
+        return configured
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
