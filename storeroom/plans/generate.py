@@ -150,3 +150,33 @@ SELECT c.nc + n, CAST('issue text' AS BLOB), CAST(10 AS SMALLINT),
        TIMESTAMPTZ '2024-05-01 00:00:00+00' + n * INTERVAL 1 MINUTE, NULL
 FROM c, range(1, c.no + 1) r(n)
 """
+
+# Reference SQL (DuckDB) for the generated order tables with the default run
+# instant (placed cohort from 2024-03-09 00:00 UTC) and seed 1.
+GENERATE_ORDER_TABLES_SQL = """
+WITH c AS (
+    SELECT count(*) FILTER (WHERE status = 'Fulfilled') AS nf, count(*) FILTER (WHERE status = 'Placed') AS np
+    FROM order_groups
+), base AS (
+    SELECT i AS id, 'Fulfilled' AS status, TIMESTAMPTZ '2023-10-17 23:01:28+00' + i * INTERVAL 1 SECOND AS t
+    FROM c, range(1, c.nf + 1) r(i)
+    UNION ALL
+    SELECT c.nf + i, 'Placed', TIMESTAMPTZ '2024-03-09 00:00:00+00' + i * INTERVAL 1 SECOND
+    FROM c, range(1, c.np + 1) r(i)
+), g AS (
+    SELECT *,
+           CAST(floor(CAST(CAST('0x' || substr(md5('1:customer:' || id), 1, 8) AS BIGINT) AS DOUBLE)
+                      / 4294967296.0 * 14000) + 1 AS BIGINT) AS customer,
+           CAST(floor(CAST(CAST('0x' || substr(md5('1:item:' || id), 1, 8) AS BIGINT) AS DOUBLE)
+                      / 4294967296.0 * 1000) + 1 AS INTEGER) AS item0
+    FROM base
+), svc AS (SELECT id FROM base ORDER BY md5('1:service:' || id), id LIMIT 1350),
+unp AS (SELECT id FROM base ORDER BY md5('1:unpaid:' || id), id LIMIT 1350)
+SELECT g.id, g.status, g.t AS placed_at, g.t AS updated_at, g.customer,
+       CASE WHEN svc.id IS NULL THEN g.item0 END AS item,
+       CASE WHEN svc.id IS NOT NULL THEN 21 END AS service,
+       CAST(59.95 AS DECIMAL(20,6)) AS amount, unp.id IS NULL AS paid, g.t AS created_at,
+       g.t + INTERVAL 30 SECOND AS paid_at,
+       CASE WHEN unp.id IS NOT NULL THEN g.t + INTERVAL 1 DAY END AS reminder_at
+FROM g LEFT JOIN svc USING (id) LEFT JOIN unp USING (id)
+"""
