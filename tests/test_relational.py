@@ -131,3 +131,13 @@ def test_match_keys_keeps_each_row_once(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id bigint, v string")
     keys = spark.createDataFrame([(2,), (2,), (3,), (None,)], "id bigint")
     assert sorted(tuple(r) for r in match_keys(df, keys, "id").collect()) == [(2, "b"), (3, "c")]
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf001, tmp_out):
+    from storeroom.plans import metering, tickets
+
+    for name in ("energy_usage", "tickets"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_out}/{name}")
+    assert metering.daily_energy_usage_job(spark, tmp_out).collect() == metering.daily_energy_usage_job(spark, sf001).collect()
+    assert sorted(r["id"] for r in tickets.open_ticket_ids_job(spark, tmp_out).collect()) == \
+        sorted(r["id"] for r in tickets.open_ticket_ids_job(spark, sf001).collect())
