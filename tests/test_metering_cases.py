@@ -244,3 +244,16 @@ def test_hot_branch_matches_brute_force(spark, monkeypatch, in_task_limit):
     got = {(r["branch_id"], r["prev_time"].replace(tzinfo=UTC), r["prev_reading"], r["reset_time"].replace(tzinfo=UTC),
             r["reading"]) for r in m.meter_resets(df).collect()}
     assert got == resets
+
+
+def test_kwh_normalisation_mixes_units(spark):
+    rows = [
+        (8, ts(2024, 3, 10, 1), Decimal("100000"), "Wh"),   # 100 kWh
+        (8, ts(2024, 3, 10, 9), Decimal("104.5"), " kWh"),
+        (8, ts(2024, 3, 10, 20), Decimal("110"), "KWH"),
+        (8, ts(2024, 3, 10, 21), Decimal("7"), "MWh"),      # unknown unit: counted, not used
+        (9, ts(2024, 3, 10, 5), Decimal("3"), "litres"),    # only unknown units
+    ]
+    got = {r["branch_id"]: (r["usage_kwh"], r["n_readings"], r["n_unknown_unit"])
+           for r in m.energy_usage_kwh_by_branch_day(readings(spark, rows)).collect()}
+    assert got == {8: (Decimal("10"), 3, 1), 9: (None, 0, 1)}
