@@ -132,3 +132,19 @@ def test_reading_times_are_utc_instants(spark, data_dir):
     assert df.schema["reading_time"].dataType.simpleString() == "timestamp"
     first = df.where(F.col("reading_time") >= datetime(2024, 1, 1, tzinfo=timezone.utc)).agg(F.min("reading_time"))
     assert first.first()[0] >= datetime(2024, 1, 1)
+
+
+def test_reading_loads_default_omitted_columns_and_quarantine_nulls(spark, tmp_out):
+    from decimal import Decimal
+
+    as_of = datetime(2024, 3, 11, 8, 0, tzinfo=timezone.utc)
+    omitted = spark.createDataFrame([(1, Decimal("5"))], "branch_id int, reading decimal(20,6)")
+    good = loading.load_energy_readings(omitted, f"{tmp_out}/a", f"{tmp_out}/qa", as_of).collect()
+    assert [(r["unit"], r["reading_time"], str(r["reading_date"])) for r in good] == [
+        ("kWh", datetime(2024, 3, 11, 8, 0), "2024-03-11")]
+    explicit = spark.createDataFrame([(1, None, Decimal("5"), None), (2, as_of, Decimal("6"), "kWh")],
+                                     "branch_id int, reading_time timestamp, reading decimal(20,6), unit string")
+    good = loading.load_energy_readings(explicit, f"{tmp_out}/b", f"{tmp_out}/qb", as_of).collect()
+    assert [r["branch_id"] for r in good] == [2]
+    bad = spark.read.parquet(f"{tmp_out}/qb").collect()
+    assert [(r["branch_id"], r["reason"]) for r in bad] == [(1, "null reading_time, unit")]
