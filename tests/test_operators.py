@@ -251,3 +251,37 @@ def test_exact_quantiles_match_brute_force(spark, monkeypatch, in_task_limit):
         want = tuple(values[max(1, math.ceil(Fraction(q) * n)) - 1] for q in ("0.5", "0.9"))
         assert got[g] == want, g
     assert "nulls" not in got and got["ten"] == (5.0, 9.0) and got["four"] == (2.0, 4.0)
+
+
+def test_clean_reminder_batch_is_appended(spark, tmp_out):
+    from storeroom.plans.billing import record_invoice_reminders
+
+    t1, t2 = datetime(2024, 1, 5, 9, 0, tzinfo=UTC), datetime(2024, 1, 6, 9, 0, tzinfo=UTC)
+    invoices = spark.createDataFrame(
+        [(1, Decimal("5"), 7, False, None, t1, t1), (2, Decimal("6"), None, False, None, t2, t2),
+         (3, Decimal("7"), 7, True, None, t1, t1)], spec("invoices").schema)
+    customers = spark.createDataFrame([(7,)], "id bigint")
+    history = f"{tmp_out}/sent_emails"
+    spark.createDataFrame([(datetime(2023, 1, 1, tzinfo=UTC), 7, "Welcome", None)],
+                          spec("sent_emails").schema).write.parquet(history)
+    assert record_invoice_reminders(invoices, customers, history).count() == 0
+    stored = sorted((r["invoice"], r["tstamp"]) for r in spark.read.parquet(history).where("invoice IS NOT NULL").collect())
+    assert stored == [(1, datetime(2024, 1, 6, 9, 0)), (2, datetime(2024, 1, 7, 9, 0))]
+    again = sorted((r["invoice"], r["problem"]) for r in record_invoice_reminders(invoices, customers, history).collect())
+    assert again == [(1, "duplicate_tstamp"), (2, "duplicate_tstamp")]
+    assert spark.read.parquet(history).count() == 3
+
+
+def test_failed_audit_computation_writes_nothing(spark, tmp_out):
+    from storeroom.plans.audit import record_daily_energy_usage
+
+    log = f"{tmp_out}/audit_log"
+    spark.createDataFrame([(1, "x", "y", None)], "id bigint, what string, who string, tstamp timestamp").write.parquet(log)
+    t = datetime(2024, 3, 10, 6, 0, tzinfo=UTC)
+    broken = spark.createDataFrame([(1, t, Decimal("1"), "kWh")],
+                                   "branch_id int, reading_time timestamp, reading decimal(20,6), unit string")
+    broken = broken.withColumn("reading", F.when(F.col("branch_id") == 1, F.raise_error(F.lit("meter feed failed")))
+                               .otherwise(F.col("reading")).cast("decimal(20,6)"))
+    with pytest.raises(Exception, match="meter feed failed"):
+        record_daily_energy_usage(broken, log, "job", datetime(2024, 3, 11, 8, 0, tzinfo=UTC))
+    assert spark.read.parquet(log).count() == 1
