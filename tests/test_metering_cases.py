@@ -257,3 +257,14 @@ def test_kwh_normalisation_mixes_units(spark):
     got = {r["branch_id"]: (r["usage_kwh"], r["n_readings"], r["n_unknown_unit"])
            for r in m.energy_usage_kwh_by_branch_day(readings(spark, rows)).collect()}
     assert got == {8: (Decimal("10"), 3, 1), 9: (None, 0, 1)}
+
+
+def test_clustered_copy_holds_every_input_row(spark, odd, tmp_out):
+    from storeroom.sources.tables import read_table
+    from tests.oracle import spark_rows
+
+    src = read_table(spark, odd, "energy_usage")
+    day = m.cluster_readings_by_time(src, f"{tmp_out}/by_time", "2024-01-15")
+    copy = spark.read.parquet(f"{tmp_out}/by_time").select(*src.columns)
+    assert spark_rows(copy) == spark_rows(src)
+    assert day.count() == src.where("reading_time >= '2024-01-15' AND reading_time < '2024-01-16'").count()
