@@ -148,3 +148,14 @@ def test_reading_loads_default_omitted_columns_and_quarantine_nulls(spark, tmp_o
     assert [r["branch_id"] for r in good] == [2]
     bad = spark.read.parquet(f"{tmp_out}/qb").collect()
     assert [(r["branch_id"], r["reason"]) for r in bad] == [(1, "null reading_time, unit")]
+
+
+def test_payment_copy_by_time_holds_every_row(spark, odd, tmp_out):
+    from storeroom.plans import billing
+    from tests.oracle import spark_rows
+
+    src = read_table(spark, odd, "payments")
+    path = billing.write_payments_by_time(src, f"{tmp_out}/payments")
+    assert spark_rows(spark.read.parquet(path).select(*src.columns)) == spark_rows(src)
+    period = billing.payments_in_period(spark, path, "2024-01-01T00:00:00+00:00", "2024-01-01T00:00:00+00:00")
+    assert period.count() == 0  # an empty half-open period holds nothing
