@@ -268,3 +268,16 @@ def test_clustered_copy_holds_every_input_row(spark, odd, tmp_out):
     copy = spark.read.parquet(f"{tmp_out}/by_time").select(*src.columns)
     assert spark_rows(copy) == spark_rows(src)
     assert day.count() == src.where("reading_time >= '2024-01-15' AND reading_time < '2024-01-16'").count()
+
+
+def test_report_day_follows_the_local_date_of_the_run(spark):
+    rows = [
+        (1, ts(2024, 7, 1, 22, 30), Decimal("10"), "kWh"),  # 23:30 BST on 1 July
+        (1, ts(2024, 7, 1, 23, 30), Decimal("15"), "kWh"),  # 00:30 BST on 2 July
+        (1, ts(2024, 7, 2, 22, 0), Decimal("18"), "kWh"),   # 23:00 BST on 2 July
+    ]
+    run = datetime(2024, 7, 2, 23, 30, tzinfo=UTC)           # 00:30 BST on 3 July
+    london = m.daily_energy_usage(readings(spark, rows), run, "Europe/London").first()
+    assert london["usage_date"] == date(2024, 7, 2) and london["total"] == Decimal("3")
+    utc = m.daily_energy_usage(readings(spark, rows), run, "UTC").first()
+    assert utc["usage_date"] == date(2024, 7, 1) and utc["total"] == Decimal("5")
