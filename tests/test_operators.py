@@ -285,3 +285,19 @@ def test_failed_audit_computation_writes_nothing(spark, tmp_out):
     with pytest.raises(Exception, match="meter feed failed"):
         record_daily_energy_usage(broken, log, "job", datetime(2024, 3, 11, 8, 0, tzinfo=UTC))
     assert spark.read.parquet(log).count() == 1
+
+
+def test_top_customers_ties_and_missing_names(spark):
+    from storeroom.plans.billing import top_customers_by_revenue
+
+    t = datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(1, Decimal("10"), 5, True, None, t, t), (2, Decimal("10"), 3, False, None, t, t),
+            (3, Decimal("-2"), 9, True, None, t, t), (4, Decimal("4"), None, True, None, t, t),
+            (5, Decimal("1"), 9, True, None, t, t)]
+    invoices = spark.createDataFrame(rows, spec("invoices").schema)
+    customers = spark.createDataFrame([(3, "Ann", None, "Lee", True), (5, "Bo", None, None, False)], spec("customers").schema)
+    got = [tuple(r) for r in top_customers_by_revenue(invoices, customers, k=2).orderBy("rank").collect()]
+    assert got == [(1, 3, Decimal("10"), "Ann", "Lee"), (2, 5, Decimal("10"), "Bo", None)]
+    assert top_customers_by_revenue(invoices, customers, k=10).count() == 3
+    last = top_customers_by_revenue(invoices, customers, k=10).orderBy("rank").collect()[-1]
+    assert (last["customer"], last["total_amount"], last["first_name"]) == (9, Decimal("-1"), None)
