@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeroom.llm.tables import map_batches, text_runs
+
+# From a text column to one number from 0 to 1 a text.
+Scorer = Callable[[pa.Array], np.ndarray]
+
 
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its doc_id as text, modulo ``folds``. Null for a null doc_id."""
@@ -26,7 +34,8 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, label: str, folds: int,
         .drop("_high")
     )
     share = min(1.0, most / max(1, known.count()))
-    return rows.join(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))), "doc_id")
+    # About ``most`` rows of two numbers: small enough to send to every task.
+    return rows.join(F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))), "doc_id")
 
 
 class IsotonicCurve:
@@ -55,11 +64,32 @@ def fit_curve(scored: DataFrame) -> IsotonicCurve:
     return IsotonicCurve(*(np.array([row[i] for row in rows], np.float64) for i in range(3)))
 
 
-def predictions(scored: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """(doc_id, held_out, score, predicted) from (doc_id, score)."""
-    return scored.select(
+def predictions(docs: DataFrame, scorer: Scorer, folds: int, held_out: int) -> DataFrame:
+    """(doc_id, held_out, score, predicted) for every row of ``docs``."""
+
+    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([batch.column(0), pa.array(score_runs(batch.column(1), scorer))], names=["doc_id", "score"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(docs.select("doc_id", "text"), score, f"doc_id {kind}, score double").select(
         "doc_id",
         F.coalesce(fold(folds) == held_out, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def rows_by_score(docs: DataFrame, scorer: Scorer, low: float, high: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores in [low, high), with all their columns."""
+    text = docs.columns.index("text")
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        scores = score_runs(batch.column(text), scorer)
+        return batch.filter(pa.array((scores >= low) & (scores < high)))
+
+    return map_batches(docs, keep, docs.schema)
+
+
+def score_runs(texts: pa.Array, scorer: Scorer) -> np.ndarray:
+    """Scores of a text column, a bounded run of texts at a time."""
+    return np.concatenate([scorer(texts[start:stop]) for start, stop in text_runs(texts, 1_000_000)])

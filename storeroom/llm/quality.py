@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeroom.llm.labels import fit_curve, labelled_sample, predictions
+from storeroom.llm.labels import Scorer, fit_curve, labelled_sample, predictions
 from storeroom.llm.tables import map_batches, read_corpus, stored, text_runs
 from storeroom.llm.words import join_words, segment_reduce, utf8_column, word_hashes
 
@@ -44,17 +44,6 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.minimum(np.stack(columns, axis=1), 100.0)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, stats) for every row; a null text counts as empty."""
-
-    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = np.concatenate([statistics(batch.column(1)[start:stop]) for start, stop in text_runs(batch.column(1))])
-        return pa.record_batch([batch.column(0), pa.array(list(rows))], names=["doc_id", "stats"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), measure, f"doc_id {kind}, stats array<double>")
-
-
 class KernelRidge:
     """Ridge regression on random Fourier features of standardised statistics."""
 
@@ -107,28 +96,37 @@ def fit(sample: DataFrame) -> KernelRidge:
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, most: int = MOST_LABELLED) -> DataFrame:
-    """(doc_id, held_out, score, predicted) for every row of ``docs``; ``score`` is the chance that its quality label is 1.
+def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, most: int = MOST_LABELLED) -> Scorer:
+    """A function from texts to the chance that their quality label is 1.
 
-    Fits on up to ``most`` labelled documents outside fold ``held_out``, a fifth of them kept for calibration. Null
-    texts count as empty and are scored too; without any labels every score is 0.5. Repeated rows stay repeated.
+    Fits on up to ``most`` labelled documents outside fold ``held_out``, a fifth of them kept for calibration.
+    Without any such labels every score is 0.5.
     """
-    stats = stored(text_statistics(docs), "text-statistics")
-    sample = stored(labelled_sample(stats, labels, "quality", folds, held_out, most), "labelled-statistics")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5))
-    model = fit(sample.where(part != 0))
-    kind = stats.schema["doc_id"].dataType.simpleString()
+    texts = labelled_sample(docs.select("doc_id", "text"), labels, "quality", folds, held_out, most)
+
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = np.concatenate([statistics(batch.column(2)[start:stop]) for start, stop in text_runs(batch.column(2))])
+        return pa.record_batch([batch.column(0), batch.column(1), pa.array(list(rows))], names=["part", "label", "stats"])
+
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)).alias("part")
+    rows = texts.select(part, F.col("label").cast("long").alias("label"), "text")
+    sample = stored(map_batches(rows, measure, "part long, label long, stats array<double>"), "labelled-statistics")
+    model = fit(sample.where("part > 0"))
 
     def raw(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([pa.array(model.raw(stats_matrix(batch.column(0)))), batch.column(1)], names=["raw", "label"])
 
-    curve = fit_curve(map_batches(sample.where(part == 0).select("stats", F.col("label").cast("long")), raw, "raw double, label long"))
+    curve = fit_curve(map_batches(sample.where("part = 0").select("stats", "label"), raw, "raw double, label long"))
+    return lambda texts: curve(model.raw(statistics(texts)))
 
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = curve(model.raw(stats_matrix(batch.column(1))))
-        return pa.record_batch([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
 
-    return predictions(map_batches(stats, score, f"doc_id {kind}, score double"), folds, held_out)
+def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:
+    """(doc_id, held_out, score, predicted) for every row of ``docs``; ``score`` is the chance that its quality label is 1.
+
+    Labels are learned outside fold ``held_out`` only. Null texts count as empty and are scored too. Repeated rows
+    stay repeated.
+    """
+    return predictions(docs, fit_quality(docs, labels, folds, held_out), folds, held_out)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

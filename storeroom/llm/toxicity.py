@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeroom.llm.labels import fit_curve, labelled_sample, predictions
-from storeroom.llm.tables import map_batches, read_corpus, stored, text_runs
+from storeroom.llm.labels import Scorer, fit_curve, labelled_sample, predictions, score_runs
+from storeroom.llm.tables import map_batches, read_corpus, stored
 from storeroom.llm.words import SPACE, segment_reduce, utf8_column
 
 SYMBOLS = 32
@@ -131,16 +131,14 @@ class SubsequenceMachine:
         return segment_reduce(np.maximum, scores, first, -10.0)
 
 
-def score_texts(docs: DataFrame, machine: SubsequenceMachine, other: str, finish=lambda scores: scores) -> DataFrame:
-    """(``other``, raw): the column ``other`` of each row and its text's score."""
+def score_words(rows: DataFrame, machine: SubsequenceMachine, other: str) -> DataFrame:
+    """(``other``, raw): the column ``other`` of each row and its text's raw score."""
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        runs = text_runs(batch.column(1), 1_000_000)
-        scores = np.concatenate([machine.text_scores(batch.column(1)[start:stop]) for start, stop in runs])
-        return pa.record_batch([batch.column(0), pa.array(finish(scores))], names=[other, "raw"])
+        return pa.record_batch([batch.column(0), pa.array(score_runs(batch.column(1), machine.text_scores))], names=[other, "raw"])
 
-    kind = docs.schema[other].dataType.simpleString()
-    return map_batches(docs.select(other, "text"), score, f"{other} {kind}, raw double")
+    kind = rows.schema[other].dataType.simpleString()
+    return map_batches(rows.select(F.col(other), F.col("text").alias("_text")), score, f"{other} {kind}, raw double")
 
 
 def telling_words(sample: DataFrame) -> tuple[list[str], DataFrame]:
@@ -156,9 +154,9 @@ def telling_words(sample: DataFrame) -> tuple[list[str], DataFrame]:
     counts = words.groupBy("text").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     sizes = {row.label: row.n for row in words.groupBy("label").agg(F.countDistinct("doc").alias("n")).collect()}
     ratio = (F.col("toxic") / max(1, sizes.get(1, 0))) / ((F.col("clean") + 0.5) / max(1, sizes.get(0, 0)))
-    odd = counts.where(F.col("toxic") >= 3).withColumn("ratio", ratio).where("ratio > 20")
+    odd = counts.where(F.col("toxic") >= 2).withColumn("ratio", ratio).where("ratio > 20")
     best = words.where("label = 1").join(odd, "text").groupBy("doc").agg(F.max_by("text", F.struct("ratio", "text")).alias("text"))
-    chosen = best.groupBy("text").agg(F.count("*").alias("docs")).where("docs > 1").orderBy(F.desc("docs"), "text").limit(MOST_WORDS)
+    chosen = best.groupBy("text").agg(F.count("*").alias("docs")).orderBy(F.desc("docs"), "text").limit(MOST_WORDS)
     return [row.text for row in chosen.collect()], counts.where("clean > 0").select("text", "clean")
 
 
@@ -171,26 +169,34 @@ def fit(sample: DataFrame, passes: int = 3) -> SubsequenceMachine | None:
     negatives = {row.text for row in others.orderBy(F.xxhash64("text")).limit(MOST_WORDS // 4).collect()}
     machine = SubsequenceMachine(insults, sorted(negatives.difference(insults)) or [""])
     for _ in range(passes - 1):
-        wrong = score_texts(others, machine, "text").where("raw > -0.5").orderBy(F.desc("raw"), "text").limit(MOST_WORDS // 4)
+        wrong = score_words(others, machine, "text").where("raw > -0.5").orderBy(F.desc("raw"), "text").limit(MOST_WORDS // 4)
         negatives.update(row.text for row in wrong.collect())
         machine = SubsequenceMachine(insults, sorted(negatives.difference(insults)))
     return machine
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, most: int = MOST_LABELLED) -> DataFrame:
-    """(doc_id, held_out, score, predicted) for every row of ``docs``; ``score`` is the chance that its toxic label is 1.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, most: int = MOST_LABELLED) -> Scorer:
+    """A function from texts to the chance that their toxic label is 1.
 
-    Fits on up to ``most`` labelled documents outside fold ``held_out``, a quarter of them kept for calibration. Null
-    texts count as empty. If the labels name no toxic document, every score is 0. Repeated rows stay repeated.
+    Fits on up to ``most`` labelled documents outside fold ``held_out``, a quarter of them kept for calibration.
+    If those labels name no toxic document, every score is 0.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = stored(labelled_sample(docs, labels, "toxic", folds, held_out, most), "labelled-texts")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sample = stored(labelled_sample(texts, labels, "toxic", folds, held_out, most), "labelled-texts")
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4))
     machine = fit(sample.where(part != 0))
     if machine is None:
-        return predictions(docs.select("doc_id", F.lit(0.0).alias("score")), folds, held_out)
-    curve = fit_curve(score_texts(sample.where(part == 0), machine, "label"))
-    return predictions(score_texts(docs, machine, "doc_id", curve).withColumnRenamed("raw", "score"), folds, held_out)
+        return lambda texts: np.zeros(len(texts))
+    curve = fit_curve(score_words(sample.where(part == 0), machine, "label"))
+    return lambda texts: curve(machine.text_scores(texts))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """(doc_id, held_out, score, predicted) for every row of ``docs``; ``score`` is the chance that its toxic label is 1.
+
+    Labels are learned outside fold ``held_out`` only. Null texts count as empty. Repeated rows stay repeated.
+    """
+    return predictions(docs, fit_toxicity(docs, labels, folds, held_out), folds, held_out)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
