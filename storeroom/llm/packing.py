@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storeroom.llm.tables import read_corpus, text_runs, tokenizer_file
 from storeroom.llm.vocabulary import PartValues, WordVocabulary, solid_parts
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 # Open sequences held in memory; beyond this the fullest are closed.
 OPEN_SEQUENCES = 1_000
 

@@ -75,7 +75,7 @@ def compact_windows(docs: DataFrame) -> DataFrame:
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, keys = (np.asarray(batch.column(i)) for i in (0, 1))
         parts = []
-        for start, stop in text_runs(batch.column(2), 16_000_000):
+        for start, stop in text_runs(batch.column(2), 8_000_000):
             shingles, offsets = shingle_hashes(batch.column(2)[start:stop], SHINGLE)
             for k in range(SAMPLES):
                 hashes = mix(shingles, k + 1)

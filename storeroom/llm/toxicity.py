@@ -86,7 +86,8 @@ def word_vectors(words: list[str]) -> np.ndarray:
     length = np.ones(len(words))
     for weight, at, _ in subsequences(codes, word):
         length += weight**2 * np.bincount(word[at], minlength=len(words))
-    return out / np.sqrt(length)[:, None]
+    out /= np.sqrt(length).astype(np.float32)[:, None]
+    return out
 
 
 class SubsequenceMachine:
@@ -101,11 +102,11 @@ class SubsequenceMachine:
         keep = values > 1e-4 * values.max()
         basis = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
         features = np.concatenate(
-            [word_vectors(some[i : i + 500]) @ landmarks.T @ basis for some in (insults, others) for i in range(0, len(some), 500)]
-        ).astype(np.float64)
+            [word_vectors(some[i : i + 200]) @ landmarks.T @ basis for some in (insults, others) for i in range(0, len(some), 200)]
+        )
         side = np.repeat([1.0, -1.0], [len(insults), len(others)])
         cost = np.where(side > 0, len(side) / (2 * len(insults)), len(side) / (2 * len(others)))
-        weights = self._fit(np.hstack([features, np.ones((len(features), 1))]), side, cost)
+        weights = self._fit(np.hstack([features, np.ones((len(features), 1), np.float32)]), side, cost)
         self.table = (landmarks.T @ (basis @ weights[:-1])).astype(np.float32)
         self.bias = float(weights[-1])
 
@@ -115,9 +116,13 @@ class SubsequenceMachine:
         weights = np.zeros(x.shape[1])
         inside = np.ones(len(x), bool)
         for _ in range(30):
-            some, factor = x[inside], c * cost[inside]
-            left = (some * factor[:, None]).T @ some + np.eye(x.shape[1])
-            weights = np.linalg.solve(left, some.T @ (factor * side[inside]))
+            left, right = np.eye(x.shape[1]), np.zeros(x.shape[1])
+            for at in range(0, len(x), 2000):  # a part of the words at a time, to keep copies small
+                kept = inside[at : at + 2000]
+                some, factor = x[at : at + 2000][kept].astype(np.float64), c * cost[at : at + 2000][kept]
+                left += (some * factor[:, None]).T @ some
+                right += some.T @ (factor * side[at : at + 2000][kept])
+            weights = np.linalg.solve(left, right)
             now = side * (x @ weights) < 1
             if (now == inside).all():
                 break
