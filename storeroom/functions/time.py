@@ -34,8 +34,8 @@ def run_time(as_of: datetime | None = None) -> datetime:
 
 
 def to_instant(value) -> datetime:
-    """Accept a datetime, a date (UTC midnight) or ISO text, and return an aware datetime."""
-    if isinstance(value, datetime):
+    """Accept a datetime, a date (UTC midnight), ISO text or None (now), and return an aware datetime."""
+    if value is None or isinstance(value, datetime):
         return run_time(value)
     if isinstance(value, date):
         return datetime.combine(value, time(0), tzinfo=UTC)

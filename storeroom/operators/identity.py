@@ -21,31 +21,20 @@ from storeroom.session import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Range partitions for numbering: at least the shuffle setting, and at
-    least as many as the input has, so each partition stays near the size of
-    an input split however large the input is."""
-    if partitions:
-        return partitions
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        return max(configured, df.rdd.getNumPartitions())
-    except Exception:
-        # Spark Connect clients cannot inspect the input's partitions.
-        return configured
-
-
 def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, keep_bucket: bool = False) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique column) for the
-    numbering to be independent of partitioning.
+    numbering to be independent of partitioning. The input is computed once and
+    checkpointed: finding the range bounds reads it again. ``keep_bucket`` keeps
+    ``_bucket``, the number of the row's range partition.
     """
     checkpoint_root(df.sparkSession)
-    n = _partitions(df, partitions)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     tagged = (
-        df.repartitionByRange(n, *order)
+        df.checkpoint(eager=True)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_bucket", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
@@ -58,34 +47,37 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
     return (
         tagged.join(F.broadcast(offsets), "_bucket")
         .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
-        .drop("_bucket", "_local", "_offset")
+        .drop("_local", "_offset", *([] if keep_bucket else ["_bucket"]))
     )
 
 
-# Largest group a window may hold in one task; bigger groups are numbered by global rank.
-IN_TASK_LIMIT = 1_000_000
+def running_total(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows up to and including this one in ``order``, a total order.
 
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Rows in the largest ``by`` group (0 for no rows), from one partially aggregated pass."""
-    value = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(value or 0)
+    Each range partition sums its own rows; the partitions' totals (one row each) are added before.
+    """
+    ranked = rank_rows(df, order, "_rank", keep_bucket=True)
+    sums = ranked.groupBy("_bucket").agg(F.sum(amount).alias("_sum"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = F.sum(amount).over(Window.partitionBy("_bucket").orderBy("_rank"))
+    return (
+        ranked.withColumn("_within", within)
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, F.col("_within") + F.col("_offset"))
+        .drop("_bucket", "_rank", "_within", "_offset")
+    )
 
 
 def number_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
                          name: str = "row_number", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row within its ``by`` group in ``order``.
 
-    When every group is proven to hold at most ``IN_TASK_LIMIT`` rows, a
-    window numbers the rows. Otherwise no group has to fit in one task: rows
-    are ranked over the whole table on (by, order), and each group's first
-    rank comes from an aggregation, so a group holding a large share of the
-    rows is still spread over many tasks. Rows equal in every ordering column
-    are interchangeable.
+    No group has to fit in one task: rows are ranked over the whole table on
+    (by, order), and each group's first rank comes from an aggregation, so a
+    group holding a large share of the rows is still spread over many tasks.
+    Rows equal in every ordering column are interchangeable.
     """
-    if largest_group(df, by) <= IN_TASK_LIMIT:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     keys = [F.col(c) for c in by]
     ranked = rank_rows(df, [*keys, *order], "_rank", partitions)
     firsts = ranked.groupBy(*by).agg(F.min("_rank").alias("_first"))
@@ -97,21 +89,15 @@ def number_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Colum
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], carry: Sequence[str],
-                 partitions: int | None = None, largest: int | None = None) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Pair every row with the row before it in ``order`` within its ``by`` group.
 
     Adds ``prev_<c>`` for each column in ``carry`` (NULL for a group's first
-    row). Groups proven to hold at most ``IN_TASK_LIMIT`` rows use a window
-    ``lag``. Otherwise rows are ranked over the whole table and joined to the
-    row ranked one lower: an equi-join on a unique key, so no group is
-    gathered into a single task however large it is. ``order`` should make
-    rows unique within a group for the pairing to be unambiguous. A caller
-    that already knows an upper bound on the group sizes passes it as
-    ``largest`` to skip the measuring pass.
+    row). Rows are ranked over the whole table and joined to the row ranked one
+    lower: an equi-join on a unique key, so no group is gathered into a single
+    task however large it is. ``order`` should make rows unique within a group
+    for the pairing to be unambiguous.
     """
-    if (largest if largest is not None else largest_group(df, by)) <= IN_TASK_LIMIT:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return df.withColumns({f"prev_{c}": F.lag(c).over(w) for c in carry})
     ranked = rank_rows(df, [*[F.col(c) for c in by], *order], "_rank", partitions)
     before = ranked.select(
         (F.col("_rank") + 1).alias("_rank"),

@@ -4,13 +4,10 @@ The q-quantile of n values is the value at position ceil(q * n) in ascending
 order (the first value whose cumulative share reaches q; for the median of
 an even count, the lower middle value).
 
-A first pass measures the largest group. When every group is at most
-``IN_TASK_LIMIT`` values, Spark's ``percentile_disc`` aggregate computes the
-quantiles in one pass (it keeps a group's distinct values in memory). Beyond
-that, rows are ranked over the whole table on (group, value); each group's
-first rank and size come from an aggregation, and the wanted positions are
-fetched with an equi-join on the rank, which is unique, so no group's values
-are ever collected in one place.
+Equal values of a group are counted first, so a frequent value is one row. The
+running total of these counts gives each value's positions: counts are ranked
+over the whole table on (group, value) and summed within ranges of that order,
+so no group's values are ever collected in one place.
 """
 
 from __future__ import annotations
@@ -21,10 +18,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeroom.operators.identity import largest_group, rank_rows
-
-# Largest group whose values may be held by one task.
-IN_TASK_LIMIT = 1_000_000
+from storeroom.operators.identity import running_total
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -33,27 +27,17 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: Map
     Groups whose values are all NULL are absent. Positions are computed with
     exact integer arithmetic, so 0.9 of 10 values is the 9th value.
     """
-    rows = df.where(F.col(value).isNotNull()).select(*by, value)
-    if largest_group(rows, by) <= IN_TASK_LIMIT:
-        return rows.groupBy(*by).agg(*[
-            F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{value}`)").alias(name)
-            for name, q in quantiles.items()
-        ])
-    return _ranked_quantiles(rows, by, value, quantiles)
-
-
-def _ranked_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    ranked = rank_rows(rows, [*[F.col(c) for c in by], F.col(value)], "_rank")
-    sizes = ranked.groupBy(*by).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    wanted = []
-    for name, q in quantiles.items():
-        frac = Fraction(str(q))
-        position = F.greatest(
-            F.lit(1), ((F.col("_n") * frac.numerator + (frac.denominator - 1)) / frac.denominator).cast("bigint")
-        )
-        wanted.append(F.struct(F.lit(name).alias("q"), (F.col("_first") + position - 1).alias("_rank")))
-    targets = sizes.select(*by, F.explode(F.array(*wanted)).alias("t")).select(*by, "t.q", "t._rank")
-    picked = ranked.select("_rank", value).join(targets, "_rank")
-    return picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("q") == name, F.col(value))).alias(name) for name in quantiles]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    totals = running_total(counts, [*by, value], "_n", "_upto")
+    groups = totals.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(
+        F.min(F.col("_upto") - F.col("_n")).alias("_before"), F.sum("_n").alias("_size")
     )
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    last = F.col("_upto") - F.col("_before")
+
+    def at(q: float):
+        part = Fraction(str(q))
+        position = F.greatest(F.lit(1), F.floor((F.col("_size") * part.numerator + (part.denominator - 1)) / part.denominator))
+        return F.max(F.when((last - F.col("_n") < position) & (position <= last), F.col(value)))
+
+    return totals.join(groups, same).groupBy(*by).agg(*[at(q).alias(name) for name, q in quantiles.items()])

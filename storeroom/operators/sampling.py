@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 from storeroom.functions.hashing import sample_hash
 from storeroom.operators.identity import rank_rows
 
-# Samples up to this size are taken with a top-k over the hash prefix and
-# broadcast to the update join; larger samples are ranked with a distributed
-# sort and joined with a shuffle.
-TOP_K_LIMIT = 1_000_000
-
 
 def sample_keys(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
     """Exactly min(n, rows) distinct keys without replacement, each equally likely.
@@ -38,8 +33,6 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
         return df.select(key)
     k = max(i for i in range(33) if counts[f"c{i}"] >= n)
     candidates = hashed.where(F.col("_p") < F.lit(cuts[k]))
-    if n <= TOP_K_LIMIT:
-        return candidates.orderBy("_h", key).limit(n).select(key)
     ranked = rank_rows(candidates.select(key, "_h"), [F.col("_h"), F.col(key)], "_rank")
     return ranked.where(F.col("_rank") <= n).select(key)
 
@@ -49,17 +42,13 @@ def match_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return df.join(keys.select(on), on, "left_semi")
 
 
-def update_rows(df: DataFrame, keys: DataFrame, on: str, assignments: dict[str, Column],
-                keys_bound: int | None = None) -> DataFrame:
+def update_rows(df: DataFrame, keys: DataFrame, on: str, assignments: dict[str, Column]) -> DataFrame:
     """Set columns on the rows whose ``on`` is in ``keys``; other rows are unchanged.
 
     No row is added or lost: ``keys`` is made distinct and joined with a match
-    flag. ``keys_bound`` is a proven upper bound on the number of keys; when
-    it is small the key set is broadcast, otherwise the join shuffles.
+    flag. Spark broadcasts the keys if they are few enough.
     """
     hits = keys.select(F.col(on).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-    if keys_bound is not None and keys_bound <= TOP_K_LIMIT:
-        hits = F.broadcast(hits)
     joined = df.join(hits, F.col(on) == F.col("_k"), "left")
     hit = F.col("_hit").isNotNull()
     cols = []
@@ -79,4 +68,4 @@ def sample_exact(df: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
 def update_sample(df: DataFrame, key: str, n: int, seed: int | str, assignments: dict[str, Column]) -> DataFrame:
     """Apply ``assignments`` to an exact-size repeatable random sample of rows;
     every other row is unchanged and no row is added or lost."""
-    return update_rows(df, sample_keys(df, key, n, seed), key, assignments, keys_bound=n)
+    return update_rows(df, sample_keys(df, key, n, seed), key, assignments)

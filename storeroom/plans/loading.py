@@ -21,14 +21,22 @@ READINGS_WITH_DATE = "branch_id int, reading_time timestamp, reading decimal(20,
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read stored rows against the declared schema of table ``name``.
 
-    Declared columns the files lack come back as NULL, so the caller can
-    tell omitted columns from present ones only by the declared defaults
-    applied next.
+    Declared columns that the files lack come back as NULL.
     """
     prepare_session(spark)
     return spark.read.schema(spec(name).schema).parquet(path)
 
 
+def read_supplied(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the declared columns of table ``name`` that any of its files has, with their declared types.
+
+    A column that no file has stays absent, so that it gets its default and not NULL.
+    """
+    prepare_session(spark)
+    stored = spark.read.option("mergeSchema", True).parquet(path)
+    return stored.select(*[F.col(c).cast(kind).alias(c) for c, kind in spec(name).columns if c in stored.columns])
+
+
 def readings_flagged(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Readings in declared shape with defaults for omitted columns and a ``reason``
     (NULL for good rows) naming the NOT NULL columns that are missing."""
@@ -141,7 +149,7 @@ def load_energy_readings_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
 
     Reads the tables under ``root``.
     """
-    raw = read_declared(spark, table_path(root, "energy_usage"), "energy_usage")
+    raw = read_supplied(spark, table_path(root, "energy_usage"), "energy_usage")
     return load_energy_readings(raw, scratch_path(spark, "readings"), scratch_path(spark, "readings-quarantine"),
                                 to_instant(as_of))
 

@@ -34,7 +34,7 @@ from storeroom.functions.time import (
     to_instant,
     utc_date,
 )
-from storeroom.operators.identity import largest_group, number_within_groups, previous_row
+from storeroom.operators.identity import number_within_groups, previous_row
 from storeroom.session import scratch_path
 from storeroom.sources.sinks import write_clustered
 from storeroom.sources.tables import read_table
@@ -96,10 +96,6 @@ def daily_energy_usage(readings: DataFrame, as_of: datetime | None = None,
     )
 
 
-# Up to this many requested days are pushed to the scan as separate time ranges.
-MAX_PUSHED_RANGES = 64
-
-
 def daily_energy_usage_local_time(readings: DataFrame, days: Sequence,
                                   tz: str = "Europe/London") -> DataFrame:
     """Daily totals for the listed local dates, with each day's bounds as instants.
@@ -111,19 +107,17 @@ def daily_energy_usage_local_time(readings: DataFrame, days: Sequence,
     wanted = sorted({to_date(d) for d in days})
     bounds = [(d, *day_bounds(d, tz)) for d in wanted]
     requested = spark.createDataFrame(bounds, "usage_date date, day_start timestamp, day_end timestamp")
-    if len(bounds) <= MAX_PUSHED_RANGES:
-        window = F.lit(False)
-        for _, start, end in bounds:
-            window = window | in_period("reading_time", start, end)
-        candidates = readings.where(window)
-    else:
-        # Many days: one overall range reaches the scan, then a semi-join on the
-        # local date with the (parameter-sized) list of requested days.
-        overall = readings.where(in_period("reading_time", bounds[0][1], bounds[-1][2]))
-        candidates = overall.join(
-            F.broadcast(requested.select(F.col("usage_date").alias("_d"))),
-            local_date_of("reading_time", tz) == F.col("_d"), "left_semi",
-        )
+    # Adjacent days are one time range for the scan.
+    ranges: list[list[datetime]] = []
+    for _, start, end in bounds:
+        if ranges and ranges[-1][1] == start:
+            ranges[-1][1] = end
+        else:
+            ranges.append([start, end])
+    window = F.lit(False)
+    for start, end in ranges:
+        window = window | in_period("reading_time", start, end)
+    candidates = readings.where(window)
     per_branch = usage_by_branch_and(candidates, local_date_of("reading_time", tz))
     totals = per_branch.groupBy("usage_date").agg(
         F.count(F.lit(1)).alias("n_branches"), F.sum("usage").cast(TOTAL).alias("total")
@@ -184,8 +178,7 @@ def meter_resets(readings: DataFrame) -> DataFrame:
         F.min("reading").alias("lo"), F.max("reading").alias("hi")
     )
     # A branch has no more distinct reading times than readings: a cheap bound on group size.
-    bound = largest_group(readings.select("branch_id"), ["branch_id"])
-    paired = previous_row(points, ["branch_id"], [F.col("reading_time")], ["reading_time", "hi"], largest=bound)
+    paired = previous_row(points, ["branch_id"], [F.col("reading_time")], ["reading_time", "hi"])
     return paired.where(F.col("lo") < F.col("prev_hi")).select(
         "branch_id",
         F.col("prev_reading_time").alias("prev_time"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,6 +67,14 @@ def table_path(root: str, name: str) -> str:
     """Location of a stored table under ``root``: ``<root>/<name>.parquet`` if
     present, else ``<root>/<name>``."""
     candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
+    return candidate if path_kind(candidate) else f"{root.rstrip('/')}/{name}"
+
+
+def path_kind(path: str) -> str | None:
+    """"file", "folder" or None if there is nothing, asked of the file system that Spark reads ``path`` from."""
+    spark = SparkSession.active()
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(where)
+    if not found:
+        return None
+    return "folder" if found[0].isDirectory() else "file"

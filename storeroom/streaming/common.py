@@ -9,27 +9,30 @@ idempotent); readers take the latest version of every key.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from storeroom.session import prepare_session
+from storeroom.session import path_kind, prepare_session
 from storeroom.sources.specs import spec
 
 
 def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files as a stream, in file order, with the declared schema."""
     prepare_session(spark)
-    reader = spark.readStream.schema(spec(name).schema)
+    supplied = spark.read.parquet(path).columns
+    # A column that the files omit stays absent, so that it gets its default and not NULL.
+    declared = [field for field in spec(name).schema.fields if field.name in supplied]
+    reader = spark.readStream.schema(StructType(declared))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if path_kind(path) == "file":
         # A table stored as one file: watch its folder for files of that name only.
-        folder, file_name = os.path.split(path)
+        folder, _, file_name = path.rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 

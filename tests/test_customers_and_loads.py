@@ -1,6 +1,7 @@
 """Customer clusters against a brute-force union-find, loads and table reports."""
 
 import os
+from decimal import Decimal
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -159,3 +160,22 @@ def test_payment_copy_by_time_holds_every_row(spark, odd, tmp_out):
     assert spark_rows(spark.read.parquet(path).select(*src.columns)) == spark_rows(src)
     period = billing.payments_in_period(spark, path, "2024-01-01T00:00:00+00:00", "2024-01-01T00:00:00+00:00")
     assert period.count() == 0  # an empty half-open period holds nothing
+
+
+def test_readings_whose_files_omit_the_unit_are_kept(spark, tmp_out):
+    """Made-up readings, read by the jobs themselves from a folder under a URI root."""
+    from storeroom.plans.loading import load_energy_readings_job
+    from storeroom.streaming.readings import stream_energy_readings_job
+
+    rows = [(1, datetime(2024, 3, 10, hour), Decimal(hour)) for hour in range(5)]
+    spark.createDataFrame(rows, "branch_id int, reading_time timestamp, reading decimal(20,6)").write.parquet(f"{tmp_out}/energy_usage")
+    for job in (load_energy_readings_job, stream_energy_readings_job):
+        loaded = job(spark, f"file://{tmp_out}").collect()
+        assert len(loaded) == 5 and {row["unit"] for row in loaded} == {"kWh"}
+
+
+def test_components_of_a_long_chain(spark):
+    chain = [1, *range(400, 1, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src bigint, dst bigint")
+    found = connected_components(edges).collect()
+    assert len(found) == 400 and {row["component"] for row in found} == {1}

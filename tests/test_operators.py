@@ -128,14 +128,12 @@ def test_sample_size_and_repeatability(spark, n, expected):
     assert len(a) == expected and len(set(a)) == expected and a == b
 
 
-def test_large_sample_uses_distributed_ranking(spark, monkeypatch):
-    import storeroom.operators.sampling as sampling
+def test_sample_is_the_first_keys_by_hash(spark):
+    from storeroom.functions.hashing import sample_hash
 
     df = spark.range(1, 2001).select(F.col("id"))
-    small = sorted(r["id"] for r in sample_keys(df, "id", 700, 5).collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
-    large = sorted(r["id"] for r in sampling.sample_keys(df, "id", 700, 5).collect())
-    assert small == large and len(large) == 700
+    first = [r["id"] for r in df.orderBy(sample_hash("id", 5), "id").limit(700).collect()]
+    assert sorted(r["id"] for r in sample_keys(df, "id", 700, 5).collect()) == sorted(first)
 
 
 def test_series_and_values(spark):
@@ -194,12 +192,9 @@ def test_load_tickets_numbers_after_max_and_refuses_nulls(spark, tmp_out):
     assert defaulted["opened_at"] == datetime(2024, 3, 11, 8, 0) and defaulted["id"] == 44
 
 
-@pytest.mark.parametrize("in_task_limit", [0, 10_000_000])
-def test_numbering_within_groups_matches_window_form(spark, monkeypatch, in_task_limit):
-    import storeroom.operators.identity as identity
+def test_numbering_within_groups_matches_window_form(spark):
     from storeroom.operators.identity import number_within_groups, previous_row
 
-    monkeypatch.setattr(identity, "IN_TASK_LIMIT", in_task_limit)  # 0 forces the global-rank path
     from storeroom.operators.windows import with_first_value, with_last_value, with_row_number
 
     # One hot group holding most rows, spread over several partitions.
@@ -223,16 +218,13 @@ def test_numbering_within_groups_matches_window_form(spark, monkeypatch, in_task
         assert all(prev[(g, b)] == a for a, b in zip(ts, ts[1:]))
 
 
-@pytest.mark.parametrize("in_task_limit", [0, 10_000_000])
-def test_exact_quantiles_match_brute_force(spark, monkeypatch, in_task_limit):
+def test_exact_quantiles_match_brute_force(spark):
     import math
     import random
     from fractions import Fraction
 
-    import storeroom.operators.quantiles as quantiles
     from storeroom.operators.quantiles import exact_quantiles
 
-    monkeypatch.setattr(quantiles, "IN_TASK_LIMIT", in_task_limit)  # 0 forces the distributed path
     rng = random.Random(3)
     rows = [("hot", float(rng.randint(0, 50))) for _ in range(1500)]          # one large group with ties
     rows += [("ten", float(v)) for v in range(10, 0, -1)]                     # 0.9 of 10 must be the 9th value
