@@ -27,16 +27,16 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
 
     ``order`` must be a total order (end it with a unique column) for the
     numbering to be independent of partitioning. The input is computed once and
-    checkpointed: finding the range bounds reads it again. ``keep_bucket`` keeps
-    ``_bucket``, the number of the row's range partition.
+    checkpointed: finding the range bounds reads it again. With an empty
+    ``order`` any numbering will do, so rows are numbered where they lie, without
+    a shuffle. ``keep_bucket`` keeps ``_bucket``, the number of the row's partition.
     """
     checkpoint_root(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if order:
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        df = df.checkpoint(eager=True).repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = (
-        df.checkpoint(eager=True)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_bucket", F.spark_partition_id())
+        df.withColumn("_bucket", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -123,7 +123,7 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 
 def assign_identity(df: DataFrame, order: Sequence[Column | str], start: int, name: str = "id",
                     partitions: int | None = None) -> DataFrame:
-    """Number rows ``start + 1``, ``start + 2``, ... in ``order``, without gaps or repeats."""
+    """Number rows ``start + 1``, ``start + 2``, ... without gaps or repeats, in ``order``, or as they lie if it is empty."""
     ranked = rank_rows(df, order, "_rank", partitions)
     return ranked.withColumn(name, (F.lit(start) + F.col("_rank")).cast("bigint")).drop("_rank")
 
@@ -132,11 +132,10 @@ def link_generated_keys(parents: DataFrame, children: DataFrame, natural_key: st
                         start: int, new_key: str = "new_id") -> tuple[DataFrame, DataFrame]:
     """Give each parent a generated id and pass it to the children that refer to it.
 
-    Parents are numbered after ``start`` in order of their natural key; each
-    child gets its parent's new id through an equi-join on the natural key
+    Parents are numbered after ``start`` as they lie, without a sort; each child gets its parent's new id through an equi-join on the natural key
     (NULL when it refers to no parent). Returns (numbered parents, children).
     """
-    numbered = assign_identity(parents, [F.col(natural_key).asc_nulls_last()], start, new_key)
+    numbered = assign_identity(parents, [], start, new_key)
     ids = numbered.select(F.col(natural_key).alias("_ref"), F.col(new_key))
     linked = children.join(ids, F.col(child_ref) == F.col("_ref"), "left").drop("_ref")
     return numbered, linked

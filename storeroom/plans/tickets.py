@@ -135,9 +135,7 @@ def load_tickets(batches: Sequence[DataFrame], target: str, as_of: datetime | No
         raise ValueError("ticket batch refused: opened_at is NULL in at least one row")
     existing = spark.read.parquet(target)
     start = max_id(existing)
-    numbered = assign_identity(
-        combined, [F.col("opened_at"), F.col("status").asc_nulls_last(), F.col("closed_at").asc_nulls_last()], start
-    ).select(*s.names)
+    numbered = assign_identity(combined, [], start).select(*s.names)
     clashes = check_primary_key(numbered, "id", existing.select("id")).limit(1).count()
     if clashes:
         raise ValueError("ticket batch refused: generated ids clash with stored ids")
