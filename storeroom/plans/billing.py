@@ -28,7 +28,7 @@ from storeroom.operators.integrity import check_foreign_key, check_primary_key
 from storeroom.operators.lookup import lookup_value
 from storeroom.operators.quantiles import exact_quantiles
 from storeroom.operators.sampling import sample_keys, update_rows
-from storeroom.session import scratch_path
+from storeroom.session import checkpoint_root, scratch_path
 from storeroom.sources.tables import read_table
 
 TOTAL = "decimal(38,6)"
@@ -54,13 +54,15 @@ def customer_revenue(invoices: DataFrame) -> DataFrame:
 def top_customers_by_revenue(invoices: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest invoiced total, ties to the smaller id, with names.
 
-    Only the ``k`` winners are joined to customers.
+    Customers are reduced to the ``k`` winners, sent to every task, before anything of them is shuffled.
     """
+    checkpoint_root(invoices.sparkSession)
     totals = invoices.where(F.col("customer").isNotNull()).groupBy("customer").agg(
         F.sum("amount").cast(TOTAL).alias("total_amount")
     )
-    top = totals.orderBy(F.col("total_amount").desc(), F.col("customer").asc()).limit(k)
+    top = totals.orderBy(F.col("total_amount").desc(), F.col("customer").asc()).limit(k).checkpoint()
     names = customers.select(F.col("id").alias("customer"), "first_name", "last_name")
+    names = names.join(F.broadcast(top.select("customer")), "customer", "left_semi")
     w = Window.orderBy(F.col("total_amount").desc(), F.col("customer").asc())
     return (
         top.join(names, "customer", "left")

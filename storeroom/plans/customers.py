@@ -76,7 +76,8 @@ def customers_by_email(spark: SparkSession, contacts_by_email: str, customers: D
     """Contact rows whose normalised e-mail equals the normalised ``email``, with the customer's names."""
     wanted = (email or "").strip(" \t\n\x0b\f\r").lower()
     hits = spark.read.parquet(contacts_by_email).where((F.col("email_norm") == wanted) & (F.col("email_norm") != ""))
-    names = customers.select("id", "first_name", "last_name")
+    # The few customers found come first, so that Spark can send their ids to the tasks that read customers.
+    names = customers.select("id", "first_name", "last_name").join(hits.select("id"), "id", "left_semi")
     return hits.join(names, "id", "left").select("id", "email", "first_name", "last_name")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +92,8 @@ def load_order_tables(spark: SparkSession, root: str, target_root: str,
     for name in tables:
         s = spec(name)
         parents = {p: inputs[p] for _, p in s.references}
-        flagged = bad_row_flag(inputs[name], s, parents)
+        # Kept on the executors' disks while both sides are written, so that the joins run once.
+        flagged = bad_row_flag(inputs[name], s, parents).persist(StorageLevel.DISK_ONLY)
         good_path = f"{target_root}/{name}"
         flagged.where(F.size("reasons") == 0).select(*s.names).write.mode("errorifexists").parquet(good_path)
         bad = flagged.where(F.size("reasons") > 0)
@@ -101,6 +103,7 @@ def load_order_tables(spark: SparkSession, root: str, target_root: str,
             F.array_join("reasons", "; ").alias("reason"),
             F.to_json(F.struct(*[F.col(c) for c in s.names if c != "content"])).alias("row"),
         ).write.mode("append").parquet(quarantine)
+        flagged.unpersist()
         counts.append(name)
     written = [
         spark.read.parquet(f"{target_root}/{name}").agg(F.count(F.lit(1)).alias("n")).select(

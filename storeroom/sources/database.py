@@ -22,10 +22,14 @@ def read_database(spark: SparkSession, url: str, table: str, split_by: str, lowe
 
 
 def extract_table(spark: SparkSession, url: str, table: str, name: str, target: str, split_by: str = "id",
-                  lower: int = 0, upper: int = 1_000_000, slices: int = 8, fetch_size: int = 10_000,
-                  properties: dict | None = None) -> DataFrame:
+                  slices: int = 8, fetch_size: int = 10_000, properties: dict | None = None) -> DataFrame:
     """Copy a database table into Parquet files at ``target``, held to the declared
-    schema of table ``name``, and return the copy as read back."""
-    rows = conform(read_database(spark, url, table, split_by, lower, upper, slices, fetch_size, properties), name)
+    schema of table ``name``, and return the copy as read back.
+
+    The slices cut the range from the smallest to the largest ``split_by`` that the table holds.
+    """
+    ends = f"(SELECT min({split_by}) AS low, max({split_by}) AS high FROM {table}) ends"
+    lower, upper = (int(value or 0) for value in spark.read.jdbc(url, ends, properties=dict(properties or {})).first())
+    rows = conform(read_database(spark, url, table, split_by, lower, upper + 1, slices, fetch_size, properties), name)
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

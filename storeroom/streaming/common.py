@@ -24,9 +24,14 @@ from storeroom.sources.specs import spec
 def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files as a stream, in file order, with the declared schema."""
     prepare_session(spark)
-    supplied = spark.read.parquet(path).columns
-    # A column that the files omit stays absent, so that it gets its default and not NULL.
-    declared = [field for field in spec(name).schema.fields if field.name in supplied]
+    declared = spec(name).schema.fields
+    try:
+        supplied = spark.read.parquet(path).columns
+        # A column that the files omit stays absent, so that it gets its default and not NULL.
+        declared = [field for field in declared if field.name in supplied]
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):  # no file has arrived yet
+            raise
     reader = spark.readStream.schema(StructType(declared))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +18,33 @@ def stream_energy_readings(spark: SparkSession, source: str, target: str, quaran
     """Ingest arriving readings: good rows to ``target`` partitioned by UTC reading
     date, rows with a NULL required value to ``quarantine``.
 
-    Two queries share the source, each with its own checkpoint and an
-    exactly-once file sink, so restarting after a stop neither loses nor
-    repeats rows. Late rows are written like any other. Returns the readings
-    table as written so far.
+    Each batch reads the source once and writes both sides to folders
+    ``batch_id=<n>``. A batch that is repeated after a stop overwrites its own
+    folders, so restarting neither loses nor repeats rows. Rows are dealt to
+    tasks by time, so a task writes few dates and a busy day is still split.
+    Late rows are written like any other. Returns the readings table as
+    written so far.
     """
     rows = readings_flagged(table_stream(spark, source, "energy_usage", max_files_per_trigger))
-    good = rows.where(F.col("reason").isNull()).drop("reason").withColumn("reading_date", utc_date("reading_time"))
-    bad = rows.where(F.col("reason").isNotNull())
-    q_good = (
-        good.writeStream.format("parquet").partitionBy("reading_date")
-        .option("checkpointLocation", f"{checkpoint}/readings").trigger(availableNow=True).start(target)
-    )
-    q_bad = (
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start(quarantine)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        good = batch.where(F.col("reason").isNull()).drop("reason").withColumn("reading_date", utc_date("reading_time"))
+        (
+            good.repartitionByRange("reading_date", "reading_time")
+            .sortWithinPartitions("reading_date", "reading_time")
+            .write.mode("overwrite")
+            .partitionBy("reading_date")
+            .parquet(f"{target}/batch_id={batch_id}")
+        )
+        batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        batch.unpersist()
+
+    run_available(
+        rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    run_available(q_good)
-    run_available(q_bad)
-    return read_or_empty(spark, target, READINGS_WITH_DATE)
+    written = read_or_empty(spark, target, READINGS_WITH_DATE)
+    return written.select("branch_id", "reading_time", "reading", "unit", "reading_date")
 
 
 BRANCH_DAY_COLUMNS = ("branch_id", "usage_date", "first_reading", "last_reading", "usage", "n_readings")
