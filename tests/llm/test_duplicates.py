@@ -52,6 +52,15 @@ def test_one_row_of_each_class_stays(docs):
     assert ids == [0, 1, 50, 51, 60, 61, 62, 63, 64, 71, 73]
 
 
+def test_pairs_in_a_crowd_on_one_template_are_found(spark):
+    template, rows = prose(300), []
+    for pair in range(150):
+        both = prose(40)
+        rows += [(2 * pair + i, " ".join(template + both + prose(14))) for i in range(2)]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in found} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_passages_are_found_where_they_stand(docs):
     rows = [row for row in repeated_passages(docs).collect() if row.doc_id and 60 <= row.doc_id < 65]
     assert sorted((row.doc_id, row.start_word, row.end_word) for row in rows) == [(i, 80, 140) for i in range(61, 65)]
