@@ -5,11 +5,16 @@ For each of SAMPLES hash functions a text is covered by compact windows: a windo
 shingle hash lies at ``at`` (a node of the hashes' Cartesian tree). Texts that share a
 passage share windows with the same smallest hash. Where enough hash functions
 agree on a pair of texts, the windows' common extent is compared word by word.
+
+A window is linked to the first text that has its smallest hash, which may lack the
+passage, as where a line of it is in many texts. So where windows repeat, texts are also
+linked by hashes of whole passages of WORDS words, and by two smallest hashes at a time.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeroom.llm.tables import map_batches, read_corpus, stored, text_runs
-from storeroom.llm.words import join_words, mix, shingle_hashes, word_hashes
+from storeroom.llm.words import join_words, mix, run_hashes, shingle_hashes, word_hashes
 
 WORDS = 50  # words that a passage has at least
 SHINGLE = 5
@@ -28,11 +33,11 @@ REACH = (1 << 15) - 1  # how far a window's ends are told; longer passages are p
 WORD = re.compile(r"[^ \t\n\r\f\v]+")
 
 
-def window_centres(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the smallest hash of any WIDTH successive shingles of a text lies, the leftmost of equals."""
+def least_places(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, places): where any WIDTH successive shingles of a text start and their smallest hash lies, the leftmost of equals."""
     n = len(hashes)
     if n < WIDTH:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     places = np.arange(n, dtype=np.uint64)
     low = np.uint64((1 << 24) - 1)
     least = hashes & ~low | places  # a run of texts has fewer than 2**24 shingles, or is one text cut by the caller
@@ -43,7 +48,13 @@ def window_centres(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts = n - WIDTH + 1
     least = np.minimum(least[:starts], least[WIDTH - span : WIDTH - span + starts])
     ends = np.repeat(offsets[1:], np.diff(offsets))[:starts]
-    return np.unique((least & low)[places[:starts] + WIDTH <= ends]).astype(np.int64)
+    inside = np.flatnonzero(places[:starts] + WIDTH <= ends)
+    return inside, (least & low)[inside].astype(np.int64)
+
+
+def window_centres(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places of least_places, each once."""
+    return np.unique(least_places(hashes, offsets)[1])
 
 
 def window_ends(hashes: np.ndarray, centres: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,17 +110,21 @@ def compact_windows(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc", "key", "text"), windows, ", ".join(f"{field} long" for field in fields))
 
 
-def similar_texts(windows: DataFrame) -> DataFrame:
-    """Pairs of a text and an earlier one that share windows of ENOUGH hash functions: (key, other_key, low, high).
-
-    ``low`` and ``high`` are the first and last shingle of the earlier text that the shared windows reach.
-    """
+def linked_windows(windows: DataFrame) -> DataFrame:
+    """Each window with the first one of another text that has the same smallest hash."""
     same = Window.partitionBy("value", F.col("other_key").isNull()).orderBy("doc", "key", "place")
     first = {name: F.first(name).over(same) for name in ("doc", "key", "place")}
-    linked = windows.select(
+    return windows.select(
         "doc", "key", "place", *(F.coalesce(f"other_{name}", column).alias(f"other_{name}") for name, column in first.items())
     ).where("key != other_key")
 
+
+def similar_texts(linked: DataFrame) -> DataFrame:
+    """Pairs of a text and an earlier one that share windows of ENOUGH hash functions: (doc, key, other_doc, other_key, low, high).
+
+    ``low`` and ``high`` are the first and last shingle of the earlier text that the shared windows reach.
+    """
+
     def field(name: str, shift: int):
         return F.shiftright(name, shift).bitwiseAND(REACH)
 
@@ -131,6 +146,78 @@ def similar_texts(windows: DataFrame) -> DataFrame:
     )
 
 
+def same_runs(linked: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs as of similar_texts, of a text and the first one that has the same WORDS words, or the same two smallest hashes in as many.
+
+    Only where the smallest hashes are also in another text, which ``linked`` tells, can a passage repeat.
+    """
+
+    def centre(key: str, place: str):
+        return F.struct(F.col(key).alias("key"), F.expr(f"shiftleft(shiftright({place}, 32), 2) | ({place} & 3)").alias("centre"))
+
+    sides = linked.select(F.explode(F.array(centre("key", "place"), centre("other_key", "other_place"))).alias("side")).select("side.*")
+    centres = sides.groupBy("key").agg(F.collect_set("centre").alias("centres"))
+
+    def runs(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        ids, keys = (np.asarray(batch.column(i)) for i in (0, 1))
+        parts = []
+        for start, stop in text_runs(batch.column(2), 8_000_000):
+            shingles, offsets = shingle_hashes(batch.column(2)[start:stop], SHINGLE)
+            some = batch.column(3)[start:stop]
+            marked = np.asarray(some.flatten())
+            places = np.repeat(offsets[:-1], [len(marks) for marks in some]) + (marked >> 2)
+            least, repeated = [], []
+            for k in range(SAMPLES):
+                hashes = mix(shingles, k + 1)
+                starts, at = least_places(hashes, offsets)
+                least.append(hashes[at])
+                repeated.append(np.isin(least[k], hashes[places[marked & 3 == k]]))
+            if not len(starts):
+                continue
+            text = np.searchsorted(offsets, starts, "right") - 1
+            found = [(run_hashes(shingles, WIDTH)[starts], np.logical_and.reduce(repeated), np.ones(len(starts), bool))]
+            for i, j in combinations(range(SAMPLES), 2):
+                both = mix(least[i] + mix(least[j], j), i)
+                new = np.ones(len(both), bool)
+                new[1:] = (both[1:] != both[:-1]) | (text[1:] != text[:-1])
+                found.append((both, repeated[i] & repeated[j], new))
+            for value, keep, new in found:
+                first = np.flatnonzero(new)
+                last = np.append(first[1:], len(new)) - 1
+                first, last = first[keep[first]], last[keep[first]]
+                rows, base = start + text[first], offsets[text[first]]
+                parts.append((value[first].view(np.int64), ids[rows], keys[rows], starts[first] - base, starts[last] - base + WIDTH - 1))
+        if not parts:
+            return None
+        value, doc, key, low, high = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.lexsort((low, key, doc, value))
+        value, doc, key, low, high = (column[order] for column in (value, doc, key, low, high))
+        new = np.ones(len(value), bool)
+        new[1:] = value[1:] != value[:-1]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(value)), 0))
+        # Within the batch each pair of texts is told once, with all that they share.
+        linked = np.flatnonzero(key != key[first])
+        linked = linked[np.lexsort((key[first[linked]], key[linked]))]
+        other = first[linked]
+        change = np.ones(len(linked), bool)
+        change[1:] = (key[linked][1:] != key[linked][:-1]) | (key[other][1:] != key[other][:-1])
+        cuts = np.flatnonzero(change)
+        lows, highs = (f.reduceat(c[other], cuts) if len(cuts) else c[:0] for f, c in ((np.minimum, low), (np.maximum, high)))
+        pair, other = linked[cuts], other[cuts]
+        own = [column[new] for column in (value, doc, key, low, high)]
+        told = [key[pair], doc[pair], key[pair], lows, highs]
+        columns = [pa.array(np.concatenate(both)) for both in zip(own, told, strict=True)]
+        others = [pa.array(np.concatenate([c[new], c[other]]), mask=np.arange(int(new.sum()) + len(pair)) < new.sum()) for c in (doc, key)]
+        return pa.record_batch([*columns, *others], names=fields)
+
+    fields = ["value", "doc", "key", "low", "high", "other_doc", "other_key"]
+    rows = map_batches(docs.join(centres, "key").select("doc", "key", "text", "centres"), runs, ", ".join(f"{field} long" for field in fields))
+    same = Window.partitionBy("value", F.col("other_key").isNull()).orderBy("doc", "key", "low")
+    first = [F.when(F.col("other_key").isNull(), F.first(name).over(same)).otherwise(F.col(name)).alias(name) for name in ("low", "high")]
+    others = [F.coalesce(f"other_{name}", F.first(name).over(same)).alias(f"other_{name}") for name in ("doc", "key")]
+    return rows.select("doc", "key", *others, *first).where("key != other_key")
+
+
 def shared_spans(mine: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Passages [start, end) in words of a text, given which of its shingles the other text has too.
 
@@ -157,7 +244,10 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")
     )
-    pairs = stored(similar_texts(compact_windows(rows)).withColumn("pair", F.xxhash64("key", "other_key")), "similar-texts")
+    linked = stored(linked_windows(compact_windows(rows)), "linked-windows")
+    pairs = similar_texts(linked).unionByName(same_runs(linked, rows)).groupBy("doc", "key", "other_doc", "other_key")
+    pairs = pairs.agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    pairs = stored(pairs.withColumn("pair", F.xxhash64("key", "other_key")), "similar-texts")
 
     def words(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []

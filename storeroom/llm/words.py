@@ -98,6 +98,14 @@ def join_words(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
     return mix(total[keep]), np.concatenate([[0], np.cumsum(n)])
 
 
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` successive values, from prefix sums."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(BASE, len(values))[: len(values)], out=sums[1:])
+    starts = max(len(values) - size + 1, 0)
+    return mix((sums[size:] - sums[:starts]) * _power_table(INVERSE, len(values))[:starts])
+
+
 def segment_reduce(ufunc: np.ufunc, values: np.ndarray, offsets: np.ndarray, empty) -> np.ndarray:
     """``ufunc`` over each segment along the last axis; ``empty`` for segments without values."""
     out = np.full((*values.shape[:-1], len(offsets) - 1), empty, values.dtype)

@@ -67,6 +67,16 @@ def test_passages_are_found_where_they_stand(docs):
     assert all(60 <= row.first_doc_id < row.doc_id for row in rows)
 
 
+def test_passages_around_a_frequent_line_are_found(spark):
+    line = prose(30)
+    rows = [(i, " ".join(prose(30) + line + prose(30))) for i in range(50)]
+    for i in range(60):
+        passage = prose(10) + line + prose(10)
+        rows += [(100 + 2 * i + copy, " ".join(prose(20) + passage + prose(20))) for copy in range(2)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.first_doc_id) for r in found} == {(101 + 2 * i, 20, 70, 100 + 2 * i) for i in range(60)}
+
+
 def test_passages_stay_in_one_document(docs):
     before = {row.doc_id: row.text for row in docs.collect()}
     after = {row.doc_id: row.text for row in without_repeats(docs).collect()}
