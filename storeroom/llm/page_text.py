@@ -46,15 +46,17 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str, str]] = []
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, part of the main text
+        self.spare: list[tuple[str, str, str]] = []  # blocks of articles inside a block with an aside's name
+        self.open: list[tuple[str, str, str]] = []  # tag, path, and use: text, named (as an aside), spare or none
         self.silent: str | None = None
         self.text: list[str] = []
         self.layout: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text and (not self.open or self.open[-1][2]):
-            self.blocks.append((self.open[-1][1] if self.open else "", " ".join(self.layout), text))
+        _, path, use = self.open[-1] if self.open else ("", "", "text")
+        if text and use in ("text", "spare"):
+            (self.blocks if use == "text" else self.spare).append((path, " ".join(self.layout), text))
         self.text, self.layout = [], []
 
     def handle_starttag(self, tag, attrs):
@@ -79,11 +81,23 @@ class PageReader(HTMLParser):
             if tag in VOID:
                 return
             names = NAMES.findall(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower())
-            _, path, main = self.open[-1] if self.open else ("", "", True)
+            # Whole names only: a "content-sidebar-wrap" is no sidebar. A heading's id is made from its words.
+            tokens = {
+                token
+                for name, value in attrs
+                if name in ("class", "role") or (name == "id" and tag not in HEADINGS)
+                for token in (value or "").lower().split()
+            }
+            _, path, use = self.open[-1] if self.open else ("", "", "text")
             inside = any(t in BODY for t, _, _ in self.open)
-            header = not inside and (tag == "header" or "header" in names or "masthead" in names)
-            main = main and not (tag in ASIDE_TAGS or header or (tag not in ("html", "body") and ASIDE_NAMES.intersection(names)))
-            self.open.append((tag, f"{path}/{'.'.join([tag, *names])}", main))
+            named = tag not in ("html", "body") and (ASIDE_NAMES & tokens or (not inside and tokens & {"header", "masthead"}))
+            if tag in ASIDE_TAGS or (tag == "header" and not inside):
+                use = "none"
+            elif named:
+                use = "named" if use in ("text", "named") and not inside else "none"
+            elif use == "named" and tag in BODY:
+                use = "text" if tag == "main" else "spare"
+            self.open.append((tag, f"{path}/{'.'.join([tag, *names])}", use))
 
     def handle_endtag(self, tag):
         if self.silent:
@@ -102,13 +116,16 @@ class PageReader(HTMLParser):
 
 
 def read_blocks(html: str) -> list[tuple[str, str, str]]:
-    """The page's blocks that may be main text; those of an article or main element only, if it has one."""
+    """The page's blocks that may be main text; those of an article or main element only, if it has one.
+
+    An article inside a block that is named as an aside counts if there is no other.
+    """
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.flush()
     inside = [block for block in reader.blocks if "/article" in block[0] or "/main" in block[0]]
-    return inside or reader.blocks
+    return inside or reader.spare or reader.blocks
 
 
 def host_of(url):

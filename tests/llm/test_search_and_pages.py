@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from storeroom.llm.page_text import extract_text
+from storeroom.llm.page_text import extract_text, read_blocks
 from storeroom.llm.vector_search import top_matches, whole_vectors
 
 
@@ -45,3 +45,13 @@ def test_main_text_without_what_every_page_of_the_host_has(spark):
     assert texts[100] == texts[101] == ""
     assert texts[102] == "plain <text> &am"
     assert all(row.n_chars == len(row.text) for row in found)
+
+
+def test_names_that_only_contain_an_asides_name_are_main_text():
+    def texts(html):
+        return [text for _, _, text in read_blocks(html)]
+
+    assert texts('<div class="content-sidebar-wrap"><article><p>Story</article></div>') == ["Story"]
+    assert texts('<div class="sidebar"><article><p>Story</article></div><p>Rest') == ["Story"]
+    assert texts('<h2 id="search">Search</h2><section id="related-work"><p>Work</section><div class="ad">Buy</div>') == ["Search", "Work"]
+    assert texts('<article>Story</article><div class="comments"><article>First!</article></div>') == ["Story"]
