@@ -2,8 +2,10 @@
 
 The DOMs of a host's pages are merged: elements with the same path of tags and class
 names are one node. A node's importance is the entropy of what its pages put there, in
-wording and in inline layout. Nodes that hold the same few texts on every page are
+wording and in inline layout. Nodes that hold the same text on nearly every page are
 left out of each page, besides those whose tag or name says that they are no article text.
+Copies of a page count once, so an article stored under many URLs isn't taken for a
+host's own wording.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from storeroom.llm.tables import map_batches, read_corpus, stored, text_runs
 
-LEAST_IMPORTANCE = 0.2
-LEAST_PAGES = 10  # pages of a host with a node before its importance counts
+LEAST_IMPORTANCE = 0.2  # in nats, whatever the number of pages; two texts that are equally frequent have 0.69
+LEAST_PAGES = 10  # different pages of a host with a node before its importance counts
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = HEADINGS | set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form head header hr html"
@@ -133,31 +135,42 @@ def host_of(url):
     return F.lower(F.coalesce(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\w+://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
+def may_be_dull(path: str) -> bool:
+    """Whether repetition can show that a node is no article text.
+
+    Section headings, table cells and list items of articles repeat too. Within an article or main element only
+    other nodes with a name of their own, such as a kicker's class, can be the host's wording.
+    """
+    if "/article" not in path and "/main" not in path:
+        return True
+    tag, _, name = path.rpartition("/")[2].partition(".")
+    return bool(name) and tag not in HEADINGS | BODY | set(SIBLINGS)
+
+
 def dull_nodes(pages: DataFrame) -> DataFrame:
     """(host, paths): nodes of each host's style tree below LEAST_IMPORTANCE."""
 
     def nodes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts: dict[tuple, int] = {}
+        found: set[tuple] = set()
         for start, stop in text_runs(batch.column(1)):
             some = batch.slice(start, stop - start)
             for host, html in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
-                for path, layout, text in read_blocks(html or ""):
-                    key = (host, path, hash_text(layout), hash_text(text))
-                    counts[key] = counts.get(key, 0) + 1
-        columns = [list(column) for column in zip(*counts, strict=True)] or [[], [], [], []]
-        types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-        return pa.record_batch(
-            [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), pa.array(counts.values(), pa.int64())],
-            names=["host", "path", "layout", "content", "n"],
-        )
-
-    counts = map_batches(pages.select("host", "html"), nodes, "host string, path string, layout long, content long, n long")
-    values = counts.select("host", "path", "n", F.posexplode(F.array("layout", "content")).alias("kind", "value"))
-    each = values.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"))
+                blocks = read_blocks(html or "")
+                page = hash_text("\n".join(text for _, _, text in blocks))
+                found.update((host, path, page, hash_text(layout), hash_text(text)) for path, layout, text in blocks if may_be_dull(path))
+        columns = [list(column) for column in zip(*found, strict=True)] or [[]] * 5
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "path", "page", "layout", "content"])
+
+    found = map_batches(pages.select("host", "html"), nodes, "host string, path string, page long, layout long, content long")
+    # The third value is the same for all, so its count is that of the node's pages.
+    values = found.select("host", "path", "page", F.posexplode(F.array("layout", "content", F.lit(0).cast("long"))).alias("kind", "value")).distinct()
+    each = values.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     total = F.sum("n")
-    entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(F.greatest(total, F.lit(2)))
+    entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
     important = each.groupBy("host", "path", "kind").agg(total.alias("n"), entropy.alias("entropy"))
-    dull = important.groupBy("host", "path").agg(F.max("n").alias("n"), F.max("entropy").alias("importance"))
+    pages_with = F.max(F.when(F.col("kind") == 2, F.col("n")))
+    dull = important.groupBy("host", "path").agg(pages_with.alias("n"), F.max("entropy").alias("importance"))
     dull = dull.where((F.col("n") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
     return dull.groupBy("host").agg(F.collect_list("path").alias("paths"))
 

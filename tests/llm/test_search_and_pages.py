@@ -55,3 +55,15 @@ def test_names_that_only_contain_an_asides_name_are_main_text():
     assert texts('<div class="sidebar"><article><p>Story</article></div><p>Rest') == ["Story"]
     assert texts('<h2 id="search">Search</h2><section id="related-work"><p>Work</section><div class="ad">Buy</div>') == ["Search", "Work"]
     assert texts('<article>Story</article><div class="comments"><article>First!</article></div>') == ["Story"]
+
+
+def test_article_text_that_repeats_stays(spark):
+    cells = "<table>" + "<tr><td>yes<td>no" * 20 + "</table>"
+    heads = ["Causes", "Effects", "Sources"]
+    rows = [(0, "http://table.example/", cells)]
+    rows += [(i, f"http://copies.example/{i}", "<h1>Headline</h1><p>Story") for i in range(1, 21)]
+    rows += [(i, f"http://heads.example/{i}", f"<article><h2>{heads[i % 3]}</h2><p>Text {i}</article>") for i in range(100, 400)]
+    found = {row.page_id: row.text for row in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0].split() == ["yes", "no"] * 20
+    assert {found[i] for i in range(1, 21)} == {"Headline\nStory"}
+    assert all(found[i] == f"{heads[i % 3]}\nText {i}" for i in range(100, 400))
