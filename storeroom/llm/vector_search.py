@@ -63,9 +63,10 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
     Both tables have vec_id and vec, arrays of whole numbers of one length. Rows with a query's own vec_id aren't its
     candidates. Ties go to the smaller vec_id; a query with fewer candidates has fewer rows. Repeated rows match as
-    often as they occur. Null ids take no part.
+    often as they occur; a repeated query has one list. Null ids take no part.
     """
     vectors, queries = (t.select("vec_id", "vec").where("vec_id IS NOT NULL") for t in (vectors, queries))
+    queries = queries.dropDuplicates(["vec_id", "vec"])
     down, across = -(-queries.count() // QUERY_BLOCK) or 1, -(-vectors.count() // CANDIDATE_BLOCK) or 1
 
     def dealt(table: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:

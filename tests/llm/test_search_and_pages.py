@@ -28,6 +28,13 @@ def test_fewer_candidates_than_asked_for(spark):
     assert top_matches(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_query_has_one_list(spark):
+    table = spark.createDataFrame([(i, [float(i)]) for i in range(1, 21)], "vec_id long, vec array<double>")
+    query = table.where("vec_id = 1")
+    found = top_matches(table, query.unionByName(query)).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [20, 19, 18, 17, 16]
+
+
 PAGE = """<html><head><title>t</title><style>p{{}}</style></head><body><header><h1>Site</h1></header>
 <div id="cookie-notice">We use cookies</div><nav><ul><li>Menu</ul></nav><main><article><header><h1>Head &amp; tail {n}</h1></header>
 <p>One<br>two  <b>three</b><p>Number {n}<ul><li>a {n}<li>b</ul><div class="ad">Buy</div><script>"<p>x</p>"</script>
