@@ -68,10 +68,10 @@ def test_passages_are_found_where_they_stand(docs):
 
 
 def test_passages_around_a_frequent_line_are_found(spark):
-    line = prose(30)
+    line = prose(42)
     rows = [(i, " ".join(prose(30) + line + prose(30))) for i in range(50)]
     for i in range(60):
-        passage = prose(10) + line + prose(10)
+        passage = prose(4) + line + prose(4)
         rows += [(100 + 2 * i + copy, " ".join(prose(20) + passage + prose(20))) for copy in range(2)]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.start_word, r.end_word, r.first_doc_id) for r in found} == {(101 + 2 * i, 20, 70, 100 + 2 * i) for i in range(60)}
