@@ -141,7 +141,7 @@ def sample_unpaid_invoices(invoices: DataFrame, n: int = 1350, seed: int = 7, ta
     snapshot as read back from ``target`` (a new location).
     """
     chosen = sample_keys(invoices, "id", n, seed)
-    updated = update_rows(invoices, chosen, "id", {"paid": F.lit(False)}, keys_bound=n)
+    updated = update_rows(invoices, chosen, "id", {"paid": F.lit(False)})
     return _write_snapshot(updated, target)
 
 

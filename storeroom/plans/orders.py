@@ -113,9 +113,7 @@ def sample_service_orders(shop_orders: DataFrame, n: int = 1350, seed: int = 21,
     """Turn an exact-size repeatable random sample of orders into service orders
     (item NULL, service 21) and write the new snapshot to a new location."""
     chosen = sample_keys(shop_orders, "id", n, seed)
-    updated = update_rows(
-        shop_orders, chosen, "id", {"item": F.lit(None), "service": F.lit(SERVICE_CODE)}, keys_bound=n
-    )
+    updated = update_rows(shop_orders, chosen, "id", {"item": F.lit(None), "service": F.lit(SERVICE_CODE)})
     return _write_snapshot(updated, target)
 
 
