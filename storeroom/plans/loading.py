@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from storeroom.functions.time import DEFAULT_AS_OF, run_time, to_instant, utc_date
 from storeroom.operators.identity import max_id
-from storeroom.operators.integrity import apply_defaults, bad_row_flag
-from storeroom.session import prepare_session, scratch_path, table_path
+from storeroom.operators.integrity import apply_defaults, bad_row_flag, default_value
+from storeroom.session import checkpoint_root, prepare_session, scratch_path, table_path
 from storeroom.sources.literals import values_table
 from storeroom.sources.specs import spec
 
@@ -28,14 +28,37 @@ def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(spec(name).schema).parquet(path)
 
 
-def read_supplied(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the declared columns of table ``name`` that any of its files has, with their declared types.
+def files_without(spark: SparkSession, files: Sequence[str], column: str) -> list[str]:
+    """Those of ``files`` that lack ``column``. Halves that agree are decided at once, so few file heads are read one by one."""
+    if column not in spark.read.option("mergeSchema", True).parquet(*files).columns:
+        return list(files)
+    half = len(files) // 2
+    return files_without(spark, files[:half], column) + files_without(spark, files[half:], column) if half else []
 
-    A column that no file has stays absent, so that it gets its default and not NULL.
+
+def fill_omitted(rows: DataFrame, name: str, as_of: datetime | None = None) -> DataFrame:
+    """Give the rows of each file the defaults of the columns that this file omits.
+
+    ``rows`` has the declared columns of table ``name`` and each row's ``_file``. A file that has a column keeps its NULLs.
     """
-    prepare_session(spark)
-    stored = spark.read.option("mergeSchema", True).parquet(path)
-    return stored.select(*[F.col(c).cast(kind).alias(c) for c, kind in spec(name).columns if c in stored.columns])
+    s = spec(name)
+    columns = [c for c in s.defaults if c in rows.columns]
+    unset = rows.groupBy("_file").agg(*[(F.count(c) == 0).alias(c) for c in columns])
+    unset = unset.where(F.greatest(*[F.col(c).cast("int") for c in columns], F.lit(0)) == 1).collect()
+    for c in columns:
+        suspects = [row["_file"] for row in unset if row[c]]
+        omitted = files_without(rows.sparkSession, suspects, c) if suspects else []
+        if omitted:
+            # Names of files, which the driver lists anyway.
+            known = F.broadcast(rows.sparkSession.createDataFrame([(file, True) for file in omitted], "_file string, _omits boolean"))
+            value = F.when(F.col("_omits"), default_value(s, c, run_time(as_of))).otherwise(F.col(c)).alias(c)
+            rows = rows.join(known, "_file", "left").select(*[value if other == c else F.col(other) for other in rows.columns])
+    return rows
+
+
+def read_supplied(spark: SparkSession, path: str, name: str, as_of: datetime | None = None) -> DataFrame:
+    """The declared columns of table ``name``, with defaults where a file omits a column but not where it holds NULL."""
+    return fill_omitted(read_declared(spark, path, name).select("*", F.col("_metadata.file_path").alias("_file")), name, as_of).drop("_file")
 
 
 def readings_flagged(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -133,6 +156,7 @@ def load_suppliers(spark: SparkSession, rows: Sequence[tuple], target: str) -> D
     NULL. Returns the appended rows.
     """
     s = spec("suppliers")
+    checkpoint_root(spark)
     batch = values_table(spark, rows, "company_name string, state string, country string, email string", "pos")
     start = max_id(spark.read.parquet(target))
     appended = apply_defaults(
@@ -152,7 +176,7 @@ def load_energy_readings_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
 
     Reads the tables under ``root``.
     """
-    raw = read_supplied(spark, table_path(root, "energy_usage"), "energy_usage")
+    raw = read_supplied(spark, table_path(root, "energy_usage"), "energy_usage", to_instant(as_of))
     return load_energy_readings(raw, scratch_path(spark, "readings"), scratch_path(spark, "readings-quarantine"),
                                 to_instant(as_of))
 

@@ -67,12 +67,13 @@ class TableFolder:
         kept = [file for file in self.files[name] if file not in touched]
         return kept + self.write(name, change(self._read(sorted(touched))))
 
-    def publish(self, files: dict[str, list[str]]) -> TableFolder:
-        """Make the next version of the given files, with all other tables as they are, and return it."""
+    def publish(self, files: dict[str, list[str] | None]) -> TableFolder:
+        """Make the next version of the given files, with all other tables as they are, and return it. None drops a table."""
         version = self.version + 1
         draft, target = self._path(f"{self.root}/_versions/{uuid.uuid4().hex}.draft"), self._path(self._list_path(version))
         stream = self._fs.create(draft, False)
-        stream.write(json.dumps(self.files | files).encode())
+        listed = {name: some for name, some in (self.files | files).items() if some is not None}
+        stream.write(json.dumps(listed).encode())
         stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise VersionConflict(f"{self.root} already has a version {version}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeroom.functions.time import utc_date
-from storeroom.plans.loading import READINGS_WITH_DATE, readings_flagged
+from storeroom.plans.loading import READINGS_WITH_DATE, fill_omitted, readings_flagged
 from storeroom.plans.metering import USAGE
 from storeroom.session import scratch_path, table_path
 from storeroom.streaming.common import latest_rows, read_or_empty, run_available, table_stream, write_updates
@@ -25,10 +25,12 @@ def stream_energy_readings(spark: SparkSession, source: str, target: str, quaran
     Late rows are written like any other. Returns the readings table as
     written so far.
     """
-    rows = readings_flagged(table_stream(spark, source, "energy_usage", max_files_per_trigger))
+    rows = table_stream(spark, source, "energy_usage", max_files_per_trigger, whole=True)
+    rows = rows.select("*", F.col("_metadata.file_path").alias("_file"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.DISK_ONLY)
+        arrived = batch.persist(StorageLevel.DISK_ONLY)
+        batch = readings_flagged(fill_omitted(arrived, "energy_usage").drop("_file"))
         good = batch.where(F.col("reason").isNull()).drop("reason").withColumn("reading_date", utc_date("reading_time"))
         (
             good.repartitionByRange("reading_date", "reading_time")
@@ -38,7 +40,7 @@ def stream_energy_readings(spark: SparkSession, source: str, target: str, quaran
             .parquet(f"{target}/batch_id={batch_id}")
         )
         batch.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        batch.unpersist()
+        arrived.unpersist()
 
     run_available(
         rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

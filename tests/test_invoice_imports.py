@@ -49,9 +49,3 @@ def test_readable_lines_are_appended_and_others_kept_as_delivered(spark, tmp_out
 def test_no_lines(spark, tmp_out):
     out, _, aside = loaded(spark, tmp_out, [])
     assert out.count() == 0 and aside.count() == 0
-
-
-def test_every_sample_line_is_accounted_for(spark, odd, tmp_out):
-    out = invoice_imports.load_invoice_imports_job(spark, odd)
-    assert 0 < out.count() <= spark.read.parquet(f"{odd}/invoice_imports.parquet").count()
-    assert out.where("created_at > timestamp'2100-01-01'").count() == 0

@@ -6,10 +6,10 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from storeroom.plans import metering
+from storeroom.plans import loading, metering
 from storeroom.sources.tables import read_table
-from storeroom.streaming import payments, readings, tickets
-from tests.oracle import spark_rows
+from storeroom.streaming import balances, payments, readings, resets, tickets
+from tests.oracle import assert_same, duck, spark_rows
 
 
 def split_table(src: str, folder: str, name: str, parts: int) -> list[str]:
@@ -94,3 +94,61 @@ def test_streams_over_an_empty_folder_return_no_rows(spark, tmp_out):
     assert payments.stream_payment_totals(spark, live, f"{tmp_out}/t", f"{tmp_out}/c").count() == 0
     got = readings.stream_energy_readings(spark, live, f"{tmp_out}/r", f"{tmp_out}/q", f"{tmp_out}/cr")
     assert got.count() == 0 and "reading_date" in got.columns
+
+
+@pytest.mark.parametrize("order", [("invoices", "payments"), ("payments", "invoices")])
+def test_balances_whichever_table_arrives_first(spark, sf001, arrivals, tmp_out, order):
+    staged = {name: arrivals(sf001, name, 3) for name in order}
+    args = (staged["invoices"][1], staged["payments"][1], f"{tmp_out}/balances", f"{tmp_out}/checkpoint")
+    table = balances.balance_table(spark, f"{tmp_out}/balances")
+    for name in order:
+        files, live = staged[name]
+        for some in (files[2:], files[:2]):
+            deliver(some, live)
+            out = balances.stream_customer_balances(spark, *args, max_files_per_trigger=1)
+        before = spark_rows(out)
+        table.compact()
+        assert spark_rows(balances.customer_balances(table)) == before == spark_rows(out)
+    assert_same(balances.stream_customer_balances(spark, *args), duck(sf001), balances.CUSTOMER_BALANCES_SQL)
+
+
+def test_a_repeated_batch_adds_nothing(spark, tmp_out):
+    table = balances.balance_table(spark, tmp_out)
+    assert table.rows().count() == 0
+    rows = spark.createDataFrame([(1, 1, 5, 0, 0)], "customer long, n_invoices long, invoiced int, n_payments long, received int")
+    rows = rows.select("customer", "n_invoices", rows.invoiced.cast("decimal(38,6)"), "n_payments", rows.received.cast("decimal(38,6)"))
+    for number in (0, 1, 1):
+        table.add_batch(rows, number)
+    table.compact()
+    table.add_batch(rows, 1)
+    table.add_batch(rows, 2)
+    table.compact()
+    table.compact()
+    assert [row.n_invoices for row in table.rows().collect()] == [3]
+
+
+@pytest.mark.parametrize("root_name", ["sf0.001", "odd"])
+def test_resets_follow_late_readings(spark, data_dir, arrivals, tmp_out, root_name):
+    root = f"{data_dir}/{root_name}"
+    files, live = arrivals(root, "energy_usage", 4)
+    args = (f"{tmp_out}/resets", f"{tmp_out}/checkpoint")
+    for some in (files[3:], files[1:2], files[:1]):
+        deliver(some, live)
+        resets.stream_meter_resets(spark, live, *args)
+        resets.reset_table(spark, args[0]).compact()
+    deliver(files[2:3], live)
+    assert_same(resets.stream_meter_resets(spark, live, *args), duck(root), metering.METER_RESETS_SQL)
+
+
+def test_columns_omitted_by_some_files_get_their_default(spark, tmp_out):
+    """Made-up readings: two files without a unit, one in Wh, one whose unit is NULL throughout."""
+    live = f"{tmp_out}/live"
+    rows = spark.range(3).selectExpr("cast(id as int) branch_id", "timestamp'2024-03-01 00:00:00' reading_time", "cast(id as decimal(20,6)) reading")
+    for unit in (None, None, "'Wh'", "cast(NULL as string)"):
+        (rows.selectExpr("*", f"{unit} unit") if unit else rows).coalesce(1).write.mode("append").parquet(live)
+    expected = {"kWh": 6, "Wh": 3}
+    streamed = readings.stream_energy_readings(spark, live, f"{tmp_out}/s", f"{tmp_out}/sq", f"{tmp_out}/c")
+    loaded = loading.load_energy_readings(loading.read_supplied(spark, live, "energy_usage"), f"{tmp_out}/b", f"{tmp_out}/bq")
+    for out, aside in ((streamed, "sq"), (loaded, "bq")):
+        assert {row.unit: row["count"] for row in out.groupBy("unit").count().collect()} == expected
+        assert spark.read.parquet(f"{tmp_out}/{aside}").count() == 3
