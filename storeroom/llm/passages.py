@@ -7,8 +7,9 @@ passage share windows with the same smallest hash. Where enough hash functions
 agree on a pair of texts, the windows' common extent is compared word by word.
 
 A window is linked to the first text that has its smallest hash, which may lack the
-passage, as where a line of it is in many texts. So where windows repeat, texts are also
-linked by hashes of whole passages of WORDS words, and by two smallest hashes at a time.
+passage, as where a line of it is in many texts. So where windows repeat but no passage
+was found around them, texts are also linked by hashes of whole passages of WORDS words,
+and by two smallest hashes at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeroom.llm.tables import map_batches, read_corpus, stored, text_runs
+from storeroom.llm.tables import map_batches, map_text_runs, read_corpus, stored, text_runs
 from storeroom.llm.words import join_words, mix, run_hashes, shingle_hashes, word_hashes
 
 WORDS = 50  # words that a passage has at least
@@ -29,6 +30,7 @@ SHINGLE = 5
 WIDTH = WORDS - SHINGLE + 1  # shingles of such a passage
 SAMPLES = 4
 ENOUGH = 2  # hash functions that must agree before two texts are compared
+RUN_BYTES = 3_000_000  # text hashed at once
 REACH = (1 << 15) - 1  # how far a window's ends are told; longer passages are pieced together from several windows
 WORD = re.compile(r"[^ \t\n\r\f\v]+")
 
@@ -75,39 +77,39 @@ def window_ends(hashes: np.ndarray, centres: np.ndarray, offsets: np.ndarray) ->
 
 
 def compact_windows(docs: DataFrame) -> DataFrame:
-    """Windows of all texts by their smallest hash ``value``.
+    """Windows of all texts by their smallest hash ``least``.
 
-    ``place`` packs the centre, the reach to both sides and the hash function. Of the windows of one batch with the
-    same value, the first text's goes on alone, and the others name it as ``other``: a passage in a third of
-    all documents leaves each task once.
+    ``place`` packs the centre, the reach to both sides and the hash function. Of the windows of one run of texts with the
+    same hash, the first text's goes on alone, and the others name it as ``other``: a passage in a third of
+    all documents leaves each run once. ``value`` is what a row is dealt by.
     """
-    fields = ["value", "doc", "key", "place", "other_doc", "other_key", "other_place"]
+    fields = ["value", "least", "doc", "key", "place", "other_doc", "other_key", "other_place"]
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, keys = (np.asarray(batch.column(i)) for i in (0, 1))
         parts = []
-        for start, stop in text_runs(batch.column(2), 8_000_000):
-            shingles, offsets = shingle_hashes(batch.column(2)[start:stop], SHINGLE)
-            for k in range(SAMPLES):
-                hashes = mix(shingles, k + 1)
-                at = window_centres(hashes, offsets)
-                left, right = window_ends(hashes, at, offsets)
-                text = np.searchsorted(offsets, at, "right") - 1
-                place = (at - offsets[text]) << 32 | np.minimum(at - left, REACH) << 17 | np.minimum(right - at, REACH) << 2 | k
-                parts.append((hashes[at].view(np.int64), ids[start + text], keys[start + text], place))
-        value, doc, key, place = (np.concatenate(column) for column in zip(*parts, strict=True))
-        order = np.lexsort((place, key, doc, value))
-        value, doc, key, place = value[order], doc[order], key[order], place[order]
-        new = np.ones(len(value), bool)
-        new[1:] = value[1:] != value[:-1]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(value)), 0))
-        keep = new | (key != key[first])
+        shingles, offsets = shingle_hashes(batch.column(2), SHINGLE)
+        for k in range(SAMPLES):
+            hashes = mix(shingles, k + 1)
+            at = window_centres(hashes, offsets)
+            left, right = window_ends(hashes, at, offsets)
+            text = np.searchsorted(offsets, at, "right") - 1
+            place = (at - offsets[text]) << 32 | np.minimum(at - left, REACH) << 17 | np.minimum(right - at, REACH) << 2 | k
+            parts.append((hashes[at].view(np.int64), ids[text], keys[text], place))
+        least, doc, key, place = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.lexsort((place, key, doc, least))
+        least, doc, key, place = least[order], doc[order], key[order], place[order]
+        new = np.ones(len(least), bool)
+        new[1:] = least[1:] != least[:-1]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(least)), 0))
+        keep = np.flatnonzero(new | (key != key[first]))
+        keep = keep[np.argsort(key[keep], kind="stable")]  # a text's rows lie together, which packs them well
         others = [pa.array(column[first][keep], mask=new[keep]) for column in (doc, key, place)]
-        # A linked row is done: it is dealt by its own text, not by the value it shares with many.
-        value = np.where(new, value, key)
-        return pa.record_batch([*(pa.array(column[keep]) for column in (value, doc, key, place)), *others], names=fields)
+        # A linked row is done: it is dealt by its own text, not by the hash it shares with many.
+        value = np.where(new, least, key)
+        return pa.record_batch([*(pa.array(column[keep]) for column in (value, least, doc, key, place)), *others], names=fields)
 
-    return map_batches(docs.select("doc", "key", "text"), windows, ", ".join(f"{field} long" for field in fields))
+    return map_text_runs(docs.select("doc", "key", "text"), windows, ", ".join(f"{field} long" for field in fields), 2, RUN_BYTES)
 
 
 def linked_windows(windows: DataFrame) -> DataFrame:
@@ -115,10 +117,22 @@ def linked_windows(windows: DataFrame) -> DataFrame:
     same = Window.partitionBy("value", F.col("other_key").isNull()).orderBy("doc", "key", "place")
     first = {name: F.first(name).over(same) for name in ("doc", "key", "place")}
     return windows.select(
-        "doc", "key", "place", *(F.coalesce(f"other_{name}", column).alias(f"other_{name}") for name, column in first.items())
+        "least", "doc", "key", "place", *(F.coalesce(f"other_{name}", column).alias(f"other_{name}") for name, column in first.items())
     ).where("key != other_key")
 
 
+def without_found(linked: DataFrame, passages: DataFrame) -> DataFrame:
+    """Those of ``linked`` whose smallest hash has, in some text, no found passage on all words that its window may share.
+
+    ``passages`` has (key, start_word, reach). All texts with such a hash stay, as any of them may have the missing passage first.
+    """
+    found = passages.groupBy("key").agg(F.collect_set(F.struct("start_word", "reach")).alias("found"))
+    at = F.shiftright("place", 32)
+    around = F.exists("found", lambda one: (one["start_word"] <= F.greatest(at - WIDTH + 1, F.lit(0))) & (one["reach"] >= at + WORDS))
+    left = linked.join(found, "key", "left").where(~F.coalesce(around, F.lit(False))).select("least").distinct()
+    return linked.join(left, "least", "left_semi")
+
+
 def similar_texts(linked: DataFrame) -> DataFrame:
     """Pairs of a text and an earlier one that share windows of ENOUGH hash functions: (doc, key, other_doc, other_key, low, high).
 
@@ -160,35 +174,31 @@ def same_runs(linked: DataFrame, docs: DataFrame) -> DataFrame:
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         ids, keys = (np.asarray(batch.column(i)) for i in (0, 1))
-        parts = []
-        for start, stop in text_runs(batch.column(2), 8_000_000):
-            shingles, offsets = shingle_hashes(batch.column(2)[start:stop], SHINGLE)
-            some = batch.column(3)[start:stop]
-            marked = np.asarray(some.flatten())
-            places = np.repeat(offsets[:-1], [len(marks) for marks in some]) + (marked >> 2)
-            least, repeated = [], []
-            for k in range(SAMPLES):
-                hashes = mix(shingles, k + 1)
-                starts, at = least_places(hashes, offsets)
-                least.append(hashes[at])
-                repeated.append(np.isin(least[k], hashes[places[marked & 3 == k]]))
-            if not len(starts):
-                continue
-            text = np.searchsorted(offsets, starts, "right") - 1
-            found = [(run_hashes(shingles, WIDTH)[starts], np.logical_and.reduce(repeated), np.ones(len(starts), bool))]
-            for i, j in combinations(range(SAMPLES), 2):
-                both = mix(least[i] + mix(least[j], j), i)
-                new = np.ones(len(both), bool)
-                new[1:] = (both[1:] != both[:-1]) | (text[1:] != text[:-1])
-                found.append((both, repeated[i] & repeated[j], new))
-            for value, keep, new in found:
-                first = np.flatnonzero(new)
-                last = np.append(first[1:], len(new)) - 1
-                first, last = first[keep[first]], last[keep[first]]
-                rows, base = start + text[first], offsets[text[first]]
-                parts.append((value[first].view(np.int64), ids[rows], keys[rows], starts[first] - base, starts[last] - base + WIDTH - 1))
-        if not parts:
+        shingles, offsets = shingle_hashes(batch.column(2), SHINGLE)
+        marked = np.asarray(batch.column(3).flatten())
+        places = np.repeat(offsets[:-1], [len(marks) for marks in batch.column(3)]) + (marked >> 2)
+        least, repeated = [], []
+        for k in range(SAMPLES):
+            hashes = mix(shingles, k + 1)
+            starts, at = least_places(hashes, offsets)
+            least.append(hashes[at])
+            repeated.append(np.isin(least[k], hashes[places[marked & 3 == k]]))
+        if not len(starts):
             return None
+        text = np.searchsorted(offsets, starts, "right") - 1
+        found = [(run_hashes(shingles, WIDTH)[starts], np.logical_and.reduce(repeated), np.ones(len(starts), bool))]
+        for i, j in combinations(range(SAMPLES), 2):
+            both = mix(least[i] + mix(least[j], j), i)
+            new = np.ones(len(both), bool)
+            new[1:] = (both[1:] != both[:-1]) | (text[1:] != text[:-1])
+            found.append((both, repeated[i] & repeated[j], new))
+        parts = []
+        for value, keep, new in found:
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(new)) - 1
+            first, last = first[keep[first]], last[keep[first]]
+            rows, base = text[first], offsets[text[first]]
+            parts.append((value[first].view(np.int64), ids[rows], keys[rows], starts[first] - base, starts[last] - base + WIDTH - 1))
         value, doc, key, low, high = (np.concatenate(column) for column in zip(*parts, strict=True))
         order = np.lexsort((low, key, doc, value))
         value, doc, key, low, high = (column[order] for column in (value, doc, key, low, high))
@@ -204,14 +214,17 @@ def same_runs(linked: DataFrame, docs: DataFrame) -> DataFrame:
         cuts = np.flatnonzero(change)
         lows, highs = (f.reduceat(c[other], cuts) if len(cuts) else c[:0] for f, c in ((np.minimum, low), (np.maximum, high)))
         pair, other = linked[cuts], other[cuts]
-        own = [column[new] for column in (value, doc, key, low, high)]
+        alone = np.flatnonzero(new)
+        alone = alone[np.argsort(key[alone], kind="stable")]
+        own = [column[alone] for column in (value, doc, key, low, high)]
         told = [key[pair], doc[pair], key[pair], lows, highs]
         columns = [pa.array(np.concatenate(both)) for both in zip(own, told, strict=True)]
-        others = [pa.array(np.concatenate([c[new], c[other]]), mask=np.arange(int(new.sum()) + len(pair)) < new.sum()) for c in (doc, key)]
+        others = [pa.array(np.concatenate([c[alone], c[other]]), mask=np.arange(len(alone) + len(pair)) < len(alone)) for c in (doc, key)]
         return pa.record_batch([*columns, *others], names=fields)
 
     fields = ["value", "doc", "key", "low", "high", "other_doc", "other_key"]
-    rows = map_batches(docs.join(centres, "key").select("doc", "key", "text", "centres"), runs, ", ".join(f"{field} long" for field in fields))
+    texts = docs.join(centres, "key").select("doc", "key", "text", "centres")
+    rows = map_text_runs(texts, runs, ", ".join(f"{field} long" for field in fields), 2, RUN_BYTES)
     same = Window.partitionBy("value", F.col("other_key").isNull()).orderBy("doc", "key", "low")
     first = [F.when(F.col("other_key").isNull(), F.first(name).over(same)).otherwise(F.col(name)).alias(name) for name in ("low", "high")]
     others = [F.coalesce(f"other_{name}", F.first(name).over(same)).alias(f"other_{name}") for name in ("doc", "key")]
@@ -245,9 +258,27 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text")
     )
     linked = stored(linked_windows(compact_windows(rows)), "linked-windows")
-    pairs = similar_texts(linked).unionByName(same_runs(linked, rows)).groupBy("doc", "key", "other_doc", "other_key")
+    similar = stored(similar_texts(linked), "similar-texts")
+    passages = stored(shared_passages(similar, rows, similarity), "passages")
+    # Where that leaves repeated windows without a passage, their texts are linked in other ways too.
+    pairs = same_runs(without_found(linked, passages), rows).groupBy("doc", "key", "other_doc", "other_key")
     pairs = pairs.agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    pairs = stored(pairs.withColumn("pair", F.xxhash64("key", "other_key")), "similar-texts")
+    compared = similar.select("key", "other_key", F.col("low").alias("_low"), F.col("high").alias("_high"))
+    known = (pairs["key"] == compared["key"]) & (pairs["other_key"] == compared["other_key"]) & (F.col("_low") <= F.col("low")) & (F.col("_high") >= F.col("high"))
+    pairs = stored(pairs.join(compared, known, "left_anti"), "other-texts")
+    none = F.lit((1 << 63) - 1)
+    found = passages.unionByName(shared_passages(pairs, rows, similarity)).select(
+        F.nullif("doc", none).alias("doc_id"), "key", "start_word", "end_word", F.nullif("other_doc", none).alias("first_doc_id")
+    )
+    return found.distinct()
+
+
+def shared_passages(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Passages that the texts of each pair share, with the pair's columns doc, key and other_doc.
+
+    ``pairs`` must be stored, as it is read several times. ``reach`` is end_word, or lies WORDS beyond it at the text's end.
+    """
+    pairs = pairs.withColumn("pair", F.xxhash64("key", "other_key"))
 
     def words(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
@@ -266,7 +297,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             F.lit(False).alias("own"),
         )
     )
-    texts = map_batches(rows.select("key", "text"), words, "key long, words binary")
+    texts = map_batches(docs.select("key", "text"), words, "key long, words binary")
     parts = texts.join(wanted, "key").select("pair", "own", F.expr("substring(words, low * 4 + 1, size * 4)").alias("words"))
     both = parts.groupBy("pair").agg(
         F.any_value(F.when(F.col("own"), F.col("words")), True).alias("mine"),
@@ -277,14 +308,12 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         out = []
         for pair, mine, theirs in zip(*[column.to_pylist() for column in batch.columns], strict=True):
             own, other = (join_words(np.frombuffer(w, "<u4").astype(np.uint64), np.array([0, len(w) // 4]), SHINGLE)[0] for w in (mine, theirs))
-            out += [(pair, start, end) for start, end in shared_spans(np.isin(own, other), similarity)]
-        return pa.record_batch([pa.array([row[i] for row in out], pa.int64()) for i in range(3)], names=["pair", "start_word", "end_word"])
+            whole = len(mine) // 4
+            out += [(pair, start, end, end + WORDS * (end == whole)) for start, end in shared_spans(np.isin(own, other), similarity)]
+        return pa.record_batch([pa.array([row[i] for row in out], pa.int64()) for i in range(4)], names=["pair", "start_word", "end_word", "reach"])
 
-    spans = map_batches(both, compare, "pair long, start_word long, end_word long")
-    none = F.lit((1 << 63) - 1)
-    return spans.join(pairs, "pair").select(
-        F.nullif("doc", none).alias("doc_id"), "key", "start_word", "end_word", F.nullif("other_doc", none).alias("first_doc_id")
-    )
+    spans = map_batches(both, compare, "pair long, start_word long, end_word long, reach long")
+    return spans.join(pairs, "pair").select("doc", "key", "other_doc", "start_word", "end_word", "reach")
 
 
 def text_key():

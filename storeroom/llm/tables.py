@@ -22,8 +22,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+BATCH_BYTES = "8m"  # texts may be long, so batches go by size; a single longer text is a batch of its own
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df``; a batch may map to None, which adds no rows."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,6 +56,20 @@ def text_runs(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int
         yield start, len(sizes)
 
 
+def map_text_runs(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema, text: int, max_bytes: int) -> DataFrame:
+    """Like map_batches, but ``function`` gets runs of rows with about ``max_bytes`` in column number ``text``, one after the other."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_runs(batch.column(text), max_bytes):
+                out = function(batch.slice(start, stop - start))
+                if out is not None:
+                    yield out
+
+    return df.mapInArrow(run, schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back: it is computed once and survives lost executors."""
     path = scratch_path(df.sparkSession, name)
