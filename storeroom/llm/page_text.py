@@ -38,10 +38,27 @@ ASIDE_NAMES = set(
     " cookie cookies disclaimer discussion footer gdpr login menu modal nav navbar navigation newsletter notice pagination paywall popup"
     " promo promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say where a block is or that it is one. Together with an aside's name they make another, such as "site-footer".
+PLACE_NAMES = set(
+    "area block body bottom box column container content global inner item items left list main outer page primary right secondary section"
+    " site text top wrap wrapper".split()
+)
 NAMES = re.compile(r"[a-z]+")
 BODY = {"article", "main"}
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role names a block that is no article text.
+
+    A compound does if its last words name an aside and all others a place, or the other way round: "comments-area" and
+    "site-footer" do, but "related-work" and "content-sidebar-wrap", which holds both, don't.
+    """
+    words = NAMES.findall(name)
+    asides = [word in ASIDE_NAMES for word in words]
+    places = all(aside or word in PLACE_NAMES for word, aside in zip(words, asides, strict=True))
+    return any(asides) and places and (asides[0] or asides[-1])
+
+
 class PageReader(HTMLParser):
     """Reads a page into blocks: (path, inline layout, text) in page order."""
 
@@ -83,7 +100,7 @@ class PageReader(HTMLParser):
             if tag in VOID:
                 return
             names = NAMES.findall(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower())
-            # Whole names only: a "content-sidebar-wrap" is no sidebar. A heading's id is made from its words.
+            # A heading's id is made from its words.
             tokens = {
                 token
                 for name, value in attrs
@@ -92,9 +109,10 @@ class PageReader(HTMLParser):
             }
             _, path, use = self.open[-1] if self.open else ("", "", "text")
             inside = any(t in BODY for t, _, _ in self.open)
-            named = tag not in ("html", "body") and (ASIDE_NAMES & tokens or (not inside and tokens & {"header", "masthead"}))
+            named = tag not in ("html", "body") and (any(map(names_aside, tokens)) or (not inside and tokens & {"header", "masthead"}))
             if tag in ASIDE_TAGS or (tag == "header" and not inside):
-                use = "none"
+                # A form may span the whole page, with the article in it.
+                use = "named" if tag == "form" and not inside and use in ("text", "named") else "none"
             elif named:
                 use = "named" if use in ("text", "named") and not inside else "none"
             elif use == "named" and tag in BODY:

@@ -64,6 +64,20 @@ def test_names_that_only_contain_an_asides_name_are_main_text():
     assert texts('<article>Story</article><div class="comments"><article>First!</article></div>') == ["Story"]
 
 
+def test_asides_by_compound_names_and_articles_in_forms():
+    def texts(html):
+        return [text for _, _, text in read_blocks(html)]
+
+    assert texts('<form action="/"><nav>Menu</nav><div><article><p>Story</article></div><p>Go</form>') == ["Story"]
+    assert texts("<form><input><p>Search</form><p>Story") == ["Story"]
+    assert texts("<article><p>Story<form>Vote</form></article>") == ["Story"]
+    for name in ("comments-area", "comment-list", "site-footer", "sidebar-left", "cookie-banner", "Related_Items"):
+        assert texts(f'<article><p>Story</p><div class="{name}">Other</div></article>') == ["Story"]
+        assert texts(f'<p>Story</p><div id="{name}">Other</div>') == ["Story"]
+    for name in ("related-work", "search-and-rescue", "ad-hoc-queries", "text-block", "content-sidebar-wrap"):
+        assert texts(f'<article><p>Story</p><div class="{name}">More</div></article>') == ["Story", "More"]
+
+
 def test_article_text_that_repeats_stays(spark):
     cells = "<table>" + "<tr><td>yes<td>no" * 20 + "</table>"
     heads = ["Causes", "Effects", "Sources"]
