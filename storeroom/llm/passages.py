@@ -77,13 +77,13 @@ def window_ends(hashes: np.ndarray, centres: np.ndarray, offsets: np.ndarray) ->
 
 
 def compact_windows(docs: DataFrame) -> DataFrame:
-    """Windows of all texts by their smallest hash ``least``.
+    """Windows of all texts by their smallest hash.
 
     ``place`` packs the centre, the reach to both sides and the hash function. Of the windows of one run of texts with the
     same hash, the first text's goes on alone, and the others name it as ``other``: a passage in a third of
     all documents leaves each run once. ``value`` is what a row is dealt by.
     """
-    fields = ["value", "least", "doc", "key", "place", "other_doc", "other_key", "other_place"]
+    fields = ["value", "doc", "key", "place", "other_doc", "other_key", "other_place"]
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, keys = (np.asarray(batch.column(i)) for i in (0, 1))
@@ -107,7 +107,7 @@ def compact_windows(docs: DataFrame) -> DataFrame:
         others = [pa.array(column[first][keep], mask=new[keep]) for column in (doc, key, place)]
         # A linked row is done: it is dealt by its own text, not by the hash it shares with many.
         value = np.where(new, least, key)
-        return pa.record_batch([*(pa.array(column[keep]) for column in (value, least, doc, key, place)), *others], names=fields)
+        return pa.record_batch([*(pa.array(column[keep]) for column in (value, doc, key, place)), *others], names=fields)
 
     return map_text_runs(docs.select("doc", "key", "text"), windows, ", ".join(f"{field} long" for field in fields), 2, RUN_BYTES)
 
@@ -117,20 +117,19 @@ def linked_windows(windows: DataFrame) -> DataFrame:
     same = Window.partitionBy("value", F.col("other_key").isNull()).orderBy("doc", "key", "place")
     first = {name: F.first(name).over(same) for name in ("doc", "key", "place")}
     return windows.select(
-        "least", "doc", "key", "place", *(F.coalesce(f"other_{name}", column).alias(f"other_{name}") for name, column in first.items())
+        "doc", "key", "place", *(F.coalesce(f"other_{name}", column).alias(f"other_{name}") for name, column in first.items())
     ).where("key != other_key")
 
 
 def without_found(linked: DataFrame, passages: DataFrame) -> DataFrame:
-    """Those of ``linked`` whose smallest hash has, in some text, no found passage on all words that its window may share.
+    """Those of ``linked`` whose text has no found passage on all words that the window may share.
 
-    ``passages`` has (key, start_word, reach). All texts with such a hash stay, as any of them may have the missing passage first.
+    ``passages`` has (key, start_word, reach).
     """
     found = passages.groupBy("key").agg(F.collect_set(F.struct("start_word", "reach")).alias("found"))
     at = F.shiftright("place", 32)
     around = F.exists("found", lambda one: (one["start_word"] <= F.greatest(at - WIDTH + 1, F.lit(0))) & (one["reach"] >= at + WORDS))
-    left = linked.join(found, "key", "left").where(~F.coalesce(around, F.lit(False))).select("least").distinct()
-    return linked.join(left, "least", "left_semi")
+    return linked.join(found, "key", "left").where(~F.coalesce(around, F.lit(False))).drop("found")
 
 
 def similar_texts(linked: DataFrame) -> DataFrame:
@@ -251,7 +250,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Returns (doc_id, key, start_word, end_word, first_doc_id): the words [start_word, end_word) of the text, counted
     between ASCII white space, and a document that has them earlier. The earliest document with a passage has no row
-    for it. Of several copies each names an earlier one, not always the earliest. ``key`` tells apart texts stored
+    for it. Each passage has one row, with the first document it was compared with, not always the earliest. ``key`` tells apart texts stored
     under one doc_id; a null doc_id counts as the last. Null and short texts have no passages.
     """
     rows = docs.select(
@@ -267,10 +266,9 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     known = (pairs["key"] == compared["key"]) & (pairs["other_key"] == compared["other_key"]) & (F.col("_low") <= F.col("low")) & (F.col("_high") >= F.col("high"))
     pairs = stored(pairs.join(compared, known, "left_anti"), "other-texts")
     none = F.lit((1 << 63) - 1)
-    found = passages.unionByName(shared_passages(pairs, rows, similarity)).select(
-        F.nullif("doc", none).alias("doc_id"), "key", "start_word", "end_word", F.nullif("other_doc", none).alias("first_doc_id")
-    )
-    return found.distinct()
+    found = passages.unionByName(shared_passages(pairs, rows, similarity))
+    found = found.groupBy("doc", "key", "start_word", "end_word").agg(F.min("other_doc").alias("other_doc"))
+    return found.select(F.nullif("doc", none).alias("doc_id"), "key", "start_word", "end_word", F.nullif("other_doc", none).alias("first_doc_id"))
 
 
 def shared_passages(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
