@@ -124,12 +124,17 @@ def linked_windows(windows: DataFrame) -> DataFrame:
 def without_found(linked: DataFrame, passages: DataFrame) -> DataFrame:
     """Those of ``linked`` whose text has no found passage on all words that the window may share.
 
-    ``passages`` has (key, start_word, reach).
+    ``passages`` has (key, start_word, reach). Each text is one row here, with its windows and passages.
     """
+    texts = linked.groupBy("key").agg(F.collect_list(F.struct("place", "other_key", "other_place")).alias("windows"))
     found = passages.groupBy("key").agg(F.collect_set(F.struct("start_word", "reach")).alias("found"))
-    at = F.shiftright("place", 32)
-    around = F.exists("found", lambda one: (one["start_word"] <= F.greatest(at - WIDTH + 1, F.lit(0))) & (one["reach"] >= at + WORDS))
-    return linked.join(found, "key", "left").where(~F.coalesce(around, F.lit(False))).drop("found")
+
+    def alone(window):
+        at = F.shiftright(window["place"], 32)
+        return ~F.exists("found", lambda one: (one["start_word"] <= F.greatest(at - WIDTH + 1, F.lit(0))) & (one["reach"] >= at + WORDS))
+
+    left = F.when(F.col("found").isNull(), F.col("windows")).otherwise(F.filter("windows", alone))
+    return texts.join(found, "key", "left").select("key", F.inline(left))
 
 
 def similar_texts(linked: DataFrame) -> DataFrame:
