@@ -19,7 +19,7 @@ from storeroom.llm.tables import read_corpus, text_runs, tokenizer_file
 from storeroom.llm.vocabulary import PartValues, WordVocabulary, solid_parts
 
 KEPT_WORDS = 300_000
-# Open sequences held in memory; beyond this the fullest are closed.
+# Open sequences held in memory; beyond this the fullest are filled and closed.
 OPEN_SEQUENCES = 1_000
 
 
@@ -73,44 +73,45 @@ class SquaresPacker:
         return self._put(level, piece, length)
 
     def _put(self, level: int, piece: tuple, length: int) -> list | None:
-        if level:
-            sequence = self._take(level)
-        else:
-            sequence = []
+        sequence = self._take(level) if level else []
         sequence.append(piece)
         if level + length == self.size:
             return sequence
-        self.open.setdefault(level + length, []).append(sequence)
-        self.levels[level + length] += 1
-        self.n_open += 1
+        self._keep(level + length, sequence)
         return None
 
+    def _keep(self, level: int, sequence: list) -> None:
+        self.levels[level] += 1
+        self.n_open += 1
+        self.open.setdefault(level, []).append(sequence)
+
     def _take(self, level: int) -> list:
         self.levels[level] -= 1
         self.n_open -= 1
         return self.open[level].pop()
 
     def close_fullest(self) -> list:
-        """Close one of the fullest open sequences."""
-        return self._take(int(np.flatnonzero(self.levels)[-1]))
+        """Close one of the fullest open sequences; pieces of the emptiest are cut to fill it."""
+        fill = int(np.flatnonzero(self.levels)[-1])
+        sequence = self._take(fill)
+        while fill < self.size and self.n_open:
+            level = int(np.flatnonzero(self.levels)[0])
+            other = self._take(level)
+            doc, start, ids = other.pop()
+            cut = min(len(ids) // 4, self.size - fill)
+            sequence.append((doc, start, ids[: cut * 4]))
+            fill += cut
+            if cut * 4 < len(ids):
+                other.append((doc, start + cut, ids[cut * 4 :]))
+            if other:
+                self._keep(level - cut, other)
+        return sequence
 
     def finish(self) -> list[list]:
-        """Close what is open: pieces of the emptiest sequences are cut to fill the fullest."""
-        rest = [(level, sequence) for level in sorted(self.open) for sequence in self.open[level]]
-        spare: list = []
+        """Close what is open; at most one sequence is left short."""
         closed = []
-        while rest or spare:
-            fill, sequence = rest.pop() if rest else (0, [])
-            while fill < self.size and (spare or rest):
-                if not spare:
-                    spare = rest.pop(0)[1]
-                doc, start, ids = spare.pop()
-                cut = min(len(ids), (self.size - fill) * 4)
-                sequence.append((doc, start, ids[:cut]))
-                fill += cut // 4
-                if cut < len(ids):
-                    spare.append((doc, start + cut // 4, ids[cut:]))
-            closed.append(sequence)
+        while self.n_open:
+            closed.append(self.close_fullest())
         return closed
 
 
@@ -123,8 +124,8 @@ def pack_documents(
     (binary, little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` (the
     piece's place in its sequence). A document longer than ``size`` fills whole sequences and its
     rest is packed. Each task packs what it reads, so there is no shuffle; at its end it cuts the last
-    pieces to fill gaps and leaves at most one sequence short, besides those closed for memory. A null
-    text is empty: a piece with ``end_id`` only. Repeated rows are packed as often as they occur.
+    pieces to fill gaps and leaves at most one sequence short. A null text is empty: a piece with
+    ``end_id`` only. Repeated rows are packed as often as they occur.
     """
     kind = df.schema[id_column].dataType.simpleString()
     fields = [id_column, "start", "ids", "doc_tokens", "sequence_id", "offset"]

@@ -105,6 +105,21 @@ def test_packer_prefers_the_level_with_the_smallest_sum_of_squares():
     assert packer.levels.nonzero()[0].tolist() == [6]
 
 
+def test_sequences_closed_for_memory_are_full():
+    packer = SquaresPacker(10)
+    for doc, length in enumerate([7, 8, 6, 7]):
+        assert packer.place((doc, 0, bytes(range(4 * length))), length) is None
+    closed = [packer.close_fullest()]
+    assert packer.n_open == packer.levels.sum() == 3
+    closed += packer.finish()
+    assert [sum(len(ids) for _, _, ids in sequence) for sequence in closed] == [40, 40, 32]
+    pieces = sorted(piece for sequence in closed for piece in sequence)
+    for doc, length in enumerate([7, 8, 6, 7]):
+        own = [(start, ids) for d, start, ids in pieces if d == doc]
+        assert b"".join(ids for _, ids in own) == bytes(range(4 * length))
+        assert [start for start, _ in own] == [sum(len(ids) // 4 for _, ids in own[:i]) for i in range(len(own))]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert encode_texts(empty, tokenizer_file("byte_bpe_multi_50k.tiktoken")).count() == 0
