@@ -29,6 +29,7 @@ from storeroom.operators.lookup import lookup_value
 from storeroom.operators.quantiles import exact_quantiles
 from storeroom.operators.sampling import sample_keys, update_rows
 from storeroom.session import checkpoint_root, scratch_path
+from storeroom.sources.sinks import write_clustered
 from storeroom.sources.tables import read_table
 
 TOTAL = "decimal(38,6)"
@@ -196,10 +197,9 @@ def unpaid_invoice_aging(invoices: DataFrame, as_of: datetime | None = None) ->
 
 
 def write_payments_by_time(payments: DataFrame, target: str) -> str:
-    """Write payments range-partitioned and sorted by ``tstamp``, so a time
-    range reads few files and row groups."""
-    payments.repartitionByRange("tstamp").sortWithinPartitions("tstamp").write.mode("errorifexists").parquet(target)
-    return target
+    """Write payments laid out by ``tstamp``, so a time range reads few files and row groups, with
+    bloom filters for lookups by payment or invoice."""
+    return write_clustered(payments, target, by=["tstamp"], lookup=["id", "invoice"])
 
 
 def payments_in_period(spark: SparkSession, clustered_path: str, start, end) -> DataFrame:

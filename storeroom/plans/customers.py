@@ -13,6 +13,7 @@ from storeroom.functions.text import normalise_email, trim_space
 from storeroom.functions.time import month_start, utc_date
 from storeroom.operators.components import connected_components, star_edges
 from storeroom.session import scratch_path
+from storeroom.sources.sinks import write_clustered
 from storeroom.sources.tables import read_table
 
 
@@ -60,16 +61,9 @@ def customer_email_clusters(contacts: DataFrame, customers: DataFrame) -> DataFr
 
 
 def write_contacts_by_email(contacts: DataFrame, target: str) -> str:
-    """Write contact details range-partitioned and sorted by normalised e-mail, so
-    an equality lookup reads one file's matching row groups."""
-    (
-        _with_email(contacts)
-        .repartitionByRange("email_norm")
-        .sortWithinPartitions("email_norm")
-        .write.mode("errorifexists")
-        .parquet(target)
-    )
-    return target
+    """Write contact details laid out by normalised e-mail, so an equality lookup reads one
+    file's matching row groups, and none for an address that nobody has."""
+    return write_clustered(_with_email(contacts), target, by=["email_norm"], lookup=["email_norm"])
 
 
 def customers_by_email(spark: SparkSession, contacts_by_email: str, customers: DataFrame, email: str) -> DataFrame:

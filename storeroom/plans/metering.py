@@ -259,13 +259,12 @@ def dedupe_energy_readings(readings: DataFrame) -> DataFrame:
     """Exact repeated readings kept once with their copy count, and a flag on
     times where the same branch reports different readings.
 
-    One shuffle by (branch_id, reading_time) serves both the de-duplication and
-    the conflict test.
+    Each task first adds up its own repeats, so a reading repeated many times is
+    shuffled once a task. Only distinct readings meet in the conflict test.
     """
     keys = ["branch_id", "reading_time"]
     distinct_rows = (
-        readings.repartition(*keys)
-        .groupBy("branch_id", "reading_time", "reading", "unit")
+        readings.groupBy("branch_id", "reading_time", "reading", "unit")
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
     )
     w = Window.partitionBy(*keys)

@@ -1,4 +1,4 @@
-"""Writing tables: appends after checks, new snapshots, and clustered layouts."""
+"""Writing tables: appends after checks, clustered layouts, and buckets for joins."""
 
 from __future__ import annotations
 
@@ -36,13 +36,33 @@ def append_rows(df: DataFrame, spec: TableSpec, target: str, parents: dict | Non
     return batch
 
 
-def write_clustered(df: DataFrame, target: str, by: Sequence[str], partition_by: Sequence[str] = ()) -> str:
+def write_clustered(df: DataFrame, target: str, by: Sequence[str], partition_by: Sequence[str] = (),
+                    lookup: Sequence[str] = ()) -> str:
     """Write ``df`` range-partitioned and sorted on ``by`` so range and point lookups on
     those columns skip most files and row groups; optionally in directories by
-    ``partition_by`` for partition pruning."""
+    ``partition_by`` for partition pruning.
+
+    Columns in ``lookup`` get a bloom filter in every row group. A search for single values
+    then skips row groups without them, although the rows aren't sorted on those columns.
+    """
     order = [*partition_by, *by]
     writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    for column in lookup:
+        # The filter's size follows the values that a row group really has, up to Parquet's limit of 1 MB.
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.option("parquet.bloom.filter.adaptive.enabled", "true").parquet(target)
     return target
+
+
+def write_bucketed(df: DataFrame, table: str, target: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` to the folder ``target`` in ``buckets`` by ``key``, registered as ``table``; return the stored rows.
+
+    Tables with the same number of buckets join on their keys, and are grouped by them, without a shuffle. The rows
+    are shuffled once here, so that each bucket is one file.
+    """
+    spark = df.sparkSession
+    dealt = df.repartition(buckets, key)
+    dealt.write.mode("errorifexists").option("path", target).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return spark.table(table)
