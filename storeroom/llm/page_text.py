@@ -1,16 +1,19 @@
 """Main text of web pages by a site style tree.
 
-The DOMs of a host's pages are merged: elements with the same path of tags and class
-names are one node. A node's importance is the entropy of what its pages put there, in
-wording and in inline layout. Nodes that hold the same text on nearly every page are
-left out of each page, besides those whose tag or name says that they are no article text.
-Copies of a page count once, so an article stored under many URLs isn't taken for a
-host's own wording.
+The whole DOMs of a host's pages are merged, menus and adverts included: elements with the
+same path of tags and class names are one node. A node's importance is the entropy of what
+its pages put there, in wording and in inline layout, from 0 (the same on all) to 1 (new on
+each). A node of low importance is left out of each page with its whole branch. What the
+tree can't tell, such as reader comments, or menus of a host with few pages, is left out by
+its tag or name. Copies of a page count once, so an article stored under many URLs isn't
+taken for a host's own wording.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 
 from storeroom.llm.tables import map_batches, read_corpus, stored, text_runs
 
-LEAST_IMPORTANCE = 0.2  # in nats, whatever the number of pages; two texts that are equally frequent have 0.69
+LEAST_IMPORTANCE = 0.7  # of a branch outside articles; sixty menus dealt over 4,500 pages have 0.49
+LEAST_INSIDE = 0.05  # of a part of an article; only what is the same on nearly all pages has less
 LEAST_PAGES = 10  # different pages of a host with a node before its importance counts
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = HEADINGS | set(
@@ -45,6 +49,7 @@ PLACE_NAMES = set(
 )
 NAMES = re.compile(r"[a-z]+")
 BODY = {"article", "main"}
+NEVER_DULL = HEADINGS | BODY | set(SIBLINGS) | {"html", "body"}
 
 
 def names_aside(name: str) -> bool:
@@ -64,7 +69,8 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, str]] = []
+        self.whole: list[tuple[str, str, str]] = []  # all blocks with text, for the style tree
+        self.blocks: list[tuple[str, str, str]] = []  # those that may be main text
         self.spare: list[tuple[str, str, str]] = []  # blocks of articles inside a block with an aside's name
         self.open: list[tuple[str, str, str]] = []  # tag, path, and use: text, named (as an aside), spare or none
         self.silent: str | None = None
@@ -74,8 +80,11 @@ class PageReader(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         _, path, use = self.open[-1] if self.open else ("", "", "text")
-        if text and use in ("text", "spare"):
-            (self.blocks if use == "text" else self.spare).append((path, " ".join(self.layout), text))
+        if text:
+            block = (path, " ".join(self.layout), text)
+            self.whole.append(block)
+            if use in ("text", "spare"):
+                (self.blocks if use == "text" else self.spare).append(block)
         self.text, self.layout = [], []
 
     def handle_starttag(self, tag, attrs):
@@ -135,15 +144,20 @@ class PageReader(HTMLParser):
             self.text.append(data)
 
 
-def read_blocks(html: str) -> list[tuple[str, str, str]]:
-    """The page's blocks that may be main text; those of an article or main element only, if it has one.
-
-    An article inside a block that is named as an aside counts if there is no other.
-    """
+def read_page(html: str) -> PageReader:
+    """The reader after the whole page."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.flush()
+    return reader
+
+
+def main_blocks(reader: PageReader) -> list[tuple[str, str, str]]:
+    """The page's blocks that may be main text; those of an article or main element only, if it has one.
+
+    An article inside a block that is named as an aside counts if there is no other.
+    """
     inside = [block for block in reader.blocks if "/article" in block[0] or "/main" in block[0]]
     return inside or reader.spare or reader.blocks
 
@@ -153,43 +167,59 @@ def host_of(url):
     return F.lower(F.coalesce(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\w+://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
-def may_be_dull(path: str) -> bool:
-    """Whether repetition can show that a node is no article text.
+@lru_cache(maxsize=100_000)
+def branches(path: str) -> list[str]:
+    """The nodes from the page's root down to ``path`` that repetition can show to be no article text.
 
-    Section headings, table cells and list items of articles repeat too. Within an article or main element only
-    other nodes with a name of their own, such as a kicker's class, can be the host's wording.
+    Headings, table cells and lists of articles repeat too, so they are judged only with what holds them. Only nodes with
+    a telling tag or a name of their own, such as a kicker's class, can be the host's wording.
     """
-    if "/article" not in path and "/main" not in path:
-        return True
-    tag, _, name = path.rpartition("/")[2].partition(".")
-    return bool(name) and tag not in HEADINGS | BODY | set(SIBLINGS)
+    found = []
+    whole = ""
+    for part in path.split("/")[1:]:
+        whole += f"/{part}"
+        tag, _, name = part.partition(".")
+        if tag in ASIDE_TAGS or tag == "header" or (name and tag not in NEVER_DULL):
+            found.append(whole)
+    return found
+
+
+def style_nodes(reader: PageReader) -> list[dict]:
+    """What the page puts into each node of its host's style tree, as hashes of the inline layout and the wording."""
+    parts = defaultdict(list)
+    for path, layout, text in reader.whole:
+        for branch in branches(path):
+            parts[branch].append((layout, text))
+    return [
+        {"path": path, "layout": hash_text("\n".join(layout for layout, _ in some)), "content": hash_text("\n".join(text for _, text in some))}
+        for path, some in sorted(parts.items())
+    ]
 
 
 def dull_nodes(pages: DataFrame) -> DataFrame:
-    """(host, paths): nodes of each host's style tree below LEAST_IMPORTANCE."""
+    """(host, paths): nodes of low importance in each host's style tree."""
+    node = pa.struct([("path", pa.string()), ("layout", pa.int64()), ("content", pa.int64())])
 
     def nodes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found: set[tuple] = set()
+        texts, found = [], []
         for start, stop in text_runs(batch.column(1)):
-            some = batch.slice(start, stop - start)
-            for host, html in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
-                blocks = read_blocks(html or "")
-                page = hash_text("\n".join(text for _, _, text in blocks))
-                found.update((host, path, page, hash_text(layout), hash_text(text)) for path, layout, text in blocks if may_be_dull(path))
-        columns = [list(column) for column in zip(*found, strict=True)] or [[]] * 5
-        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "path", "page", "layout", "content"])
-
-    found = map_batches(pages.select("host", "html"), nodes, "host string, path string, page long, layout long, content long")
-    # The third value is the same for all, so its count is that of the node's pages.
-    values = found.select("host", "path", "page", F.posexplode(F.array("layout", "content", F.lit(0).cast("long"))).alias("kind", "value")).distinct()
-    each = values.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
+            for html in batch.column(1)[start:stop].to_pylist():
+                reader = read_page(html or "")
+                texts.append(hash_text("\n".join(text for _, _, text in main_blocks(reader))))
+                found.append(style_nodes(reader))
+        columns = [batch.column(0), pa.array(texts, pa.int64()), pa.array(found, pa.list_(node))]
+        return pa.record_batch(columns, names=["host", "page", "nodes"])
+
+    found = map_batches(pages.select("host", "html"), nodes, "host string, page long, nodes array<struct<path: string, layout: long, content: long>>")
+    # Of copies of a page, one counts.
+    each = found.groupBy("host", "page").agg(F.min("nodes").alias("nodes")).select("host", F.explode("nodes").alias("node"))
+    values = each.select("host", "node.path", F.posexplode(F.array("node.layout", "node.content")).alias("kind", "value"))
+    counts = values.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
     total = F.sum("n")
-    entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    important = each.groupBy("host", "path", "kind").agg(total.alias("n"), entropy.alias("entropy"))
-    pages_with = F.max(F.when(F.col("kind") == 2, F.col("n")))
-    dull = important.groupBy("host", "path").agg(pages_with.alias("n"), F.max("entropy").alias("importance"))
-    dull = dull.where((F.col("n") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
+    kinds = counts.groupBy("host", "path", "kind").agg(total.alias("n"), entropy.alias("entropy")).where(F.col("n") >= LEAST_PAGES)
+    least = F.when(F.col("path").rlike("/(article|main)\\b"), LEAST_INSIDE).otherwise(LEAST_IMPORTANCE)
+    dull = kinds.groupBy("host", "path").agg(F.max("entropy").alias("importance")).where(F.col("importance") < least)
     return dull.groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
@@ -213,7 +243,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for start, stop in text_runs(batch.column(2)):
             some = batch.slice(start, stop - start)
             for html, paths in zip(some.column(2).to_pylist(), some.column(3).to_pylist(), strict=True):
-                texts.append("\n".join(text for path, _, text in read_blocks(html or "") if path not in (paths or ())))
+                dull = set(paths or ())
+                blocks = main_blocks(read_page(html or ""))
+                texts.append("\n".join(text for path, _, text in blocks if dull.isdisjoint(branches(path))))
         return pa.record_batch([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     rows = pages.join(dull, "host", "left").select("page_id", "url", "html", "paths")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from storeroom.llm.page_text import extract_text, read_blocks
+from storeroom.llm.page_text import extract_text, main_blocks, read_page
 from storeroom.llm.vector_search import top_matches, whole_vectors
 
 
@@ -56,7 +56,7 @@ def test_main_text_without_what_every_page_of_the_host_has(spark):
 
 def test_names_that_only_contain_an_asides_name_are_main_text():
     def texts(html):
-        return [text for _, _, text in read_blocks(html)]
+        return [text for _, _, text in main_blocks(read_page(html))]
 
     assert texts('<div class="content-sidebar-wrap"><article><p>Story</article></div>') == ["Story"]
     assert texts('<div class="sidebar"><article><p>Story</article></div><p>Rest') == ["Story"]
@@ -66,7 +66,7 @@ def test_names_that_only_contain_an_asides_name_are_main_text():
 
 def test_asides_by_compound_names_and_articles_in_forms():
     def texts(html):
-        return [text for _, _, text in read_blocks(html)]
+        return [text for _, _, text in main_blocks(read_page(html))]
 
     assert texts('<form action="/"><nav>Menu</nav><div><article><p>Story</article></div><p>Go</form>') == ["Story"]
     assert texts("<form><input><p>Search</form><p>Story") == ["Story"]
@@ -88,3 +88,17 @@ def test_article_text_that_repeats_stays(spark):
     assert found[0].split() == ["yes", "no"] * 20
     assert {found[i] for i in range(1, 21)} == {"Headline\nStory"}
     assert all(found[i] == f"{heads[i % 3]}\nText {i}" for i in range(100, 400))
+
+
+def test_unnamed_menus_and_notices_by_the_style_tree(spark):
+    menus = ["Home News Sport", "Home Games", "Start"]
+    page = (
+        '<div class="xa"><ul><li>{menu}</ul></div><div class="xb"><h1>Title {n}</h1><p>Story {n}<h2>Sources</h2><ul><li>Book</ul></div>'
+        '<div class="xc"><div><p>All rights</div></div>'
+    )
+    rows = [(i, f"http://tree.example/{i}", page.format(n=i, menu=menus[i % 3])) for i in range(60)]
+    rows += [(100 + i, f"http://small.example/{i}", page.format(n=i, menu=menus[i % 3])) for i in range(5)]
+    found = {row.page_id: row.text for row in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Title {i}\nStory {i}\nSources\nBook" for i in range(60))
+    # Too few pages to tell.
+    assert found[101] == "Home Games\nTitle 1\nStory 1\nSources\nBook\nAll rights"
