@@ -6,33 +6,36 @@ The kernel is approximated from landmark words (Nyström). Its decision function
 then a sum over a word's subsequences, looked up in one table, and a document is as
 toxic as its most toxic word.
 
-Labels belong to whole documents. A toxic document's label is given to the word that
-tells it apart best; the words of clean documents are the other class, and those that
-the machine gets most wrong are added in further passes.
+Labels belong to whole documents, so each labelled document stands for one of its
+words: at first a toxic one for the word that tells it apart best and a clean one for
+any word, then, pass by pass, a clean one also for the word that the machine finds most
+toxic. So the number of labelled documents alone bounds the words learned from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeroom.llm.labels import Scorer, fit_curve, labelled_sample, predictions, score_runs
-from storeroom.llm.tables import map_batches, read_corpus, stored
+from storeroom.llm.tables import map_batches, map_text_runs, read_corpus, stored
 from storeroom.llm.words import SPACE, segment_reduce, utf8_column
 
-SYMBOLS = 32
+SYMBOLS = 64
+LONGEST = 64  # longer words are cut into words of this many letters
 DECAY = 0.6
 REACH = 5  # a subsequence spans at most REACH + 1 letters
 STEPS = [(a, b) for a in range(1, REACH) for b in range(1, REACH + 1 - a)]
 LANDMARKS = 300
 MOST_LABELLED = 20_000
-MOST_WORDS = 20_000  # of each kind, in each pass
 CODES = np.zeros(256, np.int32)
 CODES[65:91] = CODES[97:123] = np.arange(1, 27)
-CODES[128:] = 27 + np.arange(128) % 4  # bytes of letters outside ASCII
-CODES[195] = 0  # the lead byte that most accented letters share says nothing
+# Letters outside ASCII go by their last bytes. Small and capital letters of Latin, Greek and Cyrillic are 32 apart.
+CODES[128:192] = 27 + np.arange(64) % 32
 
 
 def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,14 +52,24 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word = np.cumsum(start) - 1
     first = np.searchsorted(np.flatnonzero(start), bounds, "left")
     codes = CODES[data]
-    solid = codes > 0
+    solid = np.flatnonzero(codes)
     codes, word = codes[solid], word[solid]
     single = np.bincount(word, minlength=first[-1]) == 1
     joined = single.copy()
     joined[1:] &= single[:-1]
     joined[first[:-1][first[:-1] < len(joined)]] = False
-    number = np.cumsum(~joined) - 1
-    return codes, number[word] if len(word) else word, np.append(number, number[-1] + 1 if len(number) else 0)[first]
+    word = np.cumsum(~joined)[word]
+    place = np.arange(len(word))
+    begin = np.maximum.accumulate(np.where(np.diff(word, prepend=-1) != 0, place, 0))
+    begins = (place - begin) % LONGEST == 0
+    return codes, np.cumsum(begins) - 1, np.searchsorted(np.flatnonzero(begins), np.searchsorted(solid, bounds))
+
+
+def spell(codes: np.ndarray, word: np.ndarray, wanted: np.ndarray) -> list[bytes]:
+    """The letter codes of the ``wanted`` words."""
+    starts, stops = np.searchsorted(word, wanted), np.searchsorted(word, wanted, "right")
+    small = codes.astype(np.uint8)
+    return [small[a:b].tobytes() for a, b in zip(starts, stops, strict=True)]
 
 
 def subsequences(codes: np.ndarray, word: np.ndarray):
@@ -70,45 +83,72 @@ def subsequences(codes: np.ndarray, word: np.ndarray):
 
 def word_scores(codes: np.ndarray, word: np.ndarray, words: int, table: np.ndarray) -> np.ndarray:
     """The sum of ``table`` over each word's subsequences, over the length of its feature vector."""
-    total, length = np.zeros(words), np.full(words, 1e-9)
+    total, length = np.zeros(words), np.ones(words)
     for weight, at, found in subsequences(codes, word):
         total += weight * np.bincount(word[at], table[found], words)
         length += weight**2 * np.bincount(word[at], minlength=words)
-    return total / np.sqrt(length + 1)
+    return total / np.sqrt(length)
 
 
-def word_vectors(words: list[str]) -> np.ndarray:
-    """Feature vectors of words, one row a word."""
-    codes, word, _ = letters(pa.array(["".join(w.split()) for w in words]))
-    out = np.zeros((len(words), SYMBOLS**3), np.float32)
-    for weight, at, found in subsequences(codes, word):
-        np.add.at(out, (word[at], found), weight)
-    length = np.ones(len(words))
-    for weight, at, _ in subsequences(codes, word):
-        length += weight**2 * np.bincount(word[at], minlength=len(words))
-    out /= np.sqrt(length).astype(np.float32)[:, None]
-    return out
+class Landmarks:
+    """Nyström features of words: their kernel with the landmark words, in axes of length 1.
+
+    The kernel needs only subsequences that some landmark has, so those alone have a row in ``basis``.
+    """
+
+    def __init__(self, words: list[bytes]):
+        codes, word = self.joined(words)
+        known = np.unique(np.concatenate([[0], *(found for _, _, found in subsequences(codes, word))]))
+        self.row = np.zeros(SYMBOLS**3, np.int32)
+        self.row[known] = np.arange(len(known))
+        vectors, length = np.zeros((len(words), len(known)), np.float32), np.ones(len(words))
+        for weight, at, found in subsequences(codes, word):
+            np.add.at(vectors, (word[at], self.row[found]), weight)
+            length += weight**2 * np.bincount(word[at], minlength=len(words))
+        vectors /= np.sqrt(length).astype(np.float32)[:, None]
+        values, axes = np.linalg.eigh(vectors @ vectors.T)
+        keep = values > 1e-4 * max(values.max(), 1e-9)
+        self.basis = vectors.T @ (axes[:, keep] / np.sqrt(values[keep])).astype(np.float32)
+
+    @staticmethod
+    def joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.frombuffer(b"".join(words), np.uint8).astype(np.int32)
+        return codes, np.repeat(np.arange(len(words)), [len(word) for word in words])
+
+    def features(self, words: list[bytes]) -> np.ndarray:
+        """One row a word, and a last column of ones."""
+        out = np.zeros((len(words), self.basis.shape[1] + 1), np.float32)
+        for start in range(0, len(words), 1000):  # a part of the words at a time, to keep copies small
+            part = words[start : start + 1000]
+            codes, word = self.joined(part)
+            length = np.ones(len(part), np.float32)
+            for weight, at, found in subsequences(codes, word):
+                if len(at):
+                    heads = np.flatnonzero(np.diff(word[at], prepend=-1))
+                    out[start + word[at][heads], :-1] += weight * np.add.reduceat(self.basis[self.row[found]], heads)
+                    length += weight**2 * np.bincount(word[at], minlength=len(part))
+            out[start : start + len(part)] /= np.sqrt(length)[:, None]
+        out[:, -1] = 1
+        return out
+
+    def table(self, weights: np.ndarray) -> np.ndarray:
+        """The weight of every subsequence, for word_scores."""
+        rows = self.basis @ weights.astype(np.float32)
+        rows[0] = 0
+        return rows[self.row]
 
 
 class SubsequenceMachine:
-    """Support vector machine on words, held as one table of subsequence weights and a bias."""
+    """Support vector machine on words (letter codes), held as one table of subsequence weights and a bias."""
 
-    def __init__(self, insults: list[str], others: list[str], seed: int = 11):
+    def __init__(self, insults: set[bytes], others: set[bytes], seed: int = 11):
         random = np.random.default_rng(seed)
-        half = LANDMARKS // 2
-        chosen = [[some[i] for i in random.permutation(len(some))[:half]] for some in (insults, others)]
-        landmarks = word_vectors(chosen[0] + chosen[1])
-        values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-        keep = values > 1e-4 * values.max()
-        basis = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
-        features = np.concatenate(
-            [word_vectors(some[i : i + 200]) @ landmarks.T @ basis for some in (insults, others) for i in range(0, len(some), 200)]
-        )
-        side = np.repeat([1.0, -1.0], [len(insults), len(others)])
-        cost = np.where(side > 0, len(side) / (2 * len(insults)), len(side) / (2 * len(others)))
-        weights = self._fit(np.hstack([features, np.ones((len(features), 1), np.float32)]), side, cost)
-        self.table = (landmarks.T @ (basis @ weights[:-1])).astype(np.float32)
-        self.bias = float(weights[-1])
+        sides = [sorted(insults), sorted(others - insults) or [b""]]
+        landmarks = Landmarks([some[i] for some in sides for i in random.permutation(len(some))[: LANDMARKS // 2]])
+        counts = [len(some) for some in sides]
+        cost = np.repeat([sum(counts) / (2 * n) for n in counts], counts)
+        weights = self._fit(landmarks.features(sides[0] + sides[1]), np.repeat([1.0, -1.0], counts), cost)
+        self.table, self.bias = landmarks.table(weights[:-1]), float(weights[-1])
 
     @staticmethod
     def _fit(x: np.ndarray, side: np.ndarray, cost: np.ndarray, c: float = 1.0) -> np.ndarray:
@@ -130,53 +170,71 @@ class SubsequenceMachine:
         return weights
 
     def text_scores(self, texts: pa.Array) -> np.ndarray:
-        """The score of each text's most toxic word; -10 for a text without words."""
+        """The score of each text's most toxic word; -10 for a text without letters."""
         codes, word, first = letters(texts)
         scores = word_scores(codes, word, int(first[-1]), self.table) + self.bias
         return segment_reduce(np.maximum, scores, first, -10.0)
 
+    def worst_words(self, texts: pa.Array) -> list[bytes]:
+        """The letter codes of each text's most toxic word, for texts with letters."""
+        codes, word, first = letters(texts)
+        scores = word_scores(codes, word, int(first[-1]), self.table)
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        worst = np.lexsort((-scores, text))[first[:-1][np.diff(first) > 0]]
+        return spell(codes, word, worst)
+
+
+def middle_words(texts: pa.Array) -> list[bytes]:
+    """The letter codes of the word in the middle of each text, for texts with letters."""
+    codes, word, first = letters(texts)
+    return spell(codes, word, ((first[:-1] + first[1:]) // 2)[np.diff(first) > 0])
+
 
-def score_words(rows: DataFrame, machine: SubsequenceMachine, other: str) -> DataFrame:
-    """(``other``, raw): the column ``other`` of each row and its text's raw score."""
+def score_texts(rows: DataFrame, machine: SubsequenceMachine) -> DataFrame:
+    """(label, raw): the label of each row and its text's raw score."""
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([batch.column(0), pa.array(score_runs(batch.column(1), machine.text_scores))], names=[other, "raw"])
-
-    kind = rows.schema[other].dataType.simpleString()
-    return map_batches(rows.select(F.col(other), F.col("text").alias("_text")), score, f"{other} {kind}, raw double")
-
-
-def telling_words(sample: DataFrame) -> tuple[list[str], DataFrame]:
-    """Words that tell toxic documents apart, and (text, clean) for all words: in how many clean documents each is."""
-    words = stored(
-        sample.select(
-            "label", F.xxhash64("text").alias("doc"), F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+"))).alias("text")
-        )
-        .where(F.length("text").between(3, 60))
-        .distinct(),
-        "labelled-words",
-    )
-    counts = words.groupBy("text").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        return pa.record_batch([batch.column(0), pa.array(score_runs(batch.column(1), machine.text_scores))], names=["label", "raw"])
+
+    kind = rows.schema["label"].dataType.simpleString()
+    return map_batches(rows.select("label", "text"), score, f"label {kind}, raw double")
+
+
+def chosen_words(rows: DataFrame, choose: Callable[[pa.Array], list[bytes]]) -> set[bytes]:
+    """The different words that ``choose`` takes, one a text: no more than there are labelled rows, each of LONGEST letters or fewer."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(choose(batch.column(0)), pa.binary())], names=["word"])
+
+    return {bytes(row.word) for row in map_text_runs(rows.select("text"), run, "word binary", 0, 1_000_000).distinct().collect()}
+
+
+def telling_words(sample: DataFrame) -> set[bytes]:
+    """For each toxic document the word that tells it apart best, if one does."""
+    pieces = F.regexp_extract_all(F.lower("text"), F.lit(rf"[^\s\p{{Punct}}]{{3,{LONGEST}}}"), F.lit(0))
+    words = sample.select("label", F.xxhash64("text").alias("doc"), F.explode(F.array_distinct(pieces)).alias("word"))
+    words = stored(words.distinct(), "labelled-words")
+    counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     sizes = {row.label: row.n for row in words.groupBy("label").agg(F.countDistinct("doc").alias("n")).collect()}
     ratio = (F.col("toxic") / max(1, sizes.get(1, 0))) / ((F.col("clean") + 0.5) / max(1, sizes.get(0, 0)))
     odd = counts.where(F.col("toxic") >= 2).withColumn("ratio", ratio).where("ratio > 20")
-    best = words.where("label = 1").join(odd, "text").groupBy("doc").agg(F.max_by("text", F.struct("ratio", "text")).alias("text"))
-    chosen = best.groupBy("text").agg(F.count("*").alias("docs")).orderBy(F.desc("docs"), "text").limit(MOST_WORDS)
-    return [row.text for row in chosen.collect()], counts.where("clean > 0").select("text", "clean")
+    best = words.where("label = 1").join(odd, "word").groupBy("doc").agg(F.max_by("word", F.struct("ratio", "word")).alias("word"))
+    found = [row.word for row in best.select("word").distinct().collect()]
+    codes, word, first = letters(pa.array(found, pa.string()))
+    return set(spell(codes, word, np.arange(first[-1])))
 
 
 def fit(sample: DataFrame, passes: int = 3) -> SubsequenceMachine | None:
     """Fit to (text, label) rows; None if no word tells toxic documents apart."""
-    insults, others = telling_words(sample)
+    insults = telling_words(sample)
     if not insults:
         return None
-    others = stored(others, "clean-words")
-    negatives = {row.text for row in others.orderBy(F.xxhash64("text")).limit(MOST_WORDS // 4).collect()}
-    machine = SubsequenceMachine(insults, sorted(negatives.difference(insults)) or [""])
+    clean = sample.where("label = 0")
+    others = chosen_words(clean, middle_words)
+    machine = SubsequenceMachine(insults, others)
     for _ in range(passes - 1):
-        wrong = score_words(others, machine, "text").where("raw > -0.5").orderBy(F.desc("raw"), "text").limit(MOST_WORDS // 4)
-        negatives.update(row.text for row in wrong.collect())
-        machine = SubsequenceMachine(insults, sorted(negatives.difference(insults)))
+        others |= chosen_words(clean, machine.worst_words)
+        machine = SubsequenceMachine(insults, others)
     return machine
 
 
@@ -192,7 +250,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: i
     machine = fit(sample.where(part != 0))
     if machine is None:
         return lambda texts: np.zeros(len(texts))
-    curve = fit_curve(score_words(sample.where(part == 0), machine, "label"))
+    curve = fit_curve(score_texts(sample.where(part == 0), machine))
     return lambda texts: curve(machine.text_scores(texts))
 
 
