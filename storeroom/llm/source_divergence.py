@@ -111,8 +111,9 @@ def pair_divergence(terms: DataFrame, groups: DataFrame) -> DataFrame:
     alike = terms.groupBy("lang", "counts").agg(F.count("*").alias("words"))
     size = terms.agg(F.sum(F.size("counts"))).first()[0] or 0
     blocks = size // ENTRIES + 1
-    alike = alike.withColumn("block", F.pmod(F.xxhash64("counts"), F.lit(blocks)))
-    dealt = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Both sides need blocks of one type: equal numbers of different types are sent to different tasks.
+    alike = alike.withColumn("block", F.pmod(F.xxhash64("counts"), F.lit(blocks)).cast("long"))
+    dealt = groups.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def compare(runs: pa.Table, sources: pa.Table) -> pa.Table:
         # Sorted by counts, so that equal counts of the first sources lie together.

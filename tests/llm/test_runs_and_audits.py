@@ -101,3 +101,20 @@ def test_sources_without_words_and_null_columns(spark):
     assert pairs["en", "a", "b"] == pairs["en", "b", "a"] == sum((p - q) ** 2 // (p + q) for p, q in zip(share["a"], share["b"], strict=True))
     assert [(row.source, row.item, row.rank) for row in found if row.part == "term"] == [("a", "dog", 1)]
     assert source_divergence(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
+
+
+def test_sources_are_compared_in_whatever_task_they_land(spark):
+    """Made-up words of ten languages, with every shuffle partition a task of its own."""
+    rows = [(f"lang{i}", source, word) for i in range(10) for source, word in (("a", "cat cat dog"), ("b", "cat"))]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = source_divergence(spark.createDataFrame(rows, "lang string, source string, text string"), least_documents=1).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    share = [[1 + 10**9 * (n + 2) // (sum(counts) + 4) for n in counts] for counts in ((2, 1), (1, 0))]
+    value = sum((p - q) ** 2 // (p + q) for p, q in zip(*share, strict=True))
+    assert sorted((row.lang, row.source, row.value) for row in found if row.part == "pair") == [(f"lang{i}", source, value) for i in range(10) for source in "ab"]
