@@ -1,12 +1,14 @@
 """Matching, discovery and period counts against brute force over the stored tables."""
 
+import os
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from storeroom.plans import discovery
 from storeroom.plans.active_customers import active_customers_by_period_job
-from storeroom.plans.discovery import STORED_TABLES, discover_references_job
+from storeroom.plans.discovery import STORED_TABLES, discover_references, discover_references_job
 from storeroom.plans.matching import match_unassigned_payments, match_unassigned_payments_job
 from storeroom.sources.specs import SPECS
 from tests.oracle import duck
@@ -74,6 +76,17 @@ def test_references_equal_a_comparison_of_all_columns(spark, data_dir, root_name
         assert ("contact_details", "id", "customers", "id") in declared & set(found)
 
 
+def test_references_leave_no_copy_of_the_values(spark, tmp_out, monkeypatch):
+    """What is written on the way follows the number of columns, not that of the (made-up) values."""
+    parents = spark.range(50_000).select("id", F.concat(F.lit("name "), "id").alias("name"))
+    children = spark.range(40_000).select((F.col("id") + 5_000).cast("int").alias("parent"), F.lit(None).cast("string").alias("note"))
+    monkeypatch.setattr(discovery, "scratch_path", lambda spark, name: f"{tmp_out}/{name}")
+    found = discover_references({"parents": parents, "children": children}, f"{tmp_out}/keys").collect()
+    pairs = {(row.column_name, row.key_column): tuple(row)[4:] for row in found}
+    assert pairs == {("parent", "id"): (40_000, 40_000, 0.8)}
+    assert 0 < sum(os.path.getsize(f"{folder}/{name}") for folder, _, names in os.walk(tmp_out) for name in names) < 100_000
+
+
 def test_period_counts_are_close_to_the_exact_ones(spark, sf001):
     exact = duck(sf001).execute("""
         WITH g AS (SELECT CAST(timezone('UTC', placed_at) AS DATE) AS d, customer FROM order_groups WHERE placed_at IS NOT NULL),
