@@ -15,6 +15,8 @@ different classes are then compared block by block, so no pair goes unseen.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,9 @@ from storeroom.operators.components import connected_components
 
 BANDS = 14
 ROWS = 4
-# A shingle in fewer than this share of documents has the full IDF. At most (mean shingles a text) / COMMON
-# shingles are more frequent, which bounds the table that every task gets.
-COMMON = 0.01
-# IDF runs from 1 for a shingle in every document to 1 + IDF_RANGE for a rare one. It is kept narrow because a
+# Bytes of text, about, whose shingles one task counts.
+COUNTED_BYTES = 8_000_000
+# IDF runs from 1 for a shingle in every document to 1 + IDF_RANGE for one in a single document. It is kept narrow because a
 # large group of near copies makes its own shingles frequent; a wide range would then hide the group.
 IDF_RANGE = 0.2
 # Buckets of up to this many texts are compared pair by pair.
@@ -40,8 +41,8 @@ BLOCK_BYTES = 4_000_000
 POINTS = 1 << 16
 
 
-def weighted_shingles(texts: pa.Array, common: dict[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, their TF-IDF weights, and the texts' offsets in both."""
+def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text in order, how often the text has them, and the texts' offsets in both."""
     hashes, offsets = shingle_hashes(texts)
     rows = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(offsets))
     order = np.lexsort((hashes, rows))
@@ -49,42 +50,52 @@ def weighted_shingles(texts: pa.Array, common: dict[int, float]) -> tuple[np.nda
     first = np.ones(len(hashes), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     places = np.flatnonzero(first)
-    # Dampened, so that a line repeated many times doesn't outweigh the rest of its text.
-    weights = 1 + np.log(np.diff(np.append(places, len(hashes))))
-    hashes = hashes[places]
-    factor = np.full(len(hashes), 1 + IDF_RANGE)
-    if common:
-        keys = np.array(sorted(common), np.uint64)
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        hit = keys[at] == hashes
-        factor[hit] = np.array([common[int(k)] for k in keys])[at[hit]]
-    return hashes, weights * factor, np.searchsorted(rows[places], np.arange(len(texts) + 1))
-
-
-def common_shingles(texts: DataFrame) -> dict[int, float]:
-    """IDF factor of every shingle that COMMON or more of all texts have.
-
-    A shingle that is common overall is common in some run of texts, so only such local counts leave a task.
-    The frequency found is short of the true one by less than COMMON.
-    """
+    return hashes[places], np.diff(np.append(places, len(hashes))), np.searchsorted(rows[places], np.arange(len(texts) + 1))
+
+
+def tf_idf(times: np.ndarray, holders: np.ndarray, total: int) -> np.ndarray:
+    """Weights of shingles that a text has ``times`` times and that ``holders`` of ``total`` documents have."""
+    # TF is dampened, so that a line repeated many times doesn't outweigh the rest of its text.
+    return (1 + np.log(times)) * (1 + IDF_RANGE * (1 - np.log(holders) / np.log(max(total, 2))))
+
 
-    def run(batches):
-        for batch in batches:
-            for start, stop in text_runs(batch.column(0), 8_000_000):
-                hashes, _, offsets = weighted_shingles(batch.column(0)[start:stop], {})
-                found, counts = np.unique(hashes, return_counts=True)
-                keep = counts >= max(2, COMMON * (stop - start))
-                shingles = np.append(found[keep].view(np.int64), 0)
-                yield pa.record_batch(
-                    [pa.array(shingles), pa.array(np.append(counts[keep], 0)), pa.array([0] * int(keep.sum()) + [stop - start])],
-                    names=["shingle", "docs", "total"],
-                )
-
-    local = stored(texts.select("text").mapInArrow(run, "shingle long, docs long, total long"), "common-shingles")
-    total = local.agg(F.sum("total")).first()[0] or 0
-    counts = local.where("docs > 0").groupBy("shingle").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= COMMON * total)
-    low = np.log(COMMON)
-    return {row.shingle % (1 << 64): 1 + IDF_RANGE * float(np.log(row.docs / total) / low) for row in counts.collect()}
+def weighted_shingles(texts: pa.Array, holders: pa.Array, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, their TF-IDF weights, and the texts' offsets in both; ``holders`` as from signatures."""
+    hashes, times, offsets = text_shingles(texts)
+    return hashes, tf_idf(times, np.frombuffer(b"".join(holders.to_pylist()), np.int32), total), offsets
+
+
+def shingle_holders(dealt: DataFrame, parts: int) -> DataFrame:
+    """(block, part, holders): for every shingle of a block of texts, how many of all documents have it.
+
+    ``dealt`` has block and text. The shingles of a block are sorted and cut into ``parts`` ranges; equal ranges of
+    all blocks meet in one task, which counts them and sends each block its numbers (int32) in the same order.
+    """
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def cut(key: tuple, rows: pa.Table) -> pa.Table:
+        shingles, docs = np.unique(text_shingles(rows["text"].combine_chunks())[0], return_counts=True)
+        bounds = [0, *np.searchsorted(shingles, edges).tolist(), len(shingles)]
+        some = [(part, start, stop) for part, (start, stop) in enumerate(pairwise(bounds)) if stop > start]
+        return pa.table(
+            {
+                "block": pa.array([key[0].as_py()] * len(some), pa.int64()),
+                "part": pa.array([part for part, *_ in some], pa.int64()),
+                "shingles": pa.array([shingles[start:stop].tobytes() for _, start, stop in some], pa.binary()),
+                "docs": pa.array([docs[start:stop].astype(np.int32).tobytes() for _, start, stop in some], pa.binary()),
+            }
+        )
+
+    def count(rows: pa.Table) -> pa.Table:
+        pieces = rows["shingles"].to_pylist()
+        _, which = np.unique(np.frombuffer(b"".join(pieces), np.uint64), return_inverse=True)
+        docs = np.bincount(which, np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int32)).astype(np.int32)[which]
+        ends = np.cumsum([len(piece) // 8 for piece in pieces])
+        holders = [part.tobytes() for part in np.split(docs, ends[:-1])]
+        return pa.table({"block": rows["block"], "part": rows["part"], "holders": pa.array(holders, pa.binary())})
+
+    cuts = dealt.groupBy("block").applyInArrow(cut, "block long, part long, shingles binary, docs binary")
+    return cuts.groupBy("part").applyInArrow(count, "block long, part long, holders binary")
 
 
 class ConsistentSampler:
@@ -124,21 +135,37 @@ class ConsistentSampler:
         return out
 
 
-def signatures(docs: DataFrame, common: dict[int, float]) -> DataFrame:
-    """(doc_id, node, bands) for every row; ``node`` is the text's digest, ``bands`` its keys, null without words."""
-    sampler = ConsistentSampler()
-
-    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys = []
-        for start, stop in text_runs(batch.column(2), 2_000_000):
-            hashes, weights, offsets = weighted_shingles(batch.column(2)[start:stop], common)
-            bands = sampler.bands(hashes, weights, offsets).view(np.int64).T
-            keys += [row if n else None for row, n in zip(bands.tolist(), np.diff(offsets), strict=True)]
-        return pa.record_batch([*batch.columns[:2], pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "node", "bands"])
+def signatures(docs: DataFrame, total: int, size: int) -> DataFrame:
+    """(doc_id, node, bands, holders) for every row of ``docs``, which are ``total`` rows with ``size`` bytes of text.
 
+    ``node`` is the text's digest and ``bands`` its keys, null without words. ``holders`` has for each distinct
+    shingle of the text, in order, the number of documents that have it, as int32.
+    """
+    sampler = ConsistentSampler()
+    blocks = size // COUNTED_BYTES + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("node"), "text")
-    return map_batches(rows, sign, f"doc_id {kind}, node binary, bands array<long>")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "node"), F.lit(blocks).cast("long")))
+
+    def sign(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        column = texts["text"].combine_chunks()
+        hashes, times, offsets = text_shingles(column)
+        numbers = np.frombuffer(b"".join(counted.sort_by("part")["holders"].to_pylist()), np.int32)
+        holders = numbers[np.unique(hashes, return_inverse=True)[1]]
+        weights = tf_idf(times, holders, total)
+        keys = []
+        for start, stop in text_runs(column, 2_000_000):
+            own = slice(offsets[start], offsets[stop])
+            bands = sampler.bands(hashes[own], weights[own], offsets[start : stop + 1] - offsets[start]).view(np.int64).T
+            keys += [row if n else None for row, n in zip(bands.tolist(), np.diff(offsets[start : stop + 1]), strict=True)]
+        held = [holders[start:stop].tobytes() for start, stop in pairwise(offsets.tolist())]
+        return pa.table(
+            {"doc_id": texts["doc_id"], "node": texts["node"], "bands": pa.array(keys, pa.list_(pa.int64())), "holders": pa.array(held, pa.binary())}
+        )
+
+    counted = shingle_holders(dealt, blocks)
+    signed = dealt.groupBy("block").cogroup(counted.groupBy("block"))
+    return signed.applyInArrow(sign, f"doc_id {kind}, node binary, bands array<long>, holders binary")
 
 
 def bucket_pairs(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -175,17 +202,17 @@ def candidate_pairs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.unionByName(more).distinct(), crowded
 
 
-def verified_pairs(pairs: DataFrame, texts: DataFrame, common: dict[int, float], threshold: float) -> DataFrame:
+def verified_pairs(pairs: DataFrame, texts: DataFrame, total: int, threshold: float) -> DataFrame:
     """The pairs whose texts have a weighted Jaccard similarity of ``threshold`` or more, with that ``similarity``.
 
-    ``texts`` has one row a node.
+    ``texts`` has one row a node, with its text and holders.
     """
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = []
         for start, stop in text_runs(batch.column(2), 2_000_000):
-            left = weighted_shingles(batch.column(2)[start:stop], common)
-            right = weighted_shingles(batch.column(3)[start:stop], common)
+            left = weighted_shingles(batch.column(2)[start:stop], batch.column(4)[start:stop], total)
+            right = weighted_shingles(batch.column(3)[start:stop], batch.column(5)[start:stop], total)
             values.append(weighted_jaccard(left, right))
         values = np.concatenate(values)
         keep = values >= threshold
@@ -193,17 +220,17 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame, common: dict[int, float],
         return pa.record_batch([*some.columns[:2], pa.array(values[keep])], names=["src", "dst", "similarity"])
 
     rows = (
-        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"), F.col("holders").alias("holders_a")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"), F.col("holders").alias("holders_b")), "b")
+        .select("a", "b", "text_a", "text_b", "holders_a", "holders_b")
     )
     return map_batches(rows, compare, "src binary, dst binary, similarity double")
 
 
-def crowded_links(crowded: DataFrame, classes: DataFrame, texts: DataFrame, common: dict[int, float], threshold: float) -> DataFrame:
+def crowded_links(crowded: DataFrame, classes: DataFrame, texts: DataFrame, total: int, threshold: float) -> DataFrame:
     """Links (src, dst) between texts of one crowded bucket that are in different ``classes`` (node, component).
 
-    ``texts`` has node, text, bytes and bands. The largest class of a bucket and the other texts are cut into blocks;
+    ``texts`` has node, text, holders, bytes and bands. The largest class of a bucket and the other texts are cut into blocks;
     each block of other texts meets every block, and those of the largest class don't meet each other.
     """
     members = crowded.join(texts.select("node", "bytes"), "node").join(classes, "node", "left")
@@ -228,18 +255,18 @@ def crowded_links(crowded: DataFrame, classes: DataFrame, texts: DataFrame, comm
         members.drop("bytes")
         .join(buckets, ["band", "value"])
         .select("band", "value", "node", "component", own.alias("own"), met.alias("met"))
-        .join(texts.select("node", "text", "bands"), "node")
+        .join(texts.select("node", "text", "holders", "bands"), "node")
         .select("*", F.explode(F.sequence(F.lit(0), F.col("met") - 1)).alias("other"))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .select("band", "value", "low", "high", "own", "node", "component", "text", "bands")
+        .select("band", "value", "low", "high", "own", "node", "component", "text", "holders", "bands")
     )
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         band, _, low, high = (part.as_py() for part in key)
         rows = rows.sort_by("own").combine_chunks()
-        hashes, weights, offsets = weighted_shingles(rows["text"].combine_chunks(), common)
+        hashes, weights, offsets = weighted_shingles(rows["text"].combine_chunks(), rows["holders"], total)
         shingles, places = np.unique(hashes, return_inverse=True)
-        totals = segment_reduce(np.add, weights, offsets, 0)
+        sums = segment_reduce(np.add, weights, offsets, 0)
         bands = np.asarray(rows["bands"].combine_chunks().flatten()).reshape(len(rows), -1)[:, :band]
         kinds = np.unique(np.array(rows["component"].to_pylist(), object), return_inverse=True)[1]
         split = int(np.searchsorted(rows["own"].to_numpy(), high))
@@ -248,7 +275,7 @@ def crowded_links(crowded: DataFrame, classes: DataFrame, texts: DataFrame, comm
             first = i + 1 if low == high else split
             # Texts that agree on an earlier band too are compared in that band's bucket.
             open_pairs = (kinds[first:] != kinds[i]) & ~(bands[first:] == bands[i]).any(axis=1)
-            open_pairs &= np.minimum(totals[first:], totals[i]) >= threshold * np.maximum(totals[first:], totals[i]) * (1 - 1e-9)
+            open_pairs &= np.minimum(sums[first:], sums[i]) >= threshold * np.maximum(sums[first:], sums[i]) * (1 - 1e-9)
             if not open_pairs.any():
                 continue
             own = slice(offsets[i], offsets[i + 1])
@@ -256,7 +283,7 @@ def crowded_links(crowded: DataFrame, classes: DataFrame, texts: DataFrame, comm
             rest = slice(offsets[first], None)
             shared = segment_reduce(np.add, np.minimum(mine[places[rest]], weights[rest]), offsets[first:] - offsets[first], 0)
             mine[places[own]] = 0
-            alike = open_pairs & (shared >= threshold * (totals[first:] + totals[i] - shared))
+            alike = open_pairs & (shared >= threshold * (sums[first:] + sums[i] - shared))
             found += [(i, first + j) for j in np.flatnonzero(alike).tolist()]
         nodes = rows["node"].to_pylist()
         return pa.table({name: pa.array([nodes[pair[side]] for pair in found], pa.binary()) for side, name in enumerate(("src", "dst"))})
@@ -288,23 +315,24 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     to keep, that of the smallest doc_id. Repeated rows stay repeated.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    common = common_shingles(docs)
-    signed = stored(signatures(docs, common), "signatures")
+    total, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    signed = stored(signatures(docs, total, size), "signatures")
     nodes = stored(
-        signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "distinct-texts"
+        signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), *(F.any_value(name).alias(name) for name in ("bands", "holders"))),
+        "distinct-texts",
     )
     pairs, crowded = candidate_pairs(nodes.where("bands IS NOT NULL"))
     pairs = stored(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = wanted.join(nodes.select("node", "first_id"), "node")
+    wanted = wanted.join(nodes.select("node", "first_id", "holders"), "node")
     texts = docs.withColumn("node", F.unhex(F.md5("text"))).join(
         wanted.withColumnRenamed("node", "wanted"), (F.col("doc_id").eqNullSafe(F.col("first_id"))) & (F.col("node") == F.col("wanted"))
     )
-    texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
-    links = stored(verified_pairs(pairs, texts, common, threshold), "links")
+    texts = stored(texts.select("node", "text", "holders").dropDuplicates(["node"]), "candidate-texts")
+    links = stored(verified_pairs(pairs, texts, total, threshold), "links")
     classes = connected_components(links.select("src", "dst"))
     sized = texts.withColumn("bytes", F.octet_length("text")).join(nodes.select("node", "bands"), "node")
-    more = stored(crowded_links(crowded, classes, sized, common, threshold), "crowded-links")
+    more = stored(crowded_links(crowded, classes, sized, total, threshold), "crowded-links")
     classes = connected_components(classes.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(more))
     classes = classes.withColumnRenamed("component", "class_node")
     labelled = nodes.select("node", "first_id").join(classes, "node", "left").withColumn("class_node", F.coalesce("class_node", "node"))

@@ -2,9 +2,12 @@
 
 import hashlib
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
+from storeroom.llm import near_duplicates
 from storeroom.llm.fingerprints import compare_with_next, edited
 from storeroom.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from storeroom.llm.passages import repeated_passages, without_repeats
@@ -61,6 +64,20 @@ def test_pairs_in_a_crowd_on_one_template_are_found(spark):
     assert {row.doc_id: row.class_id for row in found} == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_weights_count_every_shingle_in_all_documents(spark, monkeypatch):
+    """Also shingles that few documents have, wherever these lie."""
+    monkeypatch.setattr(near_duplicates, "COUNTED_BYTES", 5_000)
+    rare = prose(6)
+    texts = [prose(20) + (rare if i % 100 == 0 else []) + prose(RANDOM.randrange(9)) for i in range(400)] + [[], ["one"], ["one"]]
+    shingles = [{" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} - {""} for words in texts]
+    holders = Counter(shingle for some in shingles for shingle in some)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string").repartition(7)
+    rows = near_duplicates.signatures(docs, len(texts), sum(len(" ".join(words)) for words in texts)).collect()
+    found = {row.doc_id: sorted(np.frombuffer(row.holders, np.int32).tolist()) for row in rows}
+    assert found == {i: sorted(holders[shingle] for shingle in some) for i, some in enumerate(shingles)}
+    assert found[100].count(4) == 2
+
+
 def test_passages_are_found_where_they_stand(docs):
     rows = [row for row in repeated_passages(docs).collect() if row.doc_id and 60 <= row.doc_id < 65]
     assert sorted((row.doc_id, row.start_word, row.end_word) for row in rows) == [(i, 80, 140) for i in range(61, 65)]
