@@ -65,6 +65,15 @@ def weighted_shingles(texts: pa.Array, holders: pa.Array, total: int) -> tuple[n
     return hashes, tf_idf(times, np.frombuffer(b"".join(holders.to_pylist()), np.int32), total), offsets
 
 
+def byte_planes(hashes: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: of sorted hashes, the high bytes then compress to little."""
+    return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_byte_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def shingle_holders(dealt: DataFrame, parts: int) -> DataFrame:
     """(block, part, holders): for every shingle of a block of texts, how many of all documents have it.
 
@@ -81,14 +90,14 @@ def shingle_holders(dealt: DataFrame, parts: int) -> DataFrame:
             {
                 "block": pa.array([key[0].as_py()] * len(some), pa.int64()),
                 "part": pa.array([part for part, *_ in some], pa.int64()),
-                "shingles": pa.array([shingles[start:stop].tobytes() for _, start, stop in some], pa.binary()),
+                "shingles": pa.array([byte_planes(shingles[start:stop]) for _, start, stop in some], pa.binary()),
                 "docs": pa.array([docs[start:stop].astype(np.int32).tobytes() for _, start, stop in some], pa.binary()),
             }
         )
 
     def count(rows: pa.Table) -> pa.Table:
         pieces = rows["shingles"].to_pylist()
-        _, which = np.unique(np.frombuffer(b"".join(pieces), np.uint64), return_inverse=True)
+        _, which = np.unique(np.concatenate([from_byte_planes(piece) for piece in pieces]), return_inverse=True)
         docs = np.bincount(which, np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int32)).astype(np.int32)[which]
         ends = np.cumsum([len(piece) // 8 for piece in pieces])
         holders = [part.tobytes() for part in np.split(docs, ends[:-1])]
