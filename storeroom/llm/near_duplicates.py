@@ -30,6 +30,8 @@ BANDS = 14
 ROWS = 4
 # Bytes of text, about, whose shingles one task counts.
 COUNTED_BYTES = 8_000_000
+# Bytes of text, about, whose shingles are sorted at a time. The work space is many times the text.
+SORTED_BYTES = 500_000
 # IDF runs from 1 for a shingle in every document to 1 + IDF_RANGE for one in a single document. It is kept narrow because a
 # large group of near copies makes its own shingles frequent; a wide range would then hide the group.
 IDF_RANGE = 0.2
@@ -43,6 +45,13 @@ POINTS = 1 << 16
 
 def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text in order, how often the text has them, and the texts' offsets in both."""
+    runs = list(text_runs(texts, SORTED_BYTES)) or [(0, 0)]
+    hashes, times, sizes = zip(*(sorted_shingles(texts[start:stop]) for start, stop in runs), strict=True)
+    return np.concatenate(hashes), np.concatenate(times), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+
+def sorted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As text_shingles, for texts that are sorted at once, but with how many shingles each text has."""
     hashes, offsets = shingle_hashes(texts)
     rows = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(offsets))
     order = np.lexsort((hashes, rows))
@@ -50,7 +59,16 @@ def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.ones(len(hashes), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     places = np.flatnonzero(first)
-    return hashes[places], np.diff(np.append(places, len(hashes))), np.searchsorted(rows[places], np.arange(len(texts) + 1))
+    times = np.diff(np.append(places, len(hashes))).astype(np.int32)
+    return hashes[places], times, np.bincount(rows[places], minlength=len(texts))
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in order."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    return hashes[new]
 
 
 def tf_idf(times: np.ndarray, holders: np.ndarray, total: int) -> np.ndarray:
@@ -70,7 +88,7 @@ def byte_planes(hashes: np.ndarray) -> bytes:
     return hashes.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def from_byte_planes(planes: bytes) -> np.ndarray:
+def from_byte_planes(planes: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
@@ -83,24 +101,31 @@ def shingle_holders(dealt: DataFrame, parts: int) -> DataFrame:
     edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
     def cut(key: tuple, rows: pa.Table) -> pa.Table:
-        shingles, docs = np.unique(text_shingles(rows["text"].combine_chunks())[0], return_counts=True)
-        bounds = [0, *np.searchsorted(shingles, edges).tolist(), len(shingles)]
-        some = [(part, start, stop) for part, (start, stop) in enumerate(pairwise(bounds)) if stop > start]
+        hashes = text_shingles(rows["text"].combine_chunks())[0]
+        hashes.sort()
+        numbers, shingles, docs = [], [], []
+        for part, (start, stop) in enumerate(pairwise([0, *np.searchsorted(hashes, edges).tolist(), len(hashes)])):
+            if stop > start:
+                some, times = np.unique(hashes[start:stop], return_counts=True)
+                numbers.append(part)
+                shingles.append(byte_planes(some))
+                docs.append(times.astype(np.int32).tobytes())
         return pa.table(
             {
-                "block": pa.array([key[0].as_py()] * len(some), pa.int64()),
-                "part": pa.array([part for part, *_ in some], pa.int64()),
-                "shingles": pa.array([byte_planes(shingles[start:stop]) for _, start, stop in some], pa.binary()),
-                "docs": pa.array([docs[start:stop].astype(np.int32).tobytes() for _, start, stop in some], pa.binary()),
+                "block": pa.array([key[0].as_py()] * len(numbers), pa.int64()),
+                "part": pa.array(numbers, pa.int64()),
+                "shingles": pa.array(shingles, pa.binary()),
+                "docs": pa.array(docs, pa.binary()),
             }
         )
 
     def count(rows: pa.Table) -> pa.Table:
-        pieces = rows["shingles"].to_pylist()
-        _, which = np.unique(np.concatenate([from_byte_planes(piece) for piece in pieces]), return_inverse=True)
-        docs = np.bincount(which, np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int32)).astype(np.int32)[which]
-        ends = np.cumsum([len(piece) // 8 for piece in pieces])
-        holders = [part.tobytes() for part in np.split(docs, ends[:-1])]
+        pieces = [from_byte_planes(piece.as_buffer()) for piece in rows["shingles"]]
+        known = distinct(np.concatenate(pieces))
+        total = np.zeros(len(known), np.int32)
+        for piece, docs in zip(pieces, rows["docs"], strict=True):
+            total[np.searchsorted(known, piece)] += np.frombuffer(docs.as_buffer(), np.int32)
+        holders = [total[np.searchsorted(known, piece)].tobytes() for piece in pieces]
         return pa.table({"block": rows["block"], "part": rows["part"], "holders": pa.array(holders, pa.binary())})
 
     cuts = dealt.groupBy("block").applyInArrow(cut, "block long, part long, shingles binary, docs binary")
@@ -160,14 +185,14 @@ def signatures(docs: DataFrame, total: int, size: int) -> DataFrame:
         column = texts["text"].combine_chunks()
         hashes, times, offsets = text_shingles(column)
         numbers = np.frombuffer(b"".join(counted.sort_by("part")["holders"].to_pylist()), np.int32)
-        holders = numbers[np.unique(hashes, return_inverse=True)[1]]
-        weights = tf_idf(times, holders, total)
-        keys = []
-        for start, stop in text_runs(column, 2_000_000):
-            own = slice(offsets[start], offsets[stop])
-            bands = sampler.bands(hashes[own], weights[own], offsets[start : stop + 1] - offsets[start]).view(np.int64).T
-            keys += [row if n else None for row, n in zip(bands.tolist(), np.diff(offsets[start : stop + 1]), strict=True)]
-        held = [holders[start:stop].tobytes() for start, stop in pairwise(offsets.tolist())]
+        known = distinct(hashes)
+        keys, held = [], []
+        for start, stop in text_runs(column, SORTED_BYTES):
+            own, bounds = slice(offsets[start], offsets[stop]), offsets[start : stop + 1] - offsets[start]
+            holders = numbers[np.searchsorted(known, hashes[own])]
+            bands = sampler.bands(hashes[own], tf_idf(times[own], holders, total), bounds).view(np.int64).T
+            keys += [row if n else None for row, n in zip(bands.tolist(), np.diff(bounds), strict=True)]
+            held += [holders[first:last].tobytes() for first, last in pairwise(bounds.tolist())]
         return pa.table(
             {"doc_id": texts["doc_id"], "node": texts["node"], "bands": pa.array(keys, pa.list_(pa.int64())), "holders": pa.array(held, pa.binary())}
         )

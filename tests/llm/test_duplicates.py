@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storeroom.llm import near_duplicates
@@ -78,6 +80,23 @@ def test_weights_count_every_shingle_in_all_documents(spark, monkeypatch):
     assert found[100].count(4) == 2
 
 
+def test_shingles_of_many_texts_need_little_work_space():
+    texts = pa.array([" ".join(prose(600)) for _ in range(1000)] + ["", None])
+    near_duplicates.text_shingles(texts[:1])  # makes the tables that stay
+    tracemalloc.start()
+    try:
+        hashes, times, offsets = near_duplicates.text_shingles(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * texts.nbytes
+    assert offsets.tolist() == [*range(0, 596_001, 596), 596_000, 596_000]
+    for i in (0, 500, 999):
+        alone = near_duplicates.text_shingles(texts[i : i + 1])[0]
+        assert (hashes[offsets[i] : offsets[i + 1]] == alone).all()
+    assert (times == 1).all()
+
+
 def test_passages_are_found_where_they_stand(docs):
     rows = [row for row in repeated_passages(docs).collect() if row.doc_id and 60 <= row.doc_id < 65]
     assert sorted((row.doc_id, row.start_word, row.end_word) for row in rows) == [(i, 80, 140) for i in range(61, 65)]
