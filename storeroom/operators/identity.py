hourly_energy_load: find neighbouring readings within a branch's week

Symptom: hourly_energy_load shuffled many times the size of the readings it reads.
Evidence: Each of its three searches for a neighbouring reading sorted the whole table into ranges and then shuffled it twice more to join it with itself by rank. On 3.0 million readings that added up to 690 MB written and 690 MB read.
Fix: previous_row takes a column that cuts groups into short spans. Both searches for faulty readings pair rows within a branch's week, in one shuffle, and rank only the first and last readings of each week. The last search, over the good readings, still ranks them all, so hourly sums are added in the same order as before.
Effect: at 1 GB of input CPU 1089 -> 1051 s, shuffle 7.38 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4740 -> 3639 s, shuffle 45.04 -> 28.58 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 930 -> 884 s, shuffle 6.94 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -89,7 +89,7 @@ def number_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[Colum
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], carry: Sequence[str],
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, span: str | None = None) -> DataFrame:
     """Pair every row with the row before it in ``order`` within its ``by`` group.
 
     Adds ``prev_<c>`` for each column in ``carry`` (NULL for a group's first
@@ -97,7 +97,13 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     lower: an equi-join on a unique key, so no group is gathered into a single
     task however large it is. ``order`` should make rows unique within a group
     for the pairing to be unambiguous.
+
+    Much less is shuffled if ``span`` names a column that cuts groups into runs of
+    consecutive rows, each small enough for one task, like the week of a time:
+    see neighbours_by_span.
     """
+    if span:
+        return neighbours_by_span(df, by, order, span, carry)
     ranked = rank_rows(df, [*[F.col(c) for c in by], *order], "_rank", partitions)
     before = ranked.select(
         (F.col("_rank") + 1).alias("_rank"),
@@ -115,6 +121,28 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     return out.drop("_rank", *[f"_prev_by_{c}" for c in by])
 
 
+def neighbours_by_span(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], span: str,
+                       carry: Sequence[str]) -> DataFrame:
+    """previous_row for groups that the column ``span`` cuts into runs of consecutive rows.
+
+    Rows are paired within their span. Only the first and last rows of the spans are
+    then ranked, to pair each span's first row with the last row of the span before.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = Window.partitionBy(span, *by).orderBy(*order)
+    paired = df.select(
+        "*",
+        *[F.lag(c).over(rows).alias(f"prev_{c}") for c in carry],
+        F.lag(F.lit(True)).over(rows).isNull().alias("_first"),
+        F.lead(F.lit(True)).over(rows).isNull().alias("_last"),
+    ).checkpoint()
+    ends = paired.where("_first OR _last").withColumnsRenamed({f"prev_{c}": f"_within_{c}" for c in carry})
+    ends = previous_row(ends, by, order, carry).withColumns(
+        {f"prev_{c}": F.when(F.col("_first"), F.col(f"prev_{c}")).otherwise(F.col(f"_within_{c}")) for c in carry}
+    )
+    return paired.where("NOT (_first OR _last)").unionByName(ends.select(paired.columns)).drop("_first", "_last")
+
+
 def max_id(df: DataFrame, column: str = "id") -> int:
     """Largest existing id, 0 for an empty table."""
     value = df.agg(F.max(column)).first()[0]

@@ -9,6 +9,7 @@ from storeroom.operators.identity import previous_row
 from storeroom.sources.tables import read_table
 
 HOUR = 3_600_000_000  # microseconds
+WEEK = 7 * 24 * HOUR
 
 
 def readings_in_kwh(readings: DataFrame) -> DataFrame:
@@ -29,11 +30,12 @@ def hourly_energy_load(readings: DataFrame) -> DataFrame:
 
     A reading that falls below or rises above both of its neighbours, while these are in order, is a fault and is left out. What
     was used between two readings is spread evenly over the time between them, so it counts in full across midnights
-    and gaps; after a meter reset it is 0. Neighbours are found by rank over the whole table, so a branch with a
-    large share of all readings is spread over many tasks.
+    and gaps; after a meter reset it is 0. Neighbours are found within a week of a branch, and by rank over the whole
+    table, so a branch with a large share of all readings is spread over many tasks.
     """
-    after = previous_row(readings_in_kwh(readings), ["branch_id"], [F.desc("at")], ["kwh"]).withColumnRenamed("prev_kwh", "next_kwh")
-    around = previous_row(after, ["branch_id"], ["at"], ["kwh"])
+    usable = readings_in_kwh(readings).withColumn("week", F.expr(f"at div {WEEK}"))
+    after = previous_row(usable, ["branch_id"], [F.desc("at")], ["kwh"], span="week").withColumnRenamed("prev_kwh", "next_kwh")
+    around = previous_row(after, ["branch_id"], ["at"], ["kwh"], span="week")
     fault = (F.col("next_kwh") >= F.col("prev_kwh")) & ~F.col("kwh").between(F.col("prev_kwh"), F.col("next_kwh"))
     good = around.where(~F.coalesce(fault, F.lit(False))).select("branch_id", "at", "kwh")
     spans = previous_row(good, ["branch_id"], ["at"], ["at", "kwh"]).where("prev_at IS NOT NULL")

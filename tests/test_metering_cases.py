@@ -1,12 +1,14 @@
 """Meter readings around day bounds, ties, resets and daylight-saving changes."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from storeroom.functions.time import day_bounds
+from storeroom.operators import identity
+from storeroom.plans import hourly_load
 from storeroom.plans import metering as m
 from storeroom.plans.audit import record_daily_energy_usage
 
@@ -109,6 +111,25 @@ def test_meter_resets_across_and_within_days(spark):
     ]
 
 
+@pytest.fixture()
+def ranked_rows(monkeypatch):
+    """How many rows each ranking over a whole table got."""
+    counts, rank = [], identity.rank_rows
+    monkeypatch.setattr(identity, "rank_rows", lambda df, *args, **options: counts.append(df.count()) or rank(df, *args, **options))
+    return counts
+
+
+def test_hourly_load_ranks_only_week_ends_to_find_faults(spark, ranked_rows):
+    start = ts(2024, 1, 1)
+    rows = [(1, start + timedelta(hours=3 * i), Decimal(i if i != 60 else 500), "kWh") for i in range(200)]
+    hours = hourly_load.hourly_energy_load(readings(spark, rows)).collect()
+    assert len(hours) == 3 * 199
+    assert all(abs(hour["kwh"] - 1 / 3) < 1e-9 for hour in hours)
+    assert len(ranked_rows) == 3
+    assert max(ranked_rows[:2]) <= 2 * 5
+    assert ranked_rows[2] == 199
+
+
 def test_missing_reading_days(spark):
     rows = [
         (3, ts(2024, 1, 1, 1), Decimal("1"), "kWh"),

@@ -218,6 +218,20 @@ def test_numbering_within_groups_matches_window_form(spark):
         assert all(prev[(g, b)] == a for a, b in zip(ts, ts[1:]))
 
 
+def test_previous_row_by_span_equals_the_ranked_form(spark):
+    from storeroom.operators.identity import previous_row
+
+    # One large group, spans of one row, a null group and null values.
+    rows = [(1 if i % 10 else i % 3 or None, i * 7919 % 2003, i if i % 7 else None) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "g int, t int, v int").repartition(6).withColumn("span", F.expr("t div 50"))
+    for order in (F.col("t"), F.desc("t")):
+        ranked = previous_row(df, ["g"], [order], ["t", "v"])
+        spans = previous_row(df, ["g"], [order], ["t", "v"], span="span")
+        assert spans.columns == ranked.columns
+        assert sorted(map(str, spans.collect())) == sorted(map(str, ranked.collect()))
+    assert previous_row(df.where("t < 0"), ["g"], ["t"], ["v"], span="span").count() == 0
+
+
 def test_exact_quantiles_match_brute_force(spark):
     import math
     import random
