meter_resets: find the reading before within a branch's week

Symptom: meter_resets shuffled many times the size of the readings it reads.
Evidence: To find the reading before each one, it sorted all readings into ranges by rank and then shuffled them twice more to join them with themselves. With the first grouping that made 270 MB written and 270 MB read on 3.0 million readings.
Fix: Readings are paired within a branch's week, in one shuffle. Only the first and last readings of each week are ranked over the whole table, so a branch with very many readings is still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 489 s, shuffle 2.86 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2116 -> 1781 s, shuffle 17.14 -> 9.77 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 509 -> 510 s, shuffle 2.73 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -41,6 +41,7 @@ from storeroom.sources.tables import read_table
 
 TOTAL = "decimal(38,6)"
 USAGE = "decimal(21,6)"
+WEEK = 7 * 24 * 3600  # seconds
 
 
 def _first_last(order_time: str = "reading_time", value: str = "reading") -> list[Column]:
@@ -170,15 +171,15 @@ def meter_resets(readings: DataFrame) -> DataFrame:
     Rows are ordered by time, then reading. Two readings at one time are never
     a reset, so each time is first reduced to its smallest and largest
     reading; the pair (previous, current) then compares the previous time's
-    largest with the current time's smallest. Neighbours are found by ranking
-    the reduced points over the whole table and joining each to the one
-    ranked just before it, so no branch's history is ever held by one task.
+    largest with the current time's smallest. Neighbours are found within a
+    branch's week and, from one week to the next, by rank over the whole table,
+    so no branch's history is ever held by one task.
     """
     points = readings.groupBy("branch_id", "reading_time").agg(
         F.min("reading").alias("lo"), F.max("reading").alias("hi")
     )
-    # A branch has no more distinct reading times than readings: a cheap bound on group size.
-    paired = previous_row(points, ["branch_id"], [F.col("reading_time")], ["reading_time", "hi"])
+    points = points.withColumn("week", F.floor(F.unix_seconds("reading_time") / WEEK))
+    paired = previous_row(points, ["branch_id"], [F.col("reading_time")], ["reading_time", "hi"], span="week")
     return paired.where(F.col("lo") < F.col("prev_hi")).select(
         "branch_id",
         F.col("prev_reading_time").alias("prev_time"),

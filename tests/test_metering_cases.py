@@ -130,6 +130,20 @@ def test_hourly_load_ranks_only_week_ends_to_find_faults(spark, ranked_rows):
     assert ranked_rows[2] == 199
 
 
+def test_meter_resets_rank_only_week_ends(spark, ranked_rows):
+    """Resets within a week, from week to week, over empty weeks, before 1970 and after a missing time, branch or reading."""
+    start = ts(1969, 12, 1)
+    rows = [(1, start + timedelta(hours=6 * i), Decimal(i % 30), "kWh") for i in range(300)]
+    rows += [(2, ts(2024, 1, 1), Decimal(9), "kWh"), (2, ts(2024, 6, 1), Decimal(4), "kWh"), (2, ts(2024, 6, 9), None, "kWh"), (2, ts(2024, 6, 10), Decimal(1), "kWh")]
+    rows += [(3, None, Decimal(8), "kWh"), (3, ts(2024, 1, 1), Decimal(7), "kWh"), (None, ts(2024, 1, 1), Decimal(6), "kWh"), (None, ts(2024, 1, 9), Decimal(5), "kWh")]
+    found = {(r["branch_id"], r["prev_reading"], r["reading"], r["reset_time"]) for r in m.meter_resets(readings(spark, rows)).collect()}
+    expected = {(1, 29, 0, start + timedelta(hours=6 * i)) for i in range(30, 300, 30)}
+    expected |= {(2, 9, 4, ts(2024, 6, 1)), (3, 8, 7, ts(2024, 1, 1)), (None, 6, 5, ts(2024, 1, 9))}
+    assert found == {(*key, time.replace(tzinfo=None)) for *key, time in expected}
+    assert len(ranked_rows) == 1
+    assert ranked_rows[0] < 50
+
+
 def test_missing_reading_days(spark):
     rows = [
         (3, ts(2024, 1, 1, 1), Decimal("1"), "kWh"),
