@@ -41,6 +41,9 @@ SMALL_BUCKET = 8
 BLOCK = 256
 BLOCK_BYTES = 4_000_000
 POINTS = 1 << 16
+# Bits in one bitmap of Spark's bitmap functions, and the most bitmaps that are broadcast: 8 MB.
+BITMAP_BITS = 32_768
+MAX_BITMAPS = 2_048
 
 
 def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -340,6 +343,21 @@ def weighted_jaccard(left: tuple, right: tuple) -> np.ndarray:
     return np.divide(shared, total, out=np.zeros(n), where=total > 0)
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame, total: int) -> DataFrame:
+    """The ``rows``, ``total`` in number, whose ``key`` is in ``wanted``, and a few others.
+
+    It spares a join most of its rows before they are shuffled. Each wanted key (long) sets one bit of a bitmap with about 16
+    bits a row. The bitmap stops growing at 8 MB; more of the other rows stay then.
+    """
+    size = min(total * 16 // BITMAP_BITS + 1, MAX_BITMAPS) * BITMAP_BITS
+    slot = F.pmod("key", F.lit(size).cast("long"))
+    number, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = wanted.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (number == F.col("number")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(bitmaps), found, "left_semi")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, class_id, node, keeper) for every row of ``docs``, which has doc_id and text.
 
@@ -359,7 +377,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     pairs = stored(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = wanted.join(nodes.select("node", "first_id", "holders"), "node")
-    texts = docs.withColumn("node", F.unhex(F.md5("text"))).join(
+    named = docs.withColumn("node", F.unhex(F.md5("text"))).withColumn("key", F.xxhash64("doc_id", "node"))
+    texts = likely_rows(named, wanted.select(F.xxhash64("first_id", "node").alias("key")), total).join(
         wanted.withColumnRenamed("node", "wanted"), (F.col("doc_id").eqNullSafe(F.col("first_id"))) & (F.col("node") == F.col("wanted"))
     )
     texts = stored(texts.select("node", "text", "holders").dropDuplicates(["node"]), "candidate-texts")

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from storeroom.llm import near_duplicates
 from storeroom.llm.fingerprints import compare_with_next, edited
@@ -66,6 +67,37 @@ def test_pairs_in_a_crowd_on_one_template_are_found(spark):
     assert {row.doc_id: row.class_id for row in found} == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_few_texts_are_joined_besides_those_compared(spark, monkeypatch):
+    """A null id, a repeated row and empty texts stay as right as all others."""
+    joined, likely = [], near_duplicates.likely_rows
+
+    def counted(*args):
+        rows = likely(*args)
+        joined.extend((row.doc_id, row.text) for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "likely_rows", counted)
+    rows = [(i, " ".join(prose(30))) for i in range(2000)]
+    text = " ".join(prose(300))
+    rows += [(None, text), (3000, text + " more"), (3000, text + " more"), (3001, None), (3002, "")]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(row.class_id) for row in found if row.doc_id is None or row.doc_id == 3000) == ["3000"] * 3
+    assert {row.class_id for row in found if row.doc_id in (3001, 3002)} == {3001}
+    assert {row.doc_id: row.class_id for row in found if row.doc_id in range(2000)} == {i: i for i in range(2000)}
+    assert {(None, text), (3000, text + " more")} <= set(joined)
+    assert len(joined) < 100
+
+
+def test_likely_rows_keep_every_wanted_one(spark):
+    rows = spark.range(50_000).select("id", F.xxhash64("id").alias("key"))
+    wanted = rows.where("id % 10 = 3")
+    for total in (50_000, 1, 10**12):
+        likely = near_duplicates.likely_rows(rows, wanted.select("key"), total)
+        assert likely.where("id % 10 = 3").count() == 5_000
+    assert near_duplicates.likely_rows(rows, wanted.select("key"), 50_000).count() < 6_000
+    assert near_duplicates.likely_rows(rows, wanted.select("key").limit(0), 50_000).count() == 0
+
+
 def test_weights_count_every_shingle_in_all_documents(spark, monkeypatch):
     """Also shingles that few documents have, wherever these lie."""
     monkeypatch.setattr(near_duplicates, "COUNTED_BYTES", 5_000)
